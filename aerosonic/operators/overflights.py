@@ -117,7 +117,7 @@ def stations_with_events(overflights: DataFrame) -> DataFrame:
 
 def lower_median(c: str) -> F.Column:
     """The lower median: the middle value, or the smaller of the two middle values."""
-    return F.percentile_disc(F.lit(0.5), F.col(c))
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)")
 
 
 def radius_sweep(
