@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerosonic.functions.projection import albers_inverse
 from aerosonic.operators import annotations as ann
 from aerosonic.operators import fixes as fx
+from aerosonic.operators import line_overflights
 from aerosonic.operators import overflights as ov
 from aerosonic.operators import quality as qa
 from aerosonic.operators import segments as sg
@@ -339,3 +340,18 @@ def ingest_flight_lines(spark: SparkSession, d: str) -> DataFrame:
 
 def ingest_sound_stations(spark: SparkSession, d: str) -> DataFrame:
     return ingest.ingest_sound_stations(tb.stations(spark, d), scratch_path(spark, "ingest-stations"))["stations"]
+
+
+# ----------------------------------------------------------------- from flight lines
+
+
+def extract_overflights_from_lines(spark: SparkSession, d: str) -> DataFrame:
+    return line_overflights.extract_overflights_from_lines(
+        tb.flight_lines(spark, d), tb.gps_fixes(spark, d), tb.stations(spark, d), RADIUS_M
+    )
+
+
+def extract_overflights_compat(spark: SparkSession, d: str) -> DataFrame:
+    return line_overflights.extract_overflights_compat(
+        tb.flight_lines(spark, d), tb.gps_fixes(spark, d), tb.stations(spark, d), RADIUS_M
+    )
