@@ -22,6 +22,8 @@ from aerosonic.plans import ingest, pipelines
 from aerosonic.session import scratch_path
 from aerosonic.sources import exchange
 from aerosonic.sources import tables as tb
+from aerosonic.streaming import fixes as stream_fixes
+from aerosonic.streaming import overflights as stream_overflights
 
 RADIUS_M = 5000.0
 
@@ -355,3 +357,22 @@ def extract_overflights_compat(spark: SparkSession, d: str) -> DataFrame:
     return line_overflights.extract_overflights_compat(
         tb.flight_lines(spark, d), tb.gps_fixes(spark, d), tb.stations(spark, d), RADIUS_M
     )
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def stream_ingest_fixes(spark: SparkSession, d: str) -> DataFrame:
+    store = stream_fixes.FixStore(scratch_path(spark, "stream-fixes"))
+    uploads = stream_fixes.read_uploads(spark, tb.stream_path(d, "gps_fixes"))
+    stream_fixes.start_fix_ingest(uploads, store, store.path("_checkpoint")).awaitTermination()
+    return stream_fixes.clean_fixes(spark, store)
+
+
+def stream_extract_overflights(spark: SparkSession, d: str) -> DataFrame:
+    store = stream_fixes.FixStore(scratch_path(spark, "stream-overflights"))
+    uploads = stream_fixes.read_uploads(spark, tb.stream_path(d, "gps_fixes"))
+    stream_overflights.start_overflight_stream(
+        uploads, store, _stations(spark, d), store.path("_checkpoint"), RADIUS_M
+    ).awaitTermination()
+    return stream_overflights.current_overflights(spark, store)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerosonic import schemas
@@ -43,3 +45,14 @@ def recording_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def srcid_annotations(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "srcid_annotations")
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """A path the streaming file source can watch for table ``name``.
+
+    The file source watches folders or globs.  A table stored as a folder of
+    parquet files is watched as is; a table stored as one file is named by a
+    glob that matches just that file.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    return path if os.path.isdir(path) else f"{path[:-1]}[{path[-1]}]"
