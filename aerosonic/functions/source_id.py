@@ -36,7 +36,7 @@ def decode_source_id(src_id: Column) -> dict[str, Column]:
     padded = F.when(F.length(digits) < 3, F.rpad(digits, 3, "0")).otherwise(digits)
     return {
         "event_id": F.when(ok, padded.try_cast("int")),
-        "audible": F.when(ok & padded.try_cast("int").isNotNull(), prefix == "1"),
+        "audible": F.when(ok, prefix == "1"),
     }
 
 
