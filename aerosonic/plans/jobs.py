@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerosonic.functions.projection import albers_inverse
 from aerosonic.operators import annotations as ann
+from aerosonic.operators import event_log
 from aerosonic.operators import fixes as fx
 from aerosonic.operators import line_overflights
 from aerosonic.operators import overflights as ov
@@ -214,6 +215,10 @@ def read_overflights(spark: SparkSession, d: str) -> DataFrame:
     return exchange.read_overflights(spark, f"{d.rstrip('/')}/overflight_log.parquet")
 
 
+def merge_overflight_log(spark: SparkSession, d: str) -> DataFrame:
+    return event_log.merge_overflight_log(tb.overflight_log(spark, d), _overflights(spark, d))
+
+
 def flag_slow(spark: SparkSession, d: str) -> DataFrame:
     return ov.flag_slow(tb.overflight_log(spark, d))
 

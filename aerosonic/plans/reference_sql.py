@@ -343,6 +343,31 @@ segs AS (
 SELECT line_id, flight_id, part_no, seg_no, a.x AS x0, a.y AS y0, a.z AS z0, b.x AS x1, b.y AS y1, b.z AS z1
 FROM segs"""
 
+_LOG_COLUMNS = f"station_id, flight_id, event_id, slant_m, approach_time, {_LOG_MEASURES.split(', ', 3)[3]}"
+
+MERGED_OVERFLIGHT_LOG_SQL = f"""WITH {_EXTRACTED},
+fresh AS (
+  SELECT station_id, flight_id, event_id, slant_m, strftime(approach_ts, '%Y-%m-%d %H:%M:%S') AS approach_time,
+    speed_kph, interval_s, interval_m, climb_mps, bearing_deg, note, x, y, altitude_m
+  FROM extracted
+),
+saved AS (SELECT DISTINCT {_LOG_COLUMNS} FROM overflight_log),
+nums AS (SELECT DISTINCT station_id, flight_id, event_id FROM saved),
+highest AS (SELECT station_id, max(event_id) AS base FROM saved GROUP BY station_id)
+SELECT n.station_id, n.flight_id, n.event_id, f.slant_m, f.approach_time, f.speed_kph, f.interval_s,
+  f.interval_m, f.climb_mps, f.bearing_deg, f.note, f.x, f.y, f.altitude_m, 'updated' AS status
+FROM nums n JOIN fresh f ON n.station_id = f.station_id AND n.flight_id = f.flight_id
+UNION ALL
+SELECT {_LOG_COLUMNS}, 'kept' FROM saved
+WHERE (station_id, flight_id) NOT IN (SELECT (station_id, flight_id) FROM fresh)
+UNION ALL
+SELECT f.station_id, f.flight_id,
+  CAST(coalesce(h.base, 0) + row_number() OVER (PARTITION BY f.station_id ORDER BY f.flight_id) AS INTEGER),
+  f.slant_m, f.approach_time, f.speed_kph, f.interval_s, f.interval_m, f.climb_mps, f.bearing_deg, f.note,
+  f.x, f.y, f.altitude_m, 'added'
+FROM fresh f LEFT JOIN highest h ON f.station_id = h.station_id
+WHERE (f.station_id, f.flight_id) NOT IN (SELECT (station_id, flight_id) FROM nums)"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "select_stations": STATION_SELECTION_SQL,
@@ -400,4 +425,5 @@ REFERENCE_SQL = {
     "with_recording_slot": RECORDING_SLOTS_SQL,
     "encode_source_id": ENCODED_SOURCE_IDS_SQL,
     "decode_source_id": DECODED_SOURCE_IDS_SQL,
+    "merge_overflight_log": MERGED_OVERFLIGHT_LOG_SQL,
 }
