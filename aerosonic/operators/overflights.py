@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosonic.functions.geometry import compass_bearing, horizontal_distance
@@ -115,9 +115,22 @@ def stations_with_events(overflights: DataFrame) -> DataFrame:
     )
 
 
-def lower_median(c: str) -> F.Column:
-    """The lower median: the middle value, or the smaller of the two middle values."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)")
+def lower_median(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
+    """Per group, the lower median of the non-null ``value``: the middle value, or the
+    smaller of the two middle values; groups with no value are absent.
+
+    Exact, and without holding a group's values in one task: values are first
+    counted per (group, value), partially on the map side, so the windows that
+    find the middle rank run over a histogram whose size is bounded by the
+    number of distinct values (whole metres, tenths of km/h), not by the rows.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group)
+    ranked = hist.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(whole))
+    return ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2)).groupBy(*group).agg(
+        F.min(value).cast("double").alias(out)
+    )
 
 
 def radius_sweep(
@@ -139,8 +152,9 @@ def radius_sweep(
         h = horizontal_distance(F.col("cx"), F.col("cy"), F.col("sx"), F.col("sy"))
         altitude = F.col("alt0") + (F.col("alt1") - F.col("alt0")) * F.col("u")
         slant = round_half_away(F.sqrt(h * h + (altitude - F.col("elevation")) ** 2))
-        per_station = near.withColumn("slant_m", slant).groupBy("station_id").agg(
-            F.count(F.lit(1)).alias("events"), lower_median("slant_m").alias("median_slant_m")
+        slants = near.withColumn("slant_m", slant)
+        per_station = slants.groupBy("station_id").agg(F.count(F.lit(1)).alias("events")).join(
+            lower_median(slants, ["station_id"], "slant_m", "median_slant_m"), "station_id", "left"
         )
         parts.append(
             usable.select("station_id")
@@ -160,23 +174,15 @@ def radius_sweep(
 
 def station_daily_exposure(overflights: DataFrame, low_m: float = 1000.0) -> DataFrame:
     """Per station and local date: events, nearest slant, lower-median speed, low passes."""
-    return (
-        overflights.withColumn("day", F.to_date("approach_ts"))
-        .groupBy("station_id", "day")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.min("slant_m").alias("min_slant_m"),
-            lower_median("speed_kph").cast("double").alias("median_speed_kph"),
-            F.count_if(F.col("slant_m") < low_m).alias("low_passes"),
-        )
-        .select(
-            "station_id",
-            "day",
-            F.col("events").cast("long"),
-            "min_slant_m",
-            "median_speed_kph",
-            F.col("low_passes").cast("long"),
-        )
+    daily = overflights.withColumn("day", F.to_date("approach_ts"))
+    counts = daily.groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        F.min("slant_m").alias("min_slant_m"),
+        F.count_if(F.col("slant_m") < low_m).cast("long").alias("low_passes"),
+    )
+    medians = lower_median(daily, ["station_id", "day"], "speed_kph", "median_speed_kph")
+    return counts.join(medians, ["station_id", "day"], "left").select(
+        "station_id", "day", "events", "min_slant_m", "median_speed_kph", "low_passes"
     )
 
 

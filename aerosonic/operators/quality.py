@@ -39,31 +39,43 @@ def validate_inputs(fixes: DataFrame, lines: DataFrame, stations: DataFrame) ->
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated"))
     )
-    fix_row = fix_counts.crossJoin(repeated)
 
-    vertices = F.flatten(F.col("parts"))
-    null_vertex = F.exists(vertices, lambda v: v.isNull() | v["x"].isNull() | v["y"].isNull() | v["z"].isNull())
+    null_vertex = F.exists(
+        F.col("parts"),
+        lambda p: F.coalesce(
+            F.exists(p, lambda v: v.isNull() | v["x"].isNull() | v["y"].isNull() | v["z"].isNull()),
+            F.lit(False),
+        ),
+    )
     short_part = F.exists(F.col("parts"), lambda p: p.isNull() | (F.size(p) < 2))
     fix_flights = fixes.select("flight_id").distinct()
     no_fixes = lines.join(fix_flights, "flight_id", "left_anti").agg(F.count(F.lit(1)).alias("no_fixes"))
     line_row = lines.agg(
         F.count_if(F.coalesce(null_vertex, F.lit(False))).alias("null_vertex"),
         F.count_if(F.coalesce(short_part, F.lit(False))).alias("short_part"),
-    ).crossJoin(no_fixes)
+    )
 
     codes = stations.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
     dup = codes.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("duplicate_code"))
     station_row = stations.agg(
         F.count_if(F.col("z").isNull()).alias("null_z"),
         F.count_if(F.col("elevation").isNull()).alias("null_elevation"),
-    ).crossJoin(dup)
-
-    return (
-        _unpivot(fix_row, "gps_fixes", ["null_time", "bad_time", "null_altitude", "null_xy", "null_z", "repeated"])
-        .unionByName(_unpivot(line_row, "flight_lines", ["null_vertex", "short_part", "no_fixes"]))
-        .unionByName(_unpivot(station_row, "sound_stations", ["duplicate_code", "null_z", "null_elevation"]))
     )
 
+    # Each one-row aggregate is unpivoted on its own and the rows are unioned.
+    parts = [
+        _unpivot(fix_counts, "gps_fixes", ["null_time", "bad_time", "null_altitude", "null_xy", "null_z"]),
+        _unpivot(repeated, "gps_fixes", ["repeated"]),
+        _unpivot(line_row, "flight_lines", ["null_vertex", "short_part"]),
+        _unpivot(no_fixes, "flight_lines", ["no_fixes"]),
+        _unpivot(dup, "sound_stations", ["duplicate_code"]),
+        _unpivot(station_row, "sound_stations", ["null_z", "null_elevation"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
 
 def select_stations(stations: DataFrame, codes: DataFrame | Iterable[str]) -> DataFrame:
     """Per requested code: rows with exactly that code, and whether it is usable.
