@@ -27,7 +27,7 @@ def number_events(approaches: DataFrame) -> DataFrame:
     return numbered.withColumn("event_id", F.col("event_id").cast("int")).drop("_order")
 
 
-def overflight_measures(approaches: DataFrame) -> DataFrame:
+def overflight_measures(approaches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 14 overflight columns from numbered closest approaches.
 
     Expects the winning segment (``t0``, ``t1``, ``x0`` .. ``alt1``), the
@@ -55,6 +55,7 @@ def overflight_measures(approaches: DataFrame) -> DataFrame:
         F.col("cx").alias("x"),
         F.col("cy").alias("y"),
         F.col("altitude_m").cast("double"),
+        *keep,
     )
 
 
@@ -186,6 +187,42 @@ def station_daily_exposure(overflights: DataFrame, low_m: float = 1000.0) -> Dat
     )
 
 
+def hourly_profile(overflights: DataFrame, low_m: float = 1000.0) -> DataFrame:
+    """Per station and local hour of day (0-23): events, nearest and lower-median slant, low passes.
+
+    The diurnal shape of a station's exposure, e.g. to compare early-morning
+    and midday traffic.
+    """
+    hourly = overflights.withColumn("hour", F.hour("approach_ts").cast("int"))
+    counts = hourly.groupBy("station_id", "hour").agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        F.min("slant_m").alias("min_slant_m"),
+        F.count_if(F.col("slant_m") < low_m).cast("long").alias("low_passes"),
+    )
+    medians = lower_median(hourly, ["station_id", "hour"], "slant_m", "median_slant_m")
+    return counts.join(medians, ["station_id", "hour"], "left").select(
+        "station_id", "hour", "events", "min_slant_m", "median_slant_m", "low_passes"
+    )
+
+
+def operator_exposure(overflights: DataFrame, fixes: DataFrame, low_m: float = 1000.0) -> DataFrame:
+    """Per station and aircraft operator: events, nearest slant range and low passes.
+
+    ``overflights`` must carry ``fix_id0``, the start fix of the winning
+    segment; the operator is the one that uploaded that fix.
+    """
+    operators = fixes.select(F.col("fix_id").alias("fix_id0"), "operator_code")
+    return (
+        overflights.join(operators, "fix_id0")
+        .groupBy("station_id", "operator_code")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("events"),
+            F.min("slant_m").alias("min_slant_m"),
+            F.count_if(F.col("slant_m") < low_m).cast("long").alias("low_passes"),
+        )
+    )
+
+
 def _round_sql(expr: str, digits: int = 0) -> str:
     scale = 10**digits
     return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale} + 0.0)"

@@ -204,6 +204,16 @@ def radius_sweep(spark: SparkSession, d: str) -> DataFrame:
     return ov.radius_sweep(tb.gps_fixes(spark, d), tb.stations(spark, d))
 
 
+def hourly_overflight_profile(spark: SparkSession, d: str) -> DataFrame:
+    return ov.hourly_profile(_overflights(spark, d))
+
+
+def operator_overflights(spark: SparkSession, d: str) -> DataFrame:
+    approaches = ov.number_events(_approaches(spark, d))
+    events = ov.overflight_measures(approaches, keep=("fix_id0",))
+    return ov.operator_exposure(events, tb.gps_fixes(spark, d))
+
+
 def station_daily_exposure(spark: SparkSession, d: str) -> DataFrame:
     return ov.station_daily_exposure(_overflights(spark, d))
 

@@ -368,6 +368,22 @@ SELECT f.station_id, f.flight_id,
 FROM fresh f LEFT JOIN highest h ON f.station_id = h.station_id
 WHERE (f.station_id, f.flight_id) NOT IN (SELECT (station_id, flight_id) FROM nums)"""
 
+HOURLY_PROFILE_SQL = f"""WITH {_EXTRACTED}
+SELECT station_id, CAST(hour(approach_ts) AS INTEGER) AS hour, count(*) AS events, min(slant_m) AS min_slant_m,
+  list_sort(list(slant_m))[CAST(ceil(count(slant_m) / 2.0) AS INTEGER)] AS median_slant_m,
+  count(*) FILTER (WHERE slant_m < 1000) AS low_passes
+FROM extracted GROUP BY station_id, hour(approach_ts)"""
+
+_SLANT = _round(
+    "sqrt((cx-sx)*(cx-sx) + (cy-sy)*(cy-sy) + ((alt0 + (alt1 - alt0) * u) - elevation)*((alt0 + (alt1 - alt0) * u) - elevation))"
+)
+
+OPERATOR_EXPOSURE_SQL = f"""{_CLIPPED}
+SELECT b.station_id, f.operator_code, count(*) AS events, min({_SLANT}) AS min_slant_m,
+  count(*) FILTER (WHERE {_SLANT} < 1000) AS low_passes
+FROM best b JOIN gps_fixes f ON f.fix_id = b.fix_id0
+GROUP BY b.station_id, f.operator_code"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "select_stations": STATION_SELECTION_SQL,
@@ -426,4 +442,6 @@ REFERENCE_SQL = {
     "encode_source_id": ENCODED_SOURCE_IDS_SQL,
     "decode_source_id": DECODED_SOURCE_IDS_SQL,
     "merge_overflight_log": MERGED_OVERFLIGHT_LOG_SQL,
+    "hourly_overflight_profile": HOURLY_PROFILE_SQL,
+    "operator_overflights": OPERATOR_EXPOSURE_SQL,
 }
