@@ -175,7 +175,7 @@ def write_annotations(placeholders: DataFrame, path: str, unit: str = DEFAULT_UN
         F.col("_metadata.file_name").alias("file_name"), "value"
     )
     data = lines.where(~F.col("value").startswith("%%") & ~F.col("value").startswith("nvsplDate\t"))
-    digits = F.substring_index(F.split(F.col("value"), "\t").getItem(4), ".", -1)
+    digits = F.regexp_extract(F.split(F.col("value"), "\t").getItem(4), r"^\s*[0-9]+\.([0-9]+)\s*$", 1)
     out = data.groupBy("file_name").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.max(F.length(digits) > 3).alias("over_999"),
