@@ -8,7 +8,6 @@ annotation tool uses, and returns its main table.
 from __future__ import annotations
 
 import logging
-import os
 import uuid
 
 from pyspark.sql import DataFrame
@@ -24,8 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def _fresh(root: str, name: str) -> str:
-    return os.path.join(root[len("file:"):] if root.startswith("file:") else root,
-                        f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def run_extraction(

@@ -1,32 +1,33 @@
 """Write-once tables: a rerun after a stop returns the same table.
 
 Each attempt writes into a fresh folder; only when the write has fully
-succeeded does a small pointer file ``<name>.CURRENT`` (replaced atomically)
-name it.  A rerun finds the pointer and reuses the published table; an
-attempt that stopped half-way is never pointed at.  Nothing is deleted, so an
-output root given by the caller is only ever added to.
+succeeded does a small pointer file ``<name>.CURRENT`` name it (written
+beside it and moved into place).  A rerun finds the pointer and reuses the
+published table; an attempt that stopped half-way is never pointed at.  Only
+an older pointer file is ever replaced, so an output root given by the caller
+is otherwise only added to.  File operations go through the Hadoop file
+system API, so the root may be local, HDFS or an object store.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosonic.session import read_small_text, replace_small_text
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+
+def _join(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
 
 
 def published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The published table ``name`` under ``root``, or None if none was published."""
-    pointer = os.path.join(_local(root), f"{name}.CURRENT")
-    if not os.path.exists(pointer):
+    folder = read_small_text(spark, _join(root, f"{name}.CURRENT"))
+    if folder is None:
         return None
-    with open(pointer, encoding="utf-8") as fh:
-        folder = fh.read().strip()
-    return spark.read.parquet(os.path.join(_local(root), folder))
+    return spark.read.parquet(_join(root, folder.strip()))
 
 
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
@@ -37,15 +38,10 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
         done = published(spark, root, name)
         if done is not None:
             return done
-    local_root = _local(root)
-    os.makedirs(local_root, exist_ok=True)
     folder = f"{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(local_root, folder))
-    tmp = os.path.join(local_root, f".{name}.CURRENT.{uuid.uuid4().hex[:8]}")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(folder)
-    os.replace(tmp, os.path.join(local_root, f"{name}.CURRENT"))
-    return spark.read.parquet(os.path.join(local_root, folder))
+    writer.parquet(_join(root, folder))
+    replace_small_text(spark, _join(root, f"{name}.CURRENT"), folder)
+    return spark.read.parquet(_join(root, folder))

@@ -9,22 +9,23 @@ of the workflow need all three, so this Python data source does the writing:
 * each task streams its runs into staging files (one open file at a time, so
   memory stays flat whatever the size of a key);
 * the driver-side commit renames the staged files to their final names, and
-  an abort removes them.
+  an abort removes the staging folder (which only this write created).
 
-Paths must be on a file system shared by the driver and the executors.
+File operations use ``pyarrow.fs``, so the output may be a local or shared
+path, HDFS or an object store; it must be reachable from the driver and the
+executors.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-import os
-import shutil
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
@@ -39,6 +40,16 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of ``path`` (a local path or a URI) and the path within it."""
+    path = _local(path)
+    if path.startswith("//"):
+        path = path[2:]
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     files: list[tuple[str, str, int]] = field(default_factory=list)  # (staged, final name, rows)
@@ -46,7 +57,7 @@ class _Written(WriterCommitMessage):
 
 class _KeyedTextWriter(DataSourceArrowWriter):
     def __init__(self, options: dict[str, str], schema: StructType):
-        self.root = _local(options["path"])
+        self.root = options["path"]
         self.key = options["key"]
         self.pattern = options["file_pattern"]
         self.sep = options.get("sep", ",")
@@ -54,7 +65,7 @@ class _KeyedTextWriter(DataSourceArrowWriter):
         self.banner = options.get("banner", "")
         self.columns = [c for c in options["columns"].split(",") if c]
         self.run = uuid.uuid4().hex
-        self.staging = os.path.join(self.root, f"_staging-{self.run}")
+        self.staging = f"{_filesystem(self.root)[1].rstrip('/')}/_staging-{self.run}"
 
     def _format(self, table: pa.Table) -> str:
         frame = table.select(self.columns).to_pandas()
@@ -64,8 +75,9 @@ class _KeyedTextWriter(DataSourceArrowWriter):
         return buf.getvalue()
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        task_dir = os.path.join(self.staging, uuid.uuid4().hex)
-        os.makedirs(task_dir, exist_ok=True)
+        fs, _ = _filesystem(self.root)
+        task_dir = f"{self.staging}/{uuid.uuid4().hex}"
+        fs.create_dir(task_dir, recursive=True)
         msg = _Written()
         current = None
         handle = None
@@ -85,14 +97,14 @@ class _KeyedTextWriter(DataSourceArrowWriter):
                         handle.close()
                         msg.files.append((staged, self.pattern.format(key=current), rows))
                     current = key
-                    staged = os.path.join(task_dir, uuid.uuid4().hex)
-                    handle = open(staged, "w", encoding="utf-8", newline="")
+                    staged = f"{task_dir}/{uuid.uuid4().hex}"
+                    handle = fs.open_output_stream(staged)
                     if self.banner:
-                        handle.write(self.banner + "\n")
+                        handle.write((self.banner + "\n").encode("utf-8"))
                     if self.header:
-                        handle.write(self.header + "\n")
+                        handle.write((self.header + "\n").encode("utf-8"))
                     rows = 0
-                handle.write(self._format(table.slice(start, end - start)))
+                handle.write(self._format(table.slice(start, end - start)).encode("utf-8"))
                 rows += end - start
                 start = end
         if handle is not None:
@@ -101,19 +113,24 @@ class _KeyedTextWriter(DataSourceArrowWriter):
         return msg
 
     def commit(self, messages: list[_Written | None]) -> None:
+        fs, root = _filesystem(self.root)
         finals: dict[str, str] = {}
         for m in messages:
             for staged, name, _ in (m.files if m else []):
                 if name in finals:
                     raise RuntimeError(f"key for {name} was split across tasks; partition by the key")
                 finals[name] = staged
-        os.makedirs(self.root, exist_ok=True)
+        fs.create_dir(root, recursive=True)
         for name, staged in finals.items():
-            os.replace(staged, os.path.join(self.root, name))
-        shutil.rmtree(self.staging, ignore_errors=True)
+            fs.move(staged, f"{root.rstrip('/')}/{name}")
+        self._remove_staging(fs)
 
     def abort(self, messages: list[_Written | None]) -> None:
-        shutil.rmtree(self.staging, ignore_errors=True)
+        self._remove_staging(_filesystem(self.root)[0])
+
+    def _remove_staging(self, fs: pafs.FileSystem) -> None:
+        if fs.get_file_info(self.staging).type != pafs.FileType.NotFound:
+            fs.delete_dir(self.staging)
 
 
 class KeyedTextDataSource(DataSource):
