@@ -228,22 +228,14 @@ def _round_sql(expr: str, digits: int = 0) -> str:
     return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale} + 0.0)"
 
 
-def extract_overflights_sql(radius: float = DEFAULT_RADIUS_M) -> str:
-    """Reference SQL (DuckDB) of :func:`extract_overflights`, by brute force."""
-    from aerosonic.operators.fixes import COUNTED_FIXES_SQL
-    from aerosonic.operators.segments import SEGMENTS_SQL
-    from aerosonic.operators.spatial import USABLE_STATIONS_SQL, clipped_sql
-
+def overflight_measures_sql(source: str) -> str:
+    """Reference SQL (DuckDB): the 14 overflight columns of numbered closest approaches in ``source``."""
     dt = "CAST(date_diff('second', t0, t1) AS BIGINT)"
     length = "sqrt((x1-x0)*(x1-x0) + (y1-y0)*(y1-y0))"
     alt = "(alt0 + (alt1 - alt0) * u)"
     h2 = "((cx-sx)*(cx-sx) + (cy-sy)*(cy-sy))"
     bearing = f"((({_round_sql('(((degrees(atan2(x1-x0, y1-y0)) % 360) + 360) % 360)', 1)}) % 360 + 360) % 360)"
-    return f"""WITH {COUNTED_FIXES_SQL}, {SEGMENTS_SQL}, {USABLE_STATIONS_SQL}, {clipped_sql(radius)},
-numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY flight_id) AS event_id,
-    {dt} AS dts, {length} AS len FROM best
-)
+    return f"""
 SELECT station_id, flight_id, CAST(event_id AS INTEGER) AS event_id,
   {_round_sql(f"sqrt({h2} + ({alt} - elevation)*({alt} - elevation))")} AS slant_m,
   t0 + to_seconds(CAST(floor(u * dts) AS BIGINT)) AS approach_ts,
@@ -255,4 +247,17 @@ SELECT station_id, flight_id, CAST(event_id AS INTEGER) AS event_id,
   (CASE WHEN len = 0 THEN 'Zero distance - duplicate points; ' ELSE '' END) ||
   (CASE WHEN dts = 0 THEN 'Zero time change; ' ELSE '' END) AS note,
   cx AS x, cy AS y, CAST({alt} AS DOUBLE) AS altitude_m
-FROM numbered"""
+FROM (SELECT *, {dt} AS dts, {length} AS len FROM {source})"""
+
+
+def extract_overflights_sql(radius: float = DEFAULT_RADIUS_M) -> str:
+    """Reference SQL (DuckDB) of :func:`extract_overflights`, by brute force."""
+    from aerosonic.operators.fixes import COUNTED_FIXES_SQL
+    from aerosonic.operators.segments import SEGMENTS_SQL
+    from aerosonic.operators.spatial import USABLE_STATIONS_SQL, clipped_sql
+
+    return f"""WITH {COUNTED_FIXES_SQL}, {SEGMENTS_SQL}, {USABLE_STATIONS_SQL}, {clipped_sql(radius)},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY flight_id) AS event_id FROM best
+)
+{overflight_measures_sql("numbered")}"""

@@ -312,7 +312,7 @@ st AS (
 )"""
 
 
-def clipped_sql(radius: float = DEFAULT_RADIUS_M) -> str:
+def clipped_sql(radius: float = DEFAULT_RADIUS_M, tie_order: str = "t0, fix_id0") -> str:
     """Reference SQL (DuckDB): every station against every segment, clipped, as CTEs."""
     return f"""
 pairs AS (
@@ -342,5 +342,5 @@ near AS (
 best AS (
   SELECT * FROM (
     SELECT *, sqrt((cx-sx)*(cx-sx) + (cy-sy)*(cy-sy) + (cz-sz)*(cz-sz)) AS dist3d_m FROM near)
-  QUALIFY row_number() OVER (PARTITION BY station_id, flight_id ORDER BY dist3d_m, t0, fix_id0) = 1
+  QUALIFY row_number() OVER (PARTITION BY station_id, flight_id ORDER BY dist3d_m, {tie_order}) = 1
 )"""

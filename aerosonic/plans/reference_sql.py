@@ -10,7 +10,7 @@ the rows.  ``REFERENCE_SQL`` maps job names to their SQL.
 from __future__ import annotations
 
 from aerosonic.operators.fixes import COUNTED_FIXES_SQL
-from aerosonic.operators.overflights import extract_overflights_sql
+from aerosonic.operators.overflights import extract_overflights_sql, overflight_measures_sql
 from aerosonic.operators.segments import SEGMENT_KINEMATICS_SQL, SEGMENTS_SQL
 from aerosonic.operators.spatial import USABLE_STATIONS_SQL, clipped_sql
 
@@ -331,17 +331,18 @@ ANNOTATED_FILES_SQL = f"""WITH {_RECONCILED}
 SELECT station_id, 'XKNP' || station_id || '.txt' AS file_name, count(*) AS rows
 FROM reconciled GROUP BY station_id"""
 
-LINE_SEGMENTS_SQL = """
-WITH parts AS (
+_LINE_SEGMENT_CTES = """
+parts AS (
   SELECT line_id, flight_id, CAST(i - 1 AS INTEGER) AS part_no, parts[i] AS part
   FROM (SELECT *, unnest(range(1, len(parts) + 1)) AS i FROM flight_lines)
 ),
 segs AS (
   SELECT line_id, flight_id, part_no, CAST(k AS INTEGER) AS seg_no, part[k + 1] AS a, part[k + 2] AS b
   FROM (SELECT *, unnest(range(0, len(part) - 1)) AS k FROM parts WHERE len(part) >= 2)
-)
-SELECT line_id, flight_id, part_no, seg_no, a.x AS x0, a.y AS y0, a.z AS z0, b.x AS x1, b.y AS y1, b.z AS z1
-FROM segs"""
+)"""
+_LINE_SEGMENT_COLUMNS = "line_id, flight_id, part_no, seg_no, a.x AS x0, a.y AS y0, a.z AS z0, b.x AS x1, b.y AS y1, b.z AS z1"
+
+LINE_SEGMENTS_SQL = f"WITH {_LINE_SEGMENT_CTES} SELECT {_LINE_SEGMENT_COLUMNS} FROM segs"
 
 _LOG_COLUMNS = f"station_id, flight_id, event_id, slant_m, approach_time, {_LOG_MEASURES.split(', ', 3)[3]}"
 
@@ -384,6 +385,26 @@ SELECT b.station_id, f.operator_code, count(*) AS events, min({_SLANT}) AS min_s
 FROM best b JOIN gps_fixes f ON f.fix_id = b.fix_id0
 GROUP BY b.station_id, f.operator_code"""
 
+OVERFLIGHTS_FROM_LINES_SQL = f"""WITH {COUNTED_FIXES_SQL}, {USABLE_STATIONS_SQL}, {_LINE_SEGMENT_CTES},
+segments AS (
+  SELECT {_LINE_SEGMENT_COLUMNS} FROM segs
+  WHERE a.x IS NOT NULL AND a.y IS NOT NULL AND a.z IS NOT NULL
+    AND b.x IS NOT NULL AND b.y IS NOT NULL AND b.z IS NOT NULL
+),
+{clipped_sql(RADIUS_M, "line_id, part_no, seg_no")},
+at_vertex AS (
+  SELECT flight_id, x, y, z, ts, altitude FROM parsed WHERE ts IS NOT NULL AND altitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY flight_id, x, y, z ORDER BY fix_id) = 1
+),
+numbered AS (
+  SELECT b.*, s.ts AS t0, s.altitude AS alt0, e.ts AS t1, e.altitude AS alt1,
+    row_number() OVER (PARTITION BY b.station_id ORDER BY b.flight_id) AS event_id
+  FROM best b
+  LEFT JOIN at_vertex s ON s.flight_id = b.flight_id AND s.x = b.x0 AND s.y = b.y0 AND s.z = b.z0
+  LEFT JOIN at_vertex e ON e.flight_id = b.flight_id AND e.x = b.x1 AND e.y = b.y1 AND e.z = b.z1
+)
+{overflight_measures_sql("numbered")}"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "select_stations": STATION_SELECTION_SQL,
@@ -442,6 +463,7 @@ REFERENCE_SQL = {
     "encode_source_id": ENCODED_SOURCE_IDS_SQL,
     "decode_source_id": DECODED_SOURCE_IDS_SQL,
     "merge_overflight_log": MERGED_OVERFLIGHT_LOG_SQL,
+    "extract_overflights_from_lines": OVERFLIGHTS_FROM_LINES_SQL,
     "hourly_overflight_profile": HOURLY_PROFILE_SQL,
     "operator_overflights": OPERATOR_EXPOSURE_SQL,
 }
