@@ -116,3 +116,25 @@ def albers_inverse(
             ),
         )
     return out.withColumn(lat, F.degrees(F.col("_alb_phi"))).drop("_alb_q", "_alb_phi")
+
+
+def reproject(
+    df: DataFrame,
+    to: str = "geographic",
+    p: Albers = ALASKA_ALBERS,
+    x: str = "x",
+    y: str = "y",
+    lon: str = "lon",
+    lat: str = "lat",
+) -> DataFrame:
+    """Convert a table between projected Albers metres and geographic degrees.
+
+    ``to="geographic"`` adds ``lon`` and ``lat`` from ``x`` and ``y``;
+    ``to="albers"`` adds ``x`` and ``y`` from ``lon`` and ``lat``.
+    """
+    if to == "geographic":
+        return albers_inverse(df, x, y, p, lon, lat)
+    if to == "albers":
+        px, py = albers_forward(F.col(lon), F.col(lat), p)
+        return df.withColumn(x, px).withColumn(y, py)
+    raise ValueError(f"unknown target {to!r}: use 'geographic' or 'albers'")

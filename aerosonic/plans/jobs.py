@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerosonic.functions.projection import albers_inverse
+from aerosonic.functions.projection import reproject as reproject_table
 from aerosonic.operators import annotations as ann
 from aerosonic.operators import event_log
 from aerosonic.operators import fixes as fx
@@ -80,7 +80,8 @@ def lift_to_3d(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reproject(spark: SparkSession, d: str) -> DataFrame:
-    return albers_inverse(tb.gps_fixes(spark, d).select("fix_id", "x", "y")).select("fix_id", "lon", "lat")
+    fixes = tb.gps_fixes(spark, d).select("fix_id", "x", "y")
+    return reproject_table(fixes, to="geographic").select("fix_id", "lon", "lat")
 
 
 def build_segments(spark: SparkSession, d: str) -> DataFrame:

@@ -122,29 +122,41 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small binary file on whatever file system ``path`` names."""
+    fs, hadoop_path = _hadoop(spark, path)
+    out = fs.create(hadoop_path, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (UDFs, Python data sources).
 
-    Zips the installed package once per session into the checkpoint root and
-    adds it with ``addPyFile``, the programmatic form of ``--py-files``.  A
-    cluster that already installs the package on its workers is unaffected.
+    Zips the package once per session, writes the zip under the checkpoint
+    root and adds it with ``addPyFile``, the programmatic form of
+    ``--py-files``.  A cluster that already installs the package on its
+    workers is unaffected.
     """
     if spark.conf.get("spark.aerosonic.shipped", "false") == "true":
         return
+    import io
     import os
     import zipfile
 
     import aerosonic
 
     pkg_dir = os.path.dirname(os.path.abspath(aerosonic.__file__))
-    target = f"{checkpoint_root(spark)}/aerosonic/pkg-{uuid.uuid4().hex[:12]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(local)
+    target = f"{checkpoint_root(spark)}/aerosonic/pkg-{uuid.uuid4().hex[:12]}.zip"
+    write_bytes(spark, target, buf.getvalue())
+    spark.sparkContext.addPyFile(target)
     spark.conf.set("spark.aerosonic.shipped", "true")

@@ -32,22 +32,17 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.types import StructType
 
 from aerosonic.session import ship_package
+from aerosonic.sources.paths import filesystem, local_path
 
 FORMAT = "aerosonic_keyed_text"
 
 
 def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    return local_path(path)
 
 
 def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of ``path`` (a local path or a URI) and the path within it."""
-    path = _local(path)
-    if path.startswith("//"):
-        path = path[2:]
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+    return filesystem(path)
 
 
 @dataclass
