@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosonic.functions.geometry import compass_bearing, horizontal_distance
+from aerosonic.functions.geometry import clip_interval, compass_bearing, horizontal_distance
 from aerosonic.functions.numeric import round_half_away
 from aerosonic.functions.timeparse import seconds_between
 from aerosonic.operators.fixes import DEFAULT_BUCKET_S, counted_fixes
@@ -142,35 +142,36 @@ def radius_sweep(
 ) -> DataFrame:
     """Per station and radius: flights reaching the disc and their lower-median slant range.
 
-    The segments are built once and reused for every radius; each radius is
-    one clip and one aggregate.
+    A segment that reaches a small disc also reaches the largest one, so the
+    spatial join runs once, at the largest radius; each radius then recomputes
+    the clipped range of the joined pairs by column arithmetic, and one
+    aggregate per (station, flight, radius) finds every closest approach.
     """
     usable = usable_stations(stations)
     segments = build_segments(counted_fixes(fixes, bucket_s))
-    parts = []
-    for r in radii:
-        near = closest_approach(clip_segments(segments, usable, r))
-        h = horizontal_distance(F.col("cx"), F.col("cy"), F.col("sx"), F.col("sy"))
-        altitude = F.col("alt0") + (F.col("alt1") - F.col("alt0")) * F.col("u")
-        slant = round_half_away(F.sqrt(h * h + (altitude - F.col("elevation")) ** 2))
-        slants = near.withColumn("slant_m", slant)
-        per_station = slants.groupBy("station_id").agg(F.count(F.lit(1)).alias("events")).join(
-            lower_median(slants, ["station_id"], "slant_m", "median_slant_m"), "station_id", "left"
-        )
-        parts.append(
-            usable.select("station_id")
-            .join(per_station, "station_id", "left")
-            .select(
-                "station_id",
-                F.lit(int(r)).alias("radius_m"),
-                F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
-                F.col("median_slant_m").cast("double"),
-            )
+    widest = clip_segments(segments, usable, max(radii)).drop("lo", "hi")
+    per_radius = widest.withColumn("radius_m", F.explode(F.array(*[F.lit(float(r)) for r in radii])))
+    lo, hi = clip_interval(
+        F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"), F.col("sx"), F.col("sy"), F.col("radius_m")
+    )
+    per_radius = per_radius.withColumn("lo", lo).withColumn("hi", hi).where(F.col("lo") <= F.col("hi"))
+    near = closest_approach(per_radius, keys=("station_id", "flight_id", "radius_m"))
+    h = horizontal_distance(F.col("cx"), F.col("cy"), F.col("sx"), F.col("sy"))
+    altitude = F.col("alt0") + (F.col("alt1") - F.col("alt0")) * F.col("u")
+    slants = near.withColumn("slant_m", round_half_away(F.sqrt(h * h + (altitude - F.col("elevation")) ** 2)))
+    counts = slants.groupBy("station_id", "radius_m").agg(F.count(F.lit(1)).alias("events"))
+    medians = lower_median(slants, ["station_id", "radius_m"], "slant_m", "median_slant_m")
+    grid = usable.select("station_id", F.explode(F.array(*[F.lit(float(r)) for r in radii])).alias("radius_m"))
+    return (
+        grid.join(counts, ["station_id", "radius_m"], "left")
+        .join(medians, ["station_id", "radius_m"], "left")
+        .select(
+            "station_id",
+            F.col("radius_m").cast("int").alias("radius_m"),
+            F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
+            F.col("median_slant_m").cast("double"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def station_daily_exposure(overflights: DataFrame, low_m: float = 1000.0) -> DataFrame:

@@ -152,7 +152,11 @@ def with_closest_point(clipped: DataFrame) -> DataFrame:
     )
 
 
-def closest_approach(clipped: DataFrame, tie_order: tuple[str, ...] = ("t0", "fix_id0")) -> DataFrame:
+def closest_approach(
+    clipped: DataFrame,
+    tie_order: tuple[str, ...] = ("t0", "fix_id0"),
+    keys: tuple[str, ...] = ("station_id", "flight_id"),
+) -> DataFrame:
     """The clipped segment nearest each station, one row per (station, flight).
 
     Ties in 3-D distance go to the earliest segment (``tie_order``).  The
@@ -161,11 +165,9 @@ def closest_approach(clipped: DataFrame, tie_order: tuple[str, ...] = ("t0", "fi
     combined before the shuffle.
     """
     near = with_closest_point(clipped)
-    rest = [c for c in near.columns if c not in ("station_id", "flight_id", "dist3d_m", *tie_order)]
-    best = near.groupBy("station_id", "flight_id").agg(
-        F.min(F.struct("dist3d_m", *tie_order, *rest)).alias("w")
-    )
-    return best.select("station_id", "flight_id", "w.*")
+    rest = [c for c in near.columns if c not in (*keys, "dist3d_m", *tie_order)]
+    best = near.groupBy(*keys).agg(F.min(F.struct("dist3d_m", *tie_order, *rest)).alias("w"))
+    return best.select(*keys, "w.*")
 
 
 def fixes_within_radius(
