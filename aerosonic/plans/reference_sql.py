@@ -23,8 +23,6 @@ def _round(expr: str, digits: int = 0) -> str:
     return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale} + 0.0)"
 
 
-_DT = "CAST(epoch(t1) - epoch(t0) AS BIGINT)"
-_LEN = "sqrt((x1-x0)*(x1-x0) + (y1-y0)*(y1-y0))"
 _BEARING = f"((({_round('(((degrees(atan2(x1-x0, y1-y0)) % 360) + 360) % 360)', 1)}) % 360 + 360) % 360)"
 _NOTE = (
     "(CASE WHEN length_m = 0 THEN 'Zero distance - duplicate points; ' ELSE '' END) || "

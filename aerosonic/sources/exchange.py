@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_UNIT = "XKNP"
 
-_OVERFLIGHT_FILE_TO_ENGINE = dict(zip(schemas.OVERFLIGHT_FILE_HEADER, schemas.OVERFLIGHT_COLUMNS))
-
 
 def _station_from(pattern: str) -> F.Column:
     return F.regexp_extract(F.col("file_name"), pattern, 1)
