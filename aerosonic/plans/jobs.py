@@ -68,56 +68,69 @@ def _seed_rows(spark, d):
 
 
 def parse_fix_times(spark: SparkSession, d: str) -> DataFrame:
+    """Every fix with ``ts``, its local time parsed without any zone shift (null when not a real time)."""
     return fx.parse_fix_times(tb.gps_fixes(spark, d)).select("fix_id", "ltime", "ts")
 
 
 def dedupe_fixes(spark: SparkSession, d: str) -> DataFrame:
+    """One row per distinct raw fix (text compared exactly), the lowest ``fix_id`` copy plus ``copies``."""
     return fx.dedupe_fixes(tb.gps_fixes(spark, d))
 
 
 def lift_to_3d(spark: SparkSession, d: str) -> DataFrame:
+    """Every fix as a 3-D point whose height is the altitude attribute (0 when missing)."""
     return fx.lift_to_3d(tb.gps_fixes(spark, d))
 
 
 def reproject(spark: SparkSession, d: str) -> DataFrame:
+    """Every fix's longitude and latitude, inverting the equal-area projection of its x and y."""
     fixes = tb.gps_fixes(spark, d).select("fix_id", "x", "y")
     return reproject_table(fixes, to="geographic").select("fix_id", "lon", "lat")
 
 
 def build_segments(spark: SparkSession, d: str) -> DataFrame:
+    """Straight segments between each flight's consecutive counted fixes, keyed by start fix."""
     return _segments(spark, d).select(*sg.SEGMENT_COLUMNS)
 
 
 def with_interval(spark: SparkSession, d: str) -> DataFrame:
+    """Per segment, its horizontal length and whole-second time step."""
     return sg.with_interval(_segments(spark, d)).select("fix_id0", "flight_id", "length_m", "dt_s")
 
 
 def with_speed(spark: SparkSession, d: str) -> DataFrame:
+    """Per segment, its ground speed in km/h (null for a zero time step)."""
     return sg.with_kinematics(_segments(spark, d)).select("fix_id0", "flight_id", "speed_kph")
 
 
 def with_climb_rate(spark: SparkSession, d: str) -> DataFrame:
+    """Per segment, its climb rate in m/s (null for a zero time step)."""
     return sg.with_kinematics(_segments(spark, d)).select("fix_id0", "flight_id", "climb_mps")
 
 
 def with_bearing(spark: SparkSession, d: str) -> DataFrame:
+    """Per segment, its compass bearing of travel (null for a zero-length step)."""
     return sg.with_kinematics(_segments(spark, d)).select("fix_id0", "flight_id", "bearing_deg")
 
 
 def flag_degenerate(spark: SparkSession, d: str) -> DataFrame:
+    """Segments with zero length or zero time step, with flags and the note text."""
     return sg.flag_degenerate(_segments(spark, d))
 
 
 def flight_id_reuse_check(spark: SparkSession, d: str) -> DataFrame:
+    """Flight names whose fixes have gaps over an hour: one name probably covers several trips."""
     counted = _counted(spark, d)
     return sg.flight_gaps(sg.build_segments(counted), counted)
 
 
 def validate_inputs(spark: SparkSession, d: str) -> DataFrame:
+    """The input-quality table: failing rows per input and check, zeros listed."""
     return qa.validate_inputs(tb.gps_fixes(spark, d), tb.flight_lines(spark, d), tb.stations(spark, d))
 
 
 def select_stations(spark: SparkSession, d: str) -> DataFrame:
+    """Per station code, how many rows carry it and whether it is usable for extraction."""
     stations = tb.stations(spark, d)
     return qa.select_stations(stations, stations.select("station_id"))
 
@@ -126,40 +139,49 @@ def select_stations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fixes_within_radius(spark: SparkSession, d: str) -> DataFrame:
+    """Every (station, counted fix) within 5 km horizontally, with the distance."""
     return _in_range(spark, d).select("station_id", "fix_id", "flight_id", "h_m")
 
 
 def require_min_fixes(spark: SparkSession, d: str) -> DataFrame:
+    """(station, flight) pairs with at least two counted fixes within 5 km."""
     return sp.require_min_fixes(_in_range(spark, d), 2)
 
 
 def clip_segments(spark: SparkSession, d: str) -> DataFrame:
+    """Every (station, segment) whose track enters the 5 km disc, with the entry and exit fractions."""
     return _clipped(spark, d).select("station_id", "fix_id0", "flight_id", "lo", "hi")
 
 
 def flights_in_range(spark: SparkSession, d: str) -> DataFrame:
+    """Per usable station, how many flights enter its 5 km disc."""
     return ov.flights_in_range(_clipped(spark, d), _stations(spark, d))
 
 
 def closest_approach(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and flight, the point of the clipped track nearest the station in 3-D."""
     return _approaches(spark, d).select(
         "station_id", "flight_id", "cx", "cy", "cz", "u", "fix_id0", "fix_id1", "dist3d_m"
     )
 
 
 def nearest_station(spark: SparkSession, d: str) -> DataFrame:
+    """Per counted fix, the nearest station in 3-D with its distance and position."""
     return sp.nearest_station(_counted(spark, d), _stations(spark, d))
 
 
 def match_fixes(spark: SparkSession, d: str) -> DataFrame:
+    """Each closest point paired with its flight's in-range fixes, with distances and direction."""
     return sp.match_fixes(_approaches(spark, d), _in_range(spark, d))
 
 
 def nearest_fixes(spark: SparkSession, d: str) -> DataFrame:
+    """The two in-range fixes of each flight nearest its closest point (ranked at height 0)."""
     return sp.nearest_fixes(_approaches(spark, d), _in_range(spark, d), k=2)
 
 
 def number_events(spark: SparkSession, d: str) -> DataFrame:
+    """Event numbers: each station's flights numbered from 1 in flight-id order."""
     return ov.number_events(_approaches(spark, d).select("station_id", "flight_id")).select(
         "station_id", "flight_id", "event_id"
     )
@@ -174,18 +196,22 @@ def _measured(spark, d):
 
 
 def with_altitude(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and flight, the altitude interpolated at the closest point."""
     return _measured(spark, d).select("station_id", "flight_id", "altitude_m")
 
 
 def with_approach_time(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and flight, the time of closest approach, floored to the second."""
     return _measured(spark, d).select("station_id", "flight_id", "approach_ts")
 
 
 def with_slant_range(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and flight, the 3-D distance from the station's ground to the closest point."""
     return _measured(spark, d).select("station_id", "flight_id", "slant_m")
 
 
 def extract_overflights(spark: SparkSession, d: str) -> DataFrame:
+    """The extraction job: checks inputs, writes the overflight table and one file per station, returns the table."""
     out = pipelines.run_extraction(
         tb.gps_fixes(spark, d), tb.stations(spark, d), tb.flight_lines(spark, d),
         scratch_path(spark, "extract-overflights"), RADIUS_M,
@@ -194,28 +220,34 @@ def extract_overflights(spark: SparkSession, d: str) -> DataFrame:
 
 
 def to_overflight_records(spark: SparkSession, d: str) -> DataFrame:
+    """The overflight events as exactly the 14 columns of the exchange file, in file order."""
     return ov.to_overflight_records(_overflights(spark, d))
 
 
 def write_overflights(spark: SparkSession, d: str) -> DataFrame:
+    """Writes one overflight file per station; returns each file with its row count."""
     return exchange.write_overflights(_overflights(spark, d), scratch_path(spark, "overflight-files"))
 
 
 def radius_sweep(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and radius (2, 5, 10, 20 km): flights entering the disc and their median slant range."""
     return ov.radius_sweep(tb.gps_fixes(spark, d), tb.stations(spark, d))
 
 
 def hourly_overflight_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and hour of day: overflights, nearest and median slant range, passes under 1 km."""
     return ov.hourly_profile(_overflights(spark, d))
 
 
 def operator_overflights(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and aircraft operator: overflights, nearest slant range and passes under 1 km."""
     approaches = ov.number_events(_approaches(spark, d))
     events = ov.overflight_measures(approaches, keep=("fix_id0",))
     return ov.operator_exposure(events, tb.gps_fixes(spark, d))
 
 
 def station_daily_exposure(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and local day: overflights, nearest and median-speed passes, passes under 1 km."""
     return ov.station_daily_exposure(_overflights(spark, d))
 
 
@@ -223,38 +255,47 @@ def station_daily_exposure(spark: SparkSession, d: str) -> DataFrame:
 
 
 def read_overflights(spark: SparkSession, d: str) -> DataFrame:
+    """The saved overflight table with its approach time parsed; rejects a table without event numbers."""
     return exchange.read_overflights(spark, f"{d.rstrip('/')}/overflight_log.parquet")
 
 
 def merge_overflight_log(spark: SparkSession, d: str) -> DataFrame:
+    """The saved overflight table with a fresh extraction upserted, keeping analysts' event numbers."""
     return event_log.merge_overflight_log(tb.overflight_log(spark, d), _overflights(spark, d))
 
 
 def flag_slow(spark: SparkSession, d: str) -> DataFrame:
+    """Every saved overflight row flagged when slower than 50 km/h."""
     return ov.flag_slow(tb.overflight_log(spark, d))
 
 
 def stations_with_events(spark: SparkSession, d: str) -> DataFrame:
+    """The stations present in the saved overflight table, with their event counts."""
     return ov.stations_with_events(tb.overflight_log(spark, d))
 
 
 def export_by_station(spark: SparkSession, d: str) -> DataFrame:
+    """Writes the saved overflight table as one file per station; returns the files and row counts."""
     return exchange.export_by_station(tb.overflight_log(spark, d), scratch_path(spark, "by-station"))
 
 
 def with_recording_slot(spark: SparkSession, d: str) -> DataFrame:
+    """Every saved overflight row's recording date, hour and second of the hour."""
     return ann.with_recording_slot(tb.overflight_log(spark, d))
 
 
 def encode_source_id(spark: SparkSession, d: str) -> DataFrame:
+    """Every saved event's annotation source id."""
     return ann.encoded_source_ids(tb.overflight_log(spark, d))
 
 
 def to_placeholders(spark: SparkSession, d: str) -> DataFrame:
+    """One placeholder annotation per saved event, recorded or not."""
     return ann.to_placeholders(ann.overflight_events(tb.overflight_log(spark, d)))
 
 
 def with_recording(spark: SparkSession, d: str) -> DataFrame:
+    """The saved events whose station hour has a sound file."""
     events = ann.overflight_events(tb.overflight_log(spark, d))
     return ann.with_recording(events, tb.recording_hours(spark, d)).select(
         "station_id", "event_id", "rec_date", "hr"
@@ -262,11 +303,13 @@ def with_recording(spark: SparkSession, d: str) -> DataFrame:
 
 
 def coverage_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per station, how many saved events fall in a recorded hour, out of how many."""
     events = ann.overflight_events(tb.overflight_log(spark, d))
     return ann.coverage_report(events, tb.recording_hours(spark, d))
 
 
 def seed_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """The seeding job: placeholders for recorded hours, written as one annotation file per station."""
     out = pipelines.run_seeding(
         tb.overflight_log(spark, d), tb.recording_hours(spark, d), scratch_path(spark, "seed")
     )
@@ -274,12 +317,14 @@ def seed_annotations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sort_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """Seeded placeholders with their position in their station's file."""
     return ann.sort_annotations(_seed_rows(spark, d)).select(
         "station_id", "src_id", "rec_date", "hr", "secs", "position"
     )
 
 
 def write_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """Writes seeded placeholders as one annotation file per station; returns the files."""
     return exchange.write_annotations(_seed_rows(spark, d), scratch_path(spark, "srcid-files"))
 
 
@@ -287,30 +332,35 @@ def write_annotations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def split_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """Every returned annotation marked placeholder or manual by its author."""
     return ann.split_annotations(tb.srcid_annotations(spark, d)).select(
         "station_id", "rec_date", "hr", "secs", "len_s", "src_id", "user_name", "kind"
     )
 
 
 def flag_audible(spark: SparkSession, d: str) -> DataFrame:
+    """Every manual annotation marked audible or not from its source id."""
     return ann.flag_audible(ann.manual_rows(tb.srcid_annotations(spark, d))).select(
         "station_id", "rec_date", "hr", "secs", "len_s", "src_id", "user_name", "audible"
     )
 
 
 def decode_source_id(spark: SparkSession, d: str) -> DataFrame:
+    """Every annotation's source id decoded into event number and audibility."""
     return ann.decode_source_ids(tb.srcid_annotations(spark, d)).select(
         "station_id", "src_id", "event_id", "audible"
     )
 
 
 def decode_source_id_compat(spark: SparkSession, d: str) -> DataFrame:
+    """Every annotation's source id decoded through a rounded float, as the original workflow did."""
     return ann.decode_source_ids_compat(tb.srcid_annotations(spark, d)).select(
         "station_id", "src_id", "key", "event_id"
     )
 
 
 def valid_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """Every manual annotation marked valid when a placeholder of its station has its event number."""
     decoded = ann.decode_source_ids(tb.srcid_annotations(spark, d))
     return ann.valid_annotations(decoded).select(
         "station_id", "src_id", "user_name", "event_id", "valid", "rec_date", "hr", "secs"
@@ -318,18 +368,22 @@ def valid_annotations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pair_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """Every pair of a manual annotation and a placeholder of one station with one event number."""
     return ann.pair_annotations(tb.srcid_annotations(spark, d))
 
 
 def attach_overflights(spark: SparkSession, d: str) -> DataFrame:
+    """Valid manual annotations with the flight, time and slant range of their event."""
     return ann.attach_overflights(tb.srcid_annotations(spark, d), tb.overflight_log(spark, d))
 
 
 def reconciliation_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per station, how many manual annotations match a placeholder and how many do not."""
     return ann.reconciliation_report(tb.srcid_annotations(spark, d))
 
 
 def reconcile_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """The reconciliation job: valid manual annotations joined to their saved events, written per station."""
     out = pipelines.run_reconciliation(
         tb.srcid_annotations(spark, d), tb.overflight_log(spark, d), scratch_path(spark, "reconcile")
     )
@@ -337,10 +391,12 @@ def reconcile_annotations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reconcile_annotations_compat(spark: SparkSession, d: str) -> DataFrame:
+    """Reconciliation with the original workflow's float decoding of source ids."""
     return ann.reconcile_annotations_compat(tb.srcid_annotations(spark, d), tb.overflight_log(spark, d))
 
 
 def write_annotated(spark: SparkSession, d: str) -> DataFrame:
+    """Writes reconciled annotations as one file per station; returns the files."""
     rec = ann.reconcile_annotations(tb.srcid_annotations(spark, d), tb.overflight_log(spark, d))
     return exchange.write_annotated(rec, scratch_path(spark, "annotated-files"))
 
@@ -349,14 +405,17 @@ def write_annotated(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_gps_fixes(spark: SparkSession, d: str) -> DataFrame:
+    """Bulk ingest: the clean fix table, written once, with rejected rows quarantined."""
     return ingest.ingest_gps_fixes(tb.gps_fixes(spark, d), scratch_path(spark, "ingest-fixes"))["clean"]
 
 
 def ingest_flight_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Bulk ingest: one row per segment of every flight line part, written once."""
     return ingest.ingest_flight_lines(tb.flight_lines(spark, d), scratch_path(spark, "ingest-lines"))["segments"]
 
 
 def ingest_sound_stations(spark: SparkSession, d: str) -> DataFrame:
+    """Bulk ingest: the usable stations, written once, with rejects and reasons."""
     return ingest.ingest_sound_stations(tb.stations(spark, d), scratch_path(spark, "ingest-stations"))["stations"]
 
 
@@ -364,12 +423,14 @@ def ingest_sound_stations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_overflights_from_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Overflights from the stored flight lines, timed by the fixes at their vertices."""
     return line_overflights.extract_overflights_from_lines(
         tb.flight_lines(spark, d), tb.gps_fixes(spark, d), tb.stations(spark, d), RADIUS_M
     )
 
 
 def extract_overflights_compat(spark: SparkSession, d: str) -> DataFrame:
+    """Overflights with the original workflow's pairing, rounding and sentinels."""
     return line_overflights.extract_overflights_compat(
         tb.flight_lines(spark, d), tb.gps_fixes(spark, d), tb.stations(spark, d), RADIUS_M
     )
@@ -379,6 +440,7 @@ def extract_overflights_compat(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_ingest_fixes(spark: SparkSession, d: str) -> DataFrame:
+    """The clean fix table maintained by a checkpointed stream over the fix uploads."""
     store = stream_fixes.FixStore(scratch_path(spark, "stream-fixes"))
     uploads = stream_fixes.read_uploads(spark, tb.stream_path(d, "gps_fixes"))
     stream_fixes.start_fix_ingest(uploads, store, store.path("_checkpoint")).awaitTermination()
@@ -386,6 +448,7 @@ def stream_ingest_fixes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_extract_overflights(spark: SparkSession, d: str) -> DataFrame:
+    """The overflight table maintained by a checkpointed stream over the fix uploads."""
     store = stream_fixes.FixStore(scratch_path(spark, "stream-overflights"))
     uploads = stream_fixes.read_uploads(spark, tb.stream_path(d, "gps_fixes"))
     stream_overflights.start_overflight_stream(
