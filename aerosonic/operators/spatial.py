@@ -12,6 +12,8 @@ into pieces no longer than a cell, so each piece touches at most four cells.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +76,28 @@ def _broadcast_cells(stations: DataFrame, radius: float, cell: float) -> DataFra
     return bounded_broadcast(station_cells(stations, radius, cell), 4 * BROADCAST_MAX_ROWS)
 
 
+def station_extent(stations: DataFrame, margin: float) -> tuple[float, float, float, float]:
+    """(xmin, xmax, ymin, ymax) of all stations, widened by ``margin``; empty when there are none.
+
+    One small aggregate over the station table, returning four numbers.
+    """
+    row = stations.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if row is None or row[0] is None:
+        return (math.inf, -math.inf, math.inf, -math.inf)
+    return (row[0] - margin, row[1] + margin, row[2] - margin, row[3] + margin)
+
+
+def _axis_range(a: F.Column, d: F.Column, lo: float, hi: float) -> tuple[F.Column, F.Column]:
+    """The u range for which a + u*d lies in [lo, hi] (Liang-Barsky, one axis)."""
+    t1 = F.try_divide(F.lit(lo) - a, d)
+    t2 = F.try_divide(F.lit(hi) - a, d)
+    inside = (a >= lo) & (a <= hi)
+    inf = F.lit(math.inf)
+    u_lo = F.when(d == 0, F.when(inside, -inf).otherwise(inf)).otherwise(F.least(t1, t2))
+    u_hi = F.when(d == 0, F.when(inside, inf).otherwise(-inf)).otherwise(F.greatest(t1, t2))
+    return u_lo, u_hi
+
+
 def clip_segments(
     segments: DataFrame,
     stations: DataFrame,
@@ -85,21 +109,35 @@ def clip_segments(
     Adds ``lo`` and ``hi``, the range of u in [0, 1] for which A + u(B - A)
     lies within ``radius`` of the station horizontally, plus the station's
     position and elevation (``sx``, ``sy``, ``sz``, ``elevation``).
+
+    Each segment is first cut to the part inside the stations' overall extent
+    (widened by the radius): segments far from every station drop out before
+    any explode, and a corrupt fix millions of kilometres away cannot turn one
+    segment into an unbounded number of grid pieces.
     """
     cell = float(cell or 2 * radius)
+    xmin, xmax, ymin, ymax = station_extent(stations, radius + 1.0)
+    dx = F.col("x1") - F.col("x0")
+    dy = F.col("y1") - F.col("y0")
+    ux_lo, ux_hi = _axis_range(F.col("x0"), dx, xmin, xmax)
+    uy_lo, uy_hi = _axis_range(F.col("y0"), dy, ymin, ymax)
     length = horizontal_distance(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))
     pieces = (
-        segments.withColumn(
-            "_n", F.greatest(F.lit(1), F.ceil(length / cell)).cast("int")
+        segments.withColumn("_ua", F.greatest(F.lit(0.0), ux_lo, uy_lo))
+        .withColumn("_ub", F.least(F.lit(1.0), ux_hi, uy_hi))
+        .where(F.col("_ua") <= F.col("_ub"))
+        .withColumn(
+            "_n", F.greatest(F.lit(1), F.ceil(length * (F.col("_ub") - F.col("_ua")) / cell)).cast("int")
         )
         .withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-        .withColumn("_u0", F.col("_k") / F.col("_n"))
-        .withColumn("_u1", (F.col("_k") + 1) / F.col("_n"))
+        .withColumn("_w", (F.col("_ub") - F.col("_ua")) / F.col("_n"))
+        .withColumn("_u0", F.col("_ua") + F.col("_k") * F.col("_w"))
+        .withColumn("_u1", F.col("_ua") + (F.col("_k") + 1) * F.col("_w"))
     )
-    px0 = F.col("x0") + F.col("_u0") * (F.col("x1") - F.col("x0"))
-    px1 = F.col("x0") + F.col("_u1") * (F.col("x1") - F.col("x0"))
-    py0 = F.col("y0") + F.col("_u0") * (F.col("y1") - F.col("y0"))
-    py1 = F.col("y0") + F.col("_u1") * (F.col("y1") - F.col("y0"))
+    px0 = F.col("x0") + F.col("_u0") * dx
+    px1 = F.col("x0") + F.col("_u1") * dx
+    py0 = F.col("y0") + F.col("_u0") * dy
+    py1 = F.col("y0") + F.col("_u1") * dy
     pieces = (
         pieces.withColumn("p_minx", F.least(px0, px1) - _EPS)
         .withColumn("p_maxx", F.greatest(px0, px1) + _EPS)
@@ -114,13 +152,15 @@ def clip_segments(
     lo, hi = clip_interval(
         F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"), F.col("sx"), F.col("sy"), F.lit(radius)
     )
-    entry_piece = F.least(F.col("_n") - 1, F.floor(F.col("lo") * F.col("_n")))
+    # Keep each (station, segment) pair once: in the piece holding the disc entry point.
+    offset = F.try_divide(F.col("lo") - F.col("_ua"), F.col("_w"))
+    entry_piece = F.least(F.col("_n") - 1, F.greatest(F.lit(0), F.coalesce(F.floor(offset), F.lit(0))))
     return (
         joined.withColumn("lo", lo)
         .withColumn("hi", hi)
         .where((F.col("lo") <= F.col("hi")) & (F.col("_k") == entry_piece))
-        .drop("cx", "cy", "_n", "_k", "_u0", "_u1", "p_minx", "p_maxx", "p_miny", "p_maxy",
-              "s_minx", "s_maxx", "s_miny", "s_maxy")
+        .drop("cx", "cy", "_ua", "_ub", "_n", "_k", "_w", "_u0", "_u1", "p_minx", "p_maxx", "p_miny",
+              "p_maxy", "s_minx", "s_maxx", "s_miny", "s_maxy")
     )
 
 
@@ -181,8 +221,12 @@ def fixes_within_radius(
     Adds ``h_m`` and the station's ``sx``, ``sy``, ``sz`` and ``elevation``.
     """
     cell = float(cell or 2 * radius)
+    xmin, xmax, ymin, ymax = station_extent(stations, radius + 1.0)
+    # A plain range filter on x and y: pushed to the scan, it skips row
+    # groups far from every station.
     pts = (
-        fixes.withColumn("p_minx", F.col("x") - _EPS)
+        fixes.where(F.col("x").between(xmin, xmax) & F.col("y").between(ymin, ymax))
+        .withColumn("p_minx", F.col("x") - _EPS)
         .withColumn("p_maxx", F.col("x") + _EPS)
         .withColumn("p_miny", F.col("y") - _EPS)
         .withColumn("p_maxy", F.col("y") + _EPS)

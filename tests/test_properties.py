@@ -24,13 +24,14 @@ RADIUS = 5000.0
 
 @pytest.fixture(scope="module")
 def random_segments(spark):
-    """Made-up segments around made-up stations: short hops, zero-length steps and long glitches."""
+    """Made-up segments around made-up stations: short hops, zero-length steps and glitches."""
     rng = np.random.default_rng(7)
     n = 3000
     x0 = rng.uniform(-60000, 60000, n)
     y0 = rng.uniform(-60000, 60000, n)
     kind = rng.integers(0, 10, n)
-    step = np.where(kind == 0, 0.0, np.where(kind == 1, 400000.0, 3000.0))
+    # Zero-length steps, 400 km glitches, corrupt 1e13 m jumps, and ordinary 3 km hops.
+    step = np.where(kind == 0, 0.0, np.where(kind == 1, 400000.0, np.where(kind == 2, 1e13, 3000.0)))
     ang = rng.uniform(0, 2 * math.pi, n)
     x1 = x0 + step * np.cos(ang)
     y1 = y0 + step * np.sin(ang)
