@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from aerosonic.functions.timeparse import epoch_seconds, parse_local_time
 
 # Width of the time buckets that split a flight's fixes across tasks.  A
-# tracker that never sets its flight name puts many trips under one id, so a
-# plain per-flight window would send a large share of all fixes to one task.
-DEFAULT_BUCKET_S = 3600
+# tracker that never sets its flight name puts many trips under one id (about
+# a tenth of all fixes), so a plain per-flight window would send that share to
+# one task.  Ten-minute buckets spread such a name over every ten minutes of
+# the season, while the tables that stitch buckets together keep one row per
+# (flight, non-empty bucket), bounded by the time range rather than the rows.
+DEFAULT_BUCKET_S = 600
 
 # Number of spreading buckets given to rejected rows, which have no time.
 _REJECT_SPREAD = 1024
