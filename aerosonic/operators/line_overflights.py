@@ -35,7 +35,7 @@ from aerosonic.operators.spatial import (
 )
 from aerosonic.plans.ingest import line_segments
 from aerosonic.schemas import OVERFLIGHT_COLUMNS
-from aerosonic.session import bounded_broadcast
+from aerosonic.session import bounded_broadcast, materialize
 
 LINE_TIE_ORDER = ("line_id", "part_no", "seg_no")
 
@@ -80,7 +80,10 @@ def extract_overflights_from_lines(
 
     usable = usable_stations(stations)
     segs = complete_line_segments(lines)
-    best = closest_approach(clip_segments(segs, usable, radius), tie_order=LINE_TIE_ORDER)
+    # Written once: the winners feed the vertex lookup and both joins below.
+    best = materialize(
+        closest_approach(clip_segments(segs, usable, radius), tie_order=LINE_TIE_ORDER), "line-approaches"
+    )
     ends = best.select("flight_id", F.col("x0").alias("x"), F.col("y0").alias("y"), F.col("z0").alias("z")).unionByName(
         best.select("flight_id", F.col("x1").alias("x"), F.col("y1").alias("y"), F.col("z1").alias("z"))
     ).distinct()
@@ -125,13 +128,15 @@ def extract_overflights_compat(
     """
     usable = usable_stations(stations)
     segs = complete_line_segments(lines)
-    clipped = clip_segments(segs, usable, radius)
+    # The clipped lines and the in-range fixes each feed two branches, so
+    # each is written once instead of being recomputed per branch.
+    clipped = materialize(clip_segments(segs, usable, radius), "compat-clipped")
     first_line = clipped.groupBy("station_id", "flight_id").agg(F.min("line_id").alias("line_id"))
     on_first = clipped.join(first_line, ["station_id", "flight_id", "line_id"], "left_semi")
     approaches = number_events(closest_approach(on_first, tie_order=LINE_TIE_ORDER))
 
     counted = counted_fixes(fixes)
-    in_range = fixes_within_radius(counted, usable, radius)
+    in_range = materialize(fixes_within_radius(counted, usable, radius), "compat-in-range")
     enough = require_min_fixes(in_range, 2).select("station_id", "flight_id")
     approaches = approaches.join(enough, ["station_id", "flight_id"], "left_semi")
     pair = nearest_fixes(approaches, in_range, k=2)
