@@ -1,21 +1,23 @@
 """Write-once tables: a rerun after a stop returns the same table.
 
 Each attempt writes into a fresh folder; only when the write has fully
-succeeded does a small pointer file ``<name>.CURRENT`` name it (written
-beside it and moved into place).  A rerun finds the pointer and reuses the
-published table; an attempt that stopped half-way is never pointed at.  Only
-an older pointer file is ever replaced, so an output root given by the caller
-is otherwise only added to.  File operations go through the Hadoop file
-system API, so the root may be local, HDFS or an object store.
+succeeded does a small pointer file ``<name>.<version>.CURRENT`` name it
+(written beside it and moved into place).  Versions grow with time and the
+newest pointer wins.  A rerun finds the pointer and reuses the published
+table; an attempt that stopped half-way is never pointed at.  Nothing is
+deleted or overwritten, so an output root given by the caller is only ever
+added to.  File operations go through the Hadoop file system API, so the
+root may be local, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerosonic.session import read_small_text, replace_small_text
+from aerosonic.session import latest_small_text, write_small_text
 
 
 def _join(root: str, name: str) -> str:
@@ -24,7 +26,7 @@ def _join(root: str, name: str) -> str:
 
 def published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The published table ``name`` under ``root``, or None if none was published."""
-    folder = read_small_text(spark, _join(root, f"{name}.CURRENT"))
+    folder = latest_small_text(spark, _join(root, f"{name}.*.CURRENT"))
     if folder is None:
         return None
     return spark.read.parquet(_join(root, folder.strip()))
@@ -43,5 +45,6 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_join(root, folder))
-    replace_small_text(spark, _join(root, f"{name}.CURRENT"), folder)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_small_text(spark, _join(root, f"{name}.{version}.CURRENT"), folder)
     return spark.read.parquet(_join(root, folder))

@@ -80,8 +80,11 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def replace_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file next to ``path`` and move it into place."""
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file: written beside ``path``, then moved into place.
+
+    Readers therefore never see a half-written file.  Fails if ``path`` exists.
+    """
     fs, hadoop_path = _hadoop(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
@@ -90,12 +93,20 @@ def replace_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hadoop_path):
-        fs.delete(hadoop_path, False)
     if not fs.rename(tmp, hadoop_path):
         raise OSError(f"could not move {tmp} to {path}")
 
 
+def latest_small_text(spark: SparkSession, pattern: str) -> str | None:
+    """The content of the last (by name) file matching the glob ``pattern``, or None."""
+    fs, hadoop_path = _hadoop(spark, pattern)
+    found = fs.globStatus(hadoop_path)
+    if not found:
+        return None
+    last = max((st.getPath().toString() for st in found), default=None)
+    return read_small_text(spark, last) if last else None
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as parquet under the checkpoint root and read it back.
 
@@ -105,7 +116,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
