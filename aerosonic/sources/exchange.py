@@ -180,7 +180,8 @@ def write_annotations(placeholders: DataFrame, path: str, unit: str = DEFAULT_UN
     ).select(
         _station_from("^SRCID_" + unit + r"(.*)\.txt$").alias("station_id"), "file_name", "rows", "over_999"
     )
-    wide = out.where(F.col("over_999")).select("station_id").limit(20).collect()
+    # One row per station file: a bounded list, named in full in the warning.
+    wide = out.where(F.col("over_999")).select("station_id").collect()
     if wide:
         log.warning(
             "event numbers above 999 written for stations %s; the annotation tool may rewrite them",
