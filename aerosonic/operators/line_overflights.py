@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from aerosonic.functions.geometry import horizontal_distance
 from aerosonic.functions.numeric import round_half_away
 from aerosonic.functions.timeparse import seconds_between
-from aerosonic.operators.fixes import counted_fixes
+from aerosonic.operators.fixes import counted_fixes, parse_fix_times
 from aerosonic.operators.overflights import number_events, overflight_measures
 from aerosonic.operators.spatial import (
     DEFAULT_RADIUS_M,
@@ -76,8 +76,6 @@ def extract_overflights_from_lines(
     valid time and altitude, lowest ``fix_id``); where either is missing the
     measures that need them are null.
     """
-    from aerosonic.operators.fixes import parse_fix_times
-
     usable = usable_stations(stations)
     segs = complete_line_segments(lines)
     # Written once: the winners feed the vertex lookup and both joins below.
