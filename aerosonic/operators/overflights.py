@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from aerosonic.functions.geometry import clip_interval, compass_bearing, horizontal_distance
 from aerosonic.functions.numeric import round_half_away
 from aerosonic.functions.timeparse import seconds_between
-from aerosonic.operators.fixes import DEFAULT_BUCKET_S, counted_fixes
+from aerosonic.operators.fixes import COUNTED_FIXES_SQL, DEFAULT_BUCKET_S, counted_fixes
 from aerosonic.operators.numbering import number_within_groups
-from aerosonic.operators.segments import build_segments, climb_mps, segment_note, speed_kph
+from aerosonic.operators.segments import SEGMENTS_SQL, build_segments, climb_mps, segment_note, speed_kph
 from aerosonic.operators.spatial import (
     DEFAULT_RADIUS_M,
+    USABLE_STATIONS_SQL,
     clip_segments,
     closest_approach,
+    clipped_sql,
     usable_stations,
 )
 from aerosonic.schemas import OVERFLIGHT_COLUMNS
@@ -253,10 +255,6 @@ FROM (SELECT *, {dt} AS dts, {length} AS len FROM {source})"""
 
 def extract_overflights_sql(radius: float = DEFAULT_RADIUS_M) -> str:
     """Reference SQL (DuckDB) of :func:`extract_overflights`, by brute force."""
-    from aerosonic.operators.fixes import COUNTED_FIXES_SQL
-    from aerosonic.operators.segments import SEGMENTS_SQL
-    from aerosonic.operators.spatial import USABLE_STATIONS_SQL, clipped_sql
-
     return f"""WITH {COUNTED_FIXES_SQL}, {SEGMENTS_SQL}, {USABLE_STATIONS_SQL}, {clipped_sql(radius)},
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY flight_id) AS event_id FROM best
