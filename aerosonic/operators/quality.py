@@ -96,3 +96,36 @@ def select_stations(stations: DataFrame, codes: DataFrame | Iterable[str]) -> Da
         matches.cast("long").alias("matches"),
         ((matches == 1) & (with_z == 1)).alias("ok"),
     )
+
+
+def line_fix_agreement(lines: DataFrame, fixes: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per flight name: how well its stored lines and its GPS fixes agree.
+
+    ``lines`` and ``vertices`` count line rows and non-null vertices;
+    ``vertices_on_fix`` counts vertices lying exactly (x, y, z) on a fix of the
+    flight with a valid time and altitude, the fixes that time line-based
+    extraction; ``fixes`` counts the counted fixes and ``fixes_on_line`` those
+    lying on a vertex.  Flights present in only one source get zeros for the
+    other.  Every count is a map-side partial aggregate; the joins are keyed
+    on the coordinates, so a busy flight name is spread over many tasks.
+    """
+    parts = lines.select("line_id", "flight_id", F.explode("parts").alias("part"))
+    vertices = parts.select("flight_id", F.explode("part").alias("v")).where(
+        F.col("v").isNotNull() & F.col("v.x").isNotNull() & F.col("v.y").isNotNull() & F.col("v.z").isNotNull()
+    ).select("flight_id", F.col("v.x").alias("x"), F.col("v.y").alias("y"), F.col("v.z").alias("z"))
+    key = ["flight_id", "x", "y", "z"]
+    timed = fixes.where(F.col("ts").isNotNull() & F.col("altitude").isNotNull()).select(*key).distinct()
+    per_line = lines.groupBy("flight_id").agg(F.count(F.lit(1)).alias("lines"))
+    per_vertex = vertices.groupBy("flight_id").agg(F.count(F.lit(1)).alias("vertices"))
+    on_fix = vertices.join(timed, key, "left_semi").groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("vertices_on_fix")
+    )
+    per_fix = counted.groupBy("flight_id").agg(F.count(F.lit(1)).alias("fixes"))
+    on_line = counted.select(*key).join(vertices.distinct(), key, "left_semi").groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("fixes_on_line")
+    )
+    out = per_line.join(per_fix, "flight_id", "full")
+    for part in (per_vertex, on_fix, on_line):
+        out = out.join(part, "flight_id", "left")
+    counts = ["lines", "vertices", "vertices_on_fix", "fixes", "fixes_on_line"]
+    return out.select("flight_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

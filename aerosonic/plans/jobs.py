@@ -129,6 +129,12 @@ def validate_inputs(spark: SparkSession, d: str) -> DataFrame:
     return qa.validate_inputs(tb.gps_fixes(spark, d), tb.flight_lines(spark, d), tb.stations(spark, d))
 
 
+def line_fix_agreement(spark: SparkSession, d: str) -> DataFrame:
+    """Per flight name, how many line vertices lie on its fixes and how many fixes on its lines."""
+    fixes = tb.gps_fixes(spark, d)
+    return qa.line_fix_agreement(tb.flight_lines(spark, d), fx.parse_fix_times(fixes), fx.counted_fixes(fixes))
+
+
 def select_stations(spark: SparkSession, d: str) -> DataFrame:
     """Per station code, how many rows carry it and whether it is usable for extraction."""
     stations = tb.stations(spark, d)

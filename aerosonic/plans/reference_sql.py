@@ -403,6 +403,26 @@ numbered AS (
 )
 {overflight_measures_sql("numbered")}"""
 
+LINE_FIX_AGREEMENT_SQL = f"""WITH {COUNTED_FIXES_SQL},
+vertices AS (
+  SELECT flight_id, v.x AS x, v.y AS y, v.z AS z
+  FROM (SELECT flight_id, unnest(flatten(parts)) AS v FROM flight_lines)
+  WHERE v IS NOT NULL AND v.x IS NOT NULL AND v.y IS NOT NULL AND v.z IS NOT NULL
+),
+timed AS (SELECT DISTINCT flight_id, x, y, z FROM parsed WHERE ts IS NOT NULL AND altitude IS NOT NULL),
+flights AS (SELECT flight_id FROM flight_lines UNION SELECT flight_id FROM counted)
+SELECT f.flight_id,
+  (SELECT count(*) FROM flight_lines l WHERE l.flight_id = f.flight_id) AS lines,
+  (SELECT count(*) FROM vertices v WHERE v.flight_id = f.flight_id) AS vertices,
+  (SELECT count(*) FROM vertices v WHERE v.flight_id = f.flight_id
+     AND EXISTS (SELECT 1 FROM timed t WHERE t.flight_id = v.flight_id AND t.x = v.x AND t.y = v.y AND t.z = v.z))
+    AS vertices_on_fix,
+  (SELECT count(*) FROM counted c WHERE c.flight_id = f.flight_id) AS fixes,
+  (SELECT count(*) FROM counted c WHERE c.flight_id = f.flight_id
+     AND EXISTS (SELECT 1 FROM vertices v WHERE v.flight_id = c.flight_id AND v.x = c.x AND v.y = c.y AND v.z = c.z))
+    AS fixes_on_line
+FROM flights f"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "select_stations": STATION_SELECTION_SQL,
@@ -464,4 +484,5 @@ REFERENCE_SQL = {
     "extract_overflights_from_lines": OVERFLIGHTS_FROM_LINES_SQL,
     "hourly_overflight_profile": HOURLY_PROFILE_SQL,
     "operator_overflights": OPERATOR_EXPOSURE_SQL,
+    "line_fix_agreement": LINE_FIX_AGREEMENT_SQL,
 }
