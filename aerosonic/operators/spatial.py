@@ -16,6 +16,7 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerosonic.functions.geometry import clip_interval, distance_3d, horizontal_distance
 from aerosonic.session import BROADCAST_MAX_ROWS, bounded_broadcast
@@ -253,30 +254,18 @@ def require_min_fixes(in_range: DataFrame, n: int = 2) -> DataFrame:
     )
 
 
-def nearest_station(fixes: DataFrame, stations: DataFrame) -> DataFrame:
-    """For every fix, the station nearest in 3-D (ties to the smallest station_id).
+def _station_struct() -> F.Column:
+    return F.struct(
+        F.col("station_id").alias("id"), F.col("x").alias("x"), F.col("y").alias("y"), F.col("z").alias("z")
+    )
+
 
-    The stations are gathered into one array, broadcast once, and scanned per
-    fix with a higher-order ``aggregate``; the bound on the broadcast keeps
-    the per-fix work and the broadcast size fixed.
+def _nearest_of(stations_array: F.Column) -> F.Column:
+    """The station of ``stations_array`` nearest the row's (x, y, z); ties to the smallest id.
+
+    The array must be sorted by id, so a strict comparison keeps the first of
+    equally near stations.  An empty or null array gives a null distance.
     """
-    gathered = stations.select(
-        F.lit(1).alias("_k"),
-        F.struct(
-            F.col("station_id").alias("id"),
-            F.col("x").alias("x"),
-            F.col("y").alias("y"),
-            F.col("z").alias("z"),
-        ).alias("s"),
-    ).groupBy("_k").agg(F.sort_array(F.collect_list("s")).alias("stations"))
-    # One row holding every station; the bound applies to the station count.
-    n_stations = stations.count()
-    if n_stations > BROADCAST_MAX_ROWS:
-        raise ValueError(
-            f"nearest_station broadcasts the station list; {n_stations} stations exceed "
-            f"the bound of {BROADCAST_MAX_ROWS}"
-        )
-    joined = fixes.withColumn("_k", F.lit(1)).join(F.broadcast(gathered), "_k")
 
     def dist(s):
         dx = s["x"] - F.col("x")
@@ -291,8 +280,8 @@ def nearest_station(fixes: DataFrame, stations: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("y"),
         F.lit(None).cast("double").alias("z"),
     )
-    best = F.aggregate(
-        "stations",
+    return F.aggregate(
+        F.coalesce(stations_array, F.array().cast(T.ArrayType(_station_struct_type()))),
         init,
         lambda acc, s: F.when(
             acc["d"].isNull() | (dist(s) < acc["d"]),
@@ -300,14 +289,85 @@ def nearest_station(fixes: DataFrame, stations: DataFrame) -> DataFrame:
                      s["y"].alias("y"), s["z"].alias("z")),
         ).otherwise(acc),
     )
-    return joined.withColumn("_b", best).select(
+
+
+def _station_struct_type() -> T.StructType:
+    return T.StructType([
+        T.StructField("id", T.StringType()), T.StructField("x", T.DoubleType()),
+        T.StructField("y", T.DoubleType()), T.StructField("z", T.DoubleType()),
+    ])
+
+
+def _nearest_columns(best: str) -> list[F.Column]:
+    return [
         "fix_id",
-        F.col("_b.id").alias("station_id"),
-        F.col("_b.d").alias("dist3d_m"),
-        F.col("_b.x").alias("station_x"),
-        F.col("_b.y").alias("station_y"),
-        F.col("_b.z").alias("station_z"),
+        F.col(f"{best}.id").alias("station_id"),
+        F.col(f"{best}.d").alias("dist3d_m"),
+        F.col(f"{best}.x").alias("station_x"),
+        F.col(f"{best}.y").alias("station_y"),
+        F.col(f"{best}.z").alias("station_z"),
+    ]
+
+
+# Up to this many stations, every fix scans the whole (broadcast) list in one
+# pass; beyond it, fixes scan the stations of their own neighbourhood first.
+SMALL_STATION_LIST = 256
+
+
+def _gathered(stations: DataFrame) -> DataFrame:
+    return stations.select(F.lit(1).alias("_k"), _station_struct().alias("s")).groupBy("_k").agg(
+        F.sort_array(F.collect_list("s")).alias("stations")
+    )
+
+
+def nearest_station(fixes: DataFrame, stations: DataFrame, cell: float = 20000.0) -> DataFrame:
+    """For every fix, the station nearest in 3-D (ties to the smallest station_id).
+
+    A small station list (the usual case: a few dozen sites) is gathered into
+    one sorted array, broadcast, and scanned per fix in one pass.
+
+    For a large network each fix first scans only the stations of the 3 x 3
+    grid cells around its own cell (a broadcast table keyed by cell, at most
+    nine rows per station).  A station outside that block is at least one
+    cell width away horizontally, so a local best strictly nearer than
+    ``cell`` is exact; only the fixes far from every station scan the whole
+    list.  Every broadcast is bounded by the station count, checked first.
+    """
+    n_stations = stations.count()
+    if n_stations > BROADCAST_MAX_ROWS:
+        raise ValueError(
+            f"nearest_station broadcasts the station list; {n_stations} stations exceed "
+            f"the bound of {BROADCAST_MAX_ROWS}"
+        )
+    if n_stations <= SMALL_STATION_LIST:
+        one_pass = fixes.select("fix_id", "x", "y", "z", F.lit(1).alias("_k")).join(
+            F.broadcast(_gathered(stations)), "_k"
+        )
+        return one_pass.withColumn("_b", _nearest_of(F.col("stations"))).select(*_nearest_columns("_b"))
+    shifts = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    around = (
+        stations.select(
+            F.floor(F.col("x") / cell).alias("_bx"), F.floor(F.col("y") / cell).alias("_by"),
+            _station_struct().alias("s"),
+        )
+        .withColumn("_dx", F.explode(shifts))
+        .withColumn("_dy", F.explode(shifts))
+        .groupBy((F.col("_bx") + F.col("_dx")).alias("_cx"), (F.col("_by") + F.col("_dy")).alias("_cy"))
+        .agg(F.sort_array(F.collect_list("s")).alias("near"))
+    )
+    cells = fixes.select(
+        "fix_id", "x", "y", "z",
+        F.floor(F.col("x") / cell).alias("_cx"), F.floor(F.col("y") / cell).alias("_cy"),
+    )
+    local = cells.join(F.broadcast(around), ["_cx", "_cy"], "left").withColumn("_b", _nearest_of(F.col("near")))
+    exact = F.col("_b.d").isNotNull() & (F.col("_b.d") < cell)
+    near_ones = local.where(exact).select(*_nearest_columns("_b"))
+
+    far = local.where(~exact).select("fix_id", "x", "y", "z", F.lit(1).alias("_k"))
+    far_ones = far.join(F.broadcast(_gathered(stations)), "_k").withColumn("_b", _nearest_of(F.col("stations"))).select(
+        *_nearest_columns("_b")
     )
+    return near_ones.unionByName(far_ones)
 
 
 def match_fixes(approaches: DataFrame, in_range: DataFrame) -> DataFrame:

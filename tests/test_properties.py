@@ -176,3 +176,20 @@ def test_partitioning_does_not_change_overflights(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert len(one) > 0
     assert_same_rows(many, one)
+
+
+def test_nearest_station_paths_agree_on_a_dense_network(spark, monkeypatch):
+    from aerosonic.operators import spatial
+
+    # A made-up network of 600 stations and fixes around and far outside it.
+    rng = np.random.default_rng(3)
+    st = pd.DataFrame({"station_id": [f"S{i:04d}" for i in range(600)], "x": rng.uniform(0, 3e5, 600),
+                       "y": rng.uniform(0, 3e5, 600), "z": rng.uniform(0, 500, 600)})
+    fx = pd.DataFrame({"fix_id": np.arange(4000), "x": rng.uniform(-2e5, 5e5, 4000),
+                       "y": rng.uniform(-2e5, 5e5, 4000), "z": rng.uniform(0, 4000, 4000)})
+    stations, fixes = spark.createDataFrame(st), spark.createDataFrame(fx)
+    by_cells = spatial.nearest_station(fixes, stations).toPandas()
+    monkeypatch.setattr(spatial, "SMALL_STATION_LIST", 10**9)
+    one_pass = spatial.nearest_station(fixes, stations).toPandas()
+    assert len(by_cells) == 4000
+    assert_same_rows(by_cells, one_pass)
