@@ -423,6 +423,68 @@ SELECT f.flight_id,
     AS fixes_on_line
 FROM flights f"""
 
+def _compat_overflights_sql(radius: float) -> str:
+    r = _round
+    return f"""WITH {COUNTED_FIXES_SQL}, {USABLE_STATIONS_SQL}, {_LINE_SEGMENT_CTES},
+segments AS (
+  SELECT {_LINE_SEGMENT_COLUMNS} FROM segs
+  WHERE a.x IS NOT NULL AND a.y IS NOT NULL AND a.z IS NOT NULL
+    AND b.x IS NOT NULL AND b.y IS NOT NULL AND b.z IS NOT NULL
+),
+{clipped_sql(radius, "line_id, part_no, seg_no").replace(
+    "near AS (", "first_clipped AS (SELECT * FROM clipped QUALIFY line_id = min(line_id) OVER "
+    "(PARTITION BY station_id, flight_id)),\nnear AS (").replace("FROM clipped))", "FROM first_clipped))")},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY flight_id) AS event_id FROM best
+),
+in_range AS (
+  SELECT st.station_id, c.fix_id, c.flight_id, c.x, c.y, c.z, c.ts, c.altitude
+  FROM counted c CROSS JOIN st
+  WHERE sqrt((st.x - c.x)*(st.x - c.x) + (st.y - c.y)*(st.y - c.y)) <= {radius}
+),
+ranked AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.station_id, r.flight_id
+    ORDER BY sqrt((r.x-n.cx)*(r.x-n.cx) + (r.y-n.cy)*(r.y-n.cy) + r.z*r.z), r.fix_id) AS rk,
+    count(*) OVER (PARTITION BY r.station_id, r.flight_id) AS n_in
+  FROM in_range r JOIN numbered n ON r.station_id = n.station_id AND r.flight_id = n.flight_id
+),
+paired AS (
+  SELECT n.station_id, n.flight_id, n.event_id, n.cx, n.cy, n.sx, n.sy, n.elevation,
+    f0.ts AS t0, f0.x AS fx0, f0.y AS fy0, f0.altitude AS alt0,
+    f1.ts AS t1, f1.x AS fx1, f1.y AS fy1, f1.altitude AS alt1,
+    sqrt((f0.x-n.cx)*(f0.x-n.cx) + (f0.y-n.cy)*(f0.y-n.cy)) AS d0,
+    sqrt((f1.x-n.cx)*(f1.x-n.cx) + (f1.y-n.cy)*(f1.y-n.cy)) AS d1
+  FROM numbered n
+  JOIN ranked f0 ON f0.station_id = n.station_id AND f0.flight_id = n.flight_id AND f0.rk = 1 AND f0.n_in >= 2
+  JOIN ranked f1 ON f1.station_id = n.station_id AND f1.flight_id = n.flight_id AND f1.rk = 2
+),
+steps AS (
+  SELECT *, CASE WHEN len0 = 0 THEN 100000.0 ELSE len0 END AS len,
+    CASE WHEN dt0 = 0 THEN 10000000 ELSE dt0 END AS dt
+  FROM (SELECT *, {r("d0 + d1")} AS len0, CAST(epoch(t1) - epoch(t0) AS BIGINT) AS dt0 FROM paired)
+),
+measured AS (
+  SELECT *, d0 / len AS f,
+    CASE WHEN degrees(atan2(cy - fy1, cx - fx1)) < 0 THEN degrees(atan2(cy - fy1, cx - fx1)) + 180
+         ELSE degrees(atan2(cy - fy1, cx - fx1)) END AS theta
+  FROM steps
+)
+SELECT station_id, flight_id, CAST(event_id AS INTEGER) AS event_id,
+  {r("sqrt((cx-sx)*(cx-sx) + (cy-sy)*(cy-sy) + ((alt0 + (alt1 - alt0) * f) - elevation)*((alt0 + (alt1 - alt0) * f) - elevation))")} AS slant_m,
+  t0 + to_seconds(CAST(floor({r("dt * f", 6)}) AS BIGINT)) AS approach_ts,
+  {r(f"abs({r('len / dt')}) * 3.6", 1)} AS speed_kph,
+  CAST(abs(dt) AS DOUBLE) AS interval_s,
+  CAST(len AS DOUBLE) AS interval_m,
+  {r("-(alt1 - alt0) * f / dt", 2)} AS climb_mps,
+  {r("(CASE WHEN theta <= 90 THEN 90 - theta ELSE 180 - theta END) + CASE WHEN (dt > 0 AND fx0 > fx1) OR (dt < 0 AND fx0 < fx1) THEN 180.0 ELSE 0.0 END", 1)} AS bearing_deg,
+  (CASE WHEN len0 = 0 THEN 'Zero distance - duplicate points; ' ELSE '' END) ||
+  (CASE WHEN dt0 = 0 THEN 'Zero time change; ' ELSE '' END) AS note,
+  cx AS x, cy AS y, CAST(alt0 + (alt1 - alt0) * f AS DOUBLE) AS altitude_m
+FROM measured"""
+
+
+COMPAT_OVERFLIGHTS_SQL = _compat_overflights_sql(RADIUS_M)
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "select_stations": STATION_SELECTION_SQL,
@@ -485,4 +547,5 @@ REFERENCE_SQL = {
     "hourly_overflight_profile": HOURLY_PROFILE_SQL,
     "operator_overflights": OPERATOR_EXPOSURE_SQL,
     "line_fix_agreement": LINE_FIX_AGREEMENT_SQL,
+    "extract_overflights_compat": COMPAT_OVERFLIGHTS_SQL,
 }
