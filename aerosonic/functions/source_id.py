@@ -41,7 +41,7 @@ def decode_source_id(src_id: Column) -> dict[str, Column]:
 
 
 def _compat_key(value: float | None) -> str | None:
-    """The float round trip of the original workflow, on one value."""
+    """The legacy float round trip, on one value."""
     if value is None or not math.isfinite(value):
         return None
     rounded = round(value, 3)
@@ -59,7 +59,7 @@ def _compat_key_udf(values: pd.Series) -> pd.Series:
 
 
 def decode_source_id_compat_key(src_id: Column) -> dict[str, Column]:
-    """Decoding through a rounded float, as the original spreadsheet workflow did.
+    """Decoding through a rounded float, as legacy annotation tables were keyed.
 
     The id is read as a double, rounded to three decimals (half to even), 1 is
     added when it is below 1, and the key is the text after the dot of the

@@ -227,7 +227,7 @@ def reconcile_annotations(annotations: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def reconcile_annotations_compat(annotations: DataFrame, log: DataFrame) -> DataFrame:
-    """Reconciliation with the float decoding of source ids of the original workflow."""
+    """Reconciliation with the legacy float decoding of source ids."""
     dec = decode_source_ids_compat(annotations)
     valid = valid_annotations(dec, key="key").where(F.col("valid"))
     valid = valid.withColumn("_key_value", F.col("key").try_cast("long"))

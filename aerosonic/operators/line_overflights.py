@@ -6,12 +6,12 @@ as well as) the fixes.  Two extractions use them:
 * :func:`extract_overflights_from_lines` finds the closest point on the
   polylines exactly as the fix-based extraction does, and takes times and
   altitudes from the fixes lying exactly on the winning segment's vertices.
-* :func:`extract_overflights_compat` reproduces the arithmetic of the original
-  desktop workflow: closest point on the first line that enters the disc, then
+* :func:`extract_overflights_compat` reproduces the arithmetic behind legacy
+  event tables: closest point on the first line that enters the disc, then
   the two in-range fixes nearest that point (ranked against height 0, in
   distance order rather than time order), with its sentinels, its climb-rate
   sign and its quadrant-based bearing.  Use it to compare with event tables
-  produced by that workflow.
+  produced that way.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from aerosonic.session import bounded_broadcast, materialize
 
 LINE_TIE_ORDER = ("line_id", "part_no", "seg_no")
 
-# Substitutes the original workflow writes for a zero distance or time step.
+# Substitutes that legacy event tables carry for a zero distance or time step.
 ZERO_DISTANCE_SENTINEL_M = 100000
 ZERO_TIME_SENTINEL_S = 10000000
 
@@ -107,7 +107,7 @@ def extract_overflights_compat(
     stations: DataFrame,
     radius: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
-    """Overflights with the original workflow's pairing, rounding and sentinels.
+    """Overflights with the legacy pairing, rounding and sentinels.
 
     * The closest point C lies on the lowest-``line_id`` line of the flight
       that enters the disc.

@@ -359,7 +359,7 @@ def decode_source_id(spark: SparkSession, d: str) -> DataFrame:
 
 
 def decode_source_id_compat(spark: SparkSession, d: str) -> DataFrame:
-    """Every annotation's source id decoded through a rounded float, as the original workflow did."""
+    """Every annotation's source id decoded through a rounded float, as legacy event tables were keyed."""
     return ann.decode_source_ids_compat(tb.srcid_annotations(spark, d)).select(
         "station_id", "src_id", "key", "event_id"
     )
@@ -397,7 +397,7 @@ def reconcile_annotations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reconcile_annotations_compat(spark: SparkSession, d: str) -> DataFrame:
-    """Reconciliation with the original workflow's float decoding of source ids."""
+    """Reconciliation with the legacy float decoding of source ids."""
     return ann.reconcile_annotations_compat(tb.srcid_annotations(spark, d), tb.overflight_log(spark, d))
 
 
@@ -436,7 +436,7 @@ def extract_overflights_from_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_overflights_compat(spark: SparkSession, d: str) -> DataFrame:
-    """Overflights with the original workflow's pairing, rounding and sentinels."""
+    """Overflights with the legacy pairing, rounding and sentinels."""
     return line_overflights.extract_overflights_compat(
         tb.flight_lines(spark, d), tb.gps_fixes(spark, d), tb.stations(spark, d), RADIUS_M
     )
