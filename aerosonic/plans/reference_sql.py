@@ -9,6 +9,7 @@ the rows.  ``REFERENCE_SQL`` maps job names to their SQL.
 
 from __future__ import annotations
 
+from aerosonic.functions.projection import ALASKA_ALBERS
 from aerosonic.operators.fixes import COUNTED_FIXES_SQL
 from aerosonic.operators.overflights import extract_overflights_sql, overflight_measures_sql
 from aerosonic.operators.segments import SEGMENT_KINEMATICS_SQL, SEGMENTS_SQL
@@ -485,6 +486,32 @@ FROM measured"""
 
 COMPAT_OVERFLIGHTS_SQL = _compat_overflights_sql(RADIUS_M)
 
+def _inverse_albers_sql(steps: int = 6) -> str:
+    """Longitude and latitude of every fix by Snyder's inverse Albers formulas, iterated in CTEs."""
+    p = ALASKA_ALBERS
+    n, c, rho0 = p.constants
+    e = p.e
+    sign = 1.0 if n > 0 else -1.0
+    ctes = [f"""s0 AS (
+  SELECT fix_id, lon, q, asin(q / 2) AS phi FROM (
+    SELECT fix_id,
+      {p.lon0} + degrees(atan2({sign} * (x - {p.false_easting}), {sign} * ({rho0} - (y - {p.false_northing})))) / {n}
+        AS lon,
+      ({c} - ((x - {p.false_easting}) * (x - {p.false_easting})
+        + ({rho0} - (y - {p.false_northing})) * ({rho0} - (y - {p.false_northing}))) * {n * n / (p.a * p.a)}) / {n} AS q
+    FROM gps_fixes))"""]
+    for k in range(steps):
+        sin = "sin(phi)"
+        one = f"(1 - {p.e2} * {sin} * {sin})"
+        ctes.append(f"""s{k + 1} AS (
+  SELECT fix_id, lon, q, phi + {one} * {one} / (2 * cos(phi)) * (q / {1 - p.e2} - {sin} / {one}
+    + {1 / (2 * e)} * ln((1 - {e} * {sin}) / (1 + {e} * {sin}))) AS phi
+  FROM s{k})""")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT fix_id, lon, degrees(phi) AS lat FROM s{steps}"
+
+
+GEOGRAPHIC_FIXES_SQL = _inverse_albers_sql()
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "select_stations": STATION_SELECTION_SQL,
@@ -548,4 +575,5 @@ REFERENCE_SQL = {
     "operator_overflights": OPERATOR_EXPOSURE_SQL,
     "line_fix_agreement": LINE_FIX_AGREEMENT_SQL,
     "extract_overflights_compat": COMPAT_OVERFLIGHTS_SQL,
+    "reproject": GEOGRAPHIC_FIXES_SQL,
 }
