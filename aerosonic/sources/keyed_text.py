@@ -1,142 +1,51 @@
-"""A Spark sink that writes one delimited text file per key with an exact file name.
+"""Writing one delimited text file per key, with an exact file name.
 
 Spark's CSV sink names its files itself, cannot write a banner line above the
 header, and drops the partition column from the files.  The exchange formats
-of the workflow need all three, so this Python data source does the writing:
-
-* the caller hash-partitions by the key and sorts within partitions, so each
-  key's rows reach one task as one contiguous run;
-* each task streams its runs into staging files (one open file at a time, so
-  memory stays flat whatever the size of a key);
-* the driver-side commit renames the staged files to their final names, and
-  an abort removes the staging folder (which only this write created).
-
-File operations use ``pyarrow.fs``, so the output may be a local or shared
-path, HDFS or an object store; it must be reachable from the driver and the
-executors.
+need all three, so the write is composed from built-in parts:
+
+* every row becomes one text line, its fields quoted as CSV does (only fields
+  holding the separator, a quote or a line break), all with column
+  expressions;
+* the banner and header become lines of their own for every key, ordered
+  before the key's rows;
+* the lines are hash-partitioned by the key and sorted within partitions, so
+  each key's lines reach one task in order, and Spark's text writer writes
+  one file per key value (``partitionBy``) into a staging folder;
+* the driver then renames each key's file to its final name: metadata
+  operations through the Hadoop file system API, no data passes the driver.
+  The staging folder, created by this write, is removed afterwards.
+
+Everything runs in the JVM, and the output may be local, HDFS or an object
+store.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass, field
 
-import pyarrow as pa
-from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
-from pyspark.sql.types import StructType
 
-from aerosonic.session import ship_package
-from aerosonic.sources.paths import filesystem, local_path
-
-FORMAT = "aerosonic_keyed_text"
+from aerosonic.sources.paths import local_path
 
 
 def _local(path: str) -> str:
     return local_path(path)
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    return filesystem(path)
-
-
-@dataclass
-class _Written(WriterCommitMessage):
-    files: list[tuple[str, str, int]] = field(default_factory=list)  # (staged, final name, rows)
-
-
-class _KeyedTextWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict[str, str], schema: StructType):
-        self.root = options["path"]
-        self.key = options["key"]
-        self.pattern = options["file_pattern"]
-        self.sep = options.get("sep", ",")
-        self.header = options.get("header", "")
-        self.banner = options.get("banner", "")
-        self.columns = [c for c in options["columns"].split(",") if c]
-        self.run = uuid.uuid4().hex
-        self.staging = f"{_filesystem(self.root)[1].rstrip('/')}/_staging-{self.run}"
-
-    def _format(self, table: pa.Table) -> str:
-        frame = table.select(self.columns).to_pandas()
-        buf = io.StringIO()
-        frame.to_csv(buf, sep=self.sep, header=False, index=False, na_rep="",
-                     lineterminator="\n", quoting=csv.QUOTE_MINIMAL)
-        return buf.getvalue()
-
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        fs, _ = _filesystem(self.root)
-        task_dir = f"{self.staging}/{uuid.uuid4().hex}"
-        fs.create_dir(task_dir, recursive=True)
-        msg = _Written()
-        current = None
-        handle = None
-        rows = 0
-        staged = ""
-        for batch in iterator:
-            table = pa.Table.from_batches([batch])
-            keys = table.column(self.key).to_pylist()
-            start = 0
-            while start < len(keys):
-                key = keys[start]
-                end = start
-                while end < len(keys) and keys[end] == key:
-                    end += 1
-                if key != current:
-                    if handle is not None:
-                        handle.close()
-                        msg.files.append((staged, self.pattern.format(key=current), rows))
-                    current = key
-                    staged = f"{task_dir}/{uuid.uuid4().hex}"
-                    handle = fs.open_output_stream(staged)
-                    if self.banner:
-                        handle.write((self.banner + "\n").encode("utf-8"))
-                    if self.header:
-                        handle.write((self.header + "\n").encode("utf-8"))
-                    rows = 0
-                handle.write(self._format(table.slice(start, end - start)).encode("utf-8"))
-                rows += end - start
-                start = end
-        if handle is not None:
-            handle.close()
-            msg.files.append((staged, self.pattern.format(key=current), rows))
-        return msg
-
-    def commit(self, messages: list[_Written | None]) -> None:
-        fs, root = _filesystem(self.root)
-        finals: dict[str, str] = {}
-        for m in messages:
-            for staged, name, _ in (m.files if m else []):
-                if name in finals:
-                    raise RuntimeError(f"key for {name} was split across tasks; partition by the key")
-                finals[name] = staged
-        fs.create_dir(root, recursive=True)
-        for name, staged in finals.items():
-            fs.move(staged, f"{root.rstrip('/')}/{name}")
-        self._remove_staging(fs)
-
-    def abort(self, messages: list[_Written | None]) -> None:
-        self._remove_staging(_filesystem(self.root)[0])
-
-    def _remove_staging(self, fs: pafs.FileSystem) -> None:
-        if fs.get_file_info(self.staging).type != pafs.FileType.NotFound:
-            fs.delete_dir(self.staging)
-
-
-class KeyedTextDataSource(DataSource):
-    """Write-only source: ``df.write.format(FORMAT).options(...).mode("append").save()``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return FORMAT
-
-    def writer(self, schema: StructType, overwrite: bool) -> _KeyedTextWriter:
-        return _KeyedTextWriter(dict(self.options), schema)
+def csv_field(c: Column, sep: str) -> Column:
+    """A value as a CSV field: quoted (quotes doubled) only when it holds ``sep``, a quote or a line break."""
+    text = c.cast("string")
+    needs = text.contains(sep) | text.contains('"') | text.contains("\n") | text.contains("\r")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
+
+
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
 def write_keyed_text(
@@ -152,26 +61,53 @@ def write_keyed_text(
 ) -> None:
     """Write one file per distinct ``key`` under ``path``, named ``file_pattern.format(key=...)``.
 
-    ``columns`` (already formatted as text or plain numbers) are written in
-    order under an optional ``banner`` line and ``header`` line; rows within a
-    file follow ``sort``.
+    ``columns`` are written in order under an optional ``banner`` line and
+    ``header`` line; rows within a file follow ``sort``.  ``path`` must be a
+    new folder.
     """
     spark = df.sparkSession
-    ship_package(spark)
-    spark.dataSource.register(KeyedTextDataSource)
-    ordered = df.repartition(key).sortWithinPartitions(key, *(sort or []))
+    sort = sort or []
+    line = F.concat_ws(sep, *[csv_field(F.col(c), sep) for c in columns])
+    body = df.select(
+        F.col(key).alias("_key"), F.lit(2).alias("_part"),
+        *[F.col(c).alias(f"_s{i}") for i, c in enumerate(sort)], line.alias("value"),
+    )
+    keys = df.select(F.col(key).alias("_key")).distinct()
+    lines = body
+    if header:
+        lines = lines.unionByName(
+            keys.select("_key", F.lit(1).alias("_part"), F.lit(sep.join(header)).alias("value")),
+            allowMissingColumns=True,
+        )
+    if banner:
+        lines = lines.unionByName(
+            keys.select("_key", F.lit(0).alias("_part"), F.lit(banner).alias("value")),
+            allowMissingColumns=True,
+        )
+    root = path.rstrip("/")
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
     (
-        ordered.write.format(FORMAT)
-        .mode("append")
-        .option("path", path)
-        .option("key", key)
-        .option("file_pattern", file_pattern)
-        .option("columns", ",".join(columns))
-        .option("header", sep.join(header) if header else "")
-        .option("banner", banner)
-        .option("sep", sep)
-        .save()
+        lines.repartition("_key")
+        .sortWithinPartitions("_key", "_part", *[f"_s{i}" for i in range(len(sort))])
+        .select("_key", "value")
+        .write.partitionBy("_key")
+        .text(staging)
     )
+    fs, staging_path, jvm = _hadoop(spark, staging)
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    for folder in fs.listStatus(staging_path):
+        name = folder.getPath().getName()
+        if not folder.isDirectory() or not name.startswith("_key="):
+            continue
+        raw = unescape(name[len("_key="):])
+        value = None if raw == "__HIVE_DEFAULT_PARTITION__" else raw
+        parts = [f for f in fs.listStatus(folder.getPath()) if not f.getPath().getName().startswith(("_", "."))]
+        if len(parts) != 1:
+            raise RuntimeError(f"key {value!r} was written as {len(parts)} files; expected one")
+        target = jvm.org.apache.hadoop.fs.Path(f"{root}/{file_pattern.format(key=value)}")
+        if not fs.rename(parts[0].getPath(), target):
+            raise OSError(f"could not move {parts[0].getPath()} to {target}")
+    fs.delete(staging_path, True)
 
 
 def file_line_counts(spark: SparkSession, path: str, header_lines: int) -> DataFrame:
