@@ -109,3 +109,14 @@ def test_event_tables_without_event_numbers_are_rejected(spark, overflights, ann
         pipelines.run_seeding(no_numbers, spark.createDataFrame([], schemas.RECORDINGS), out)
     with pytest.raises(ValueError, match="event number"):
         pipelines.run_reconciliation(annotations, no_numbers, out)
+
+
+def test_keys_that_need_escaping_keep_their_file_names(spark):
+    from aerosonic.sources.keyed_text import write_keyed_text
+
+    # Made-up keys with a space, a percent sign and an equals sign.
+    df = spark.createDataFrame([("AB C", 1), ("X%Y", 2), ("K=V", 3), ("AB C", 4)], "k string, v int")
+    out = tempfile.mkdtemp(prefix="run-")
+    write_keyed_text(df, out, "k", "{key}.txt", ["k", "v"], header=["k", "v"], sort=["v"])
+    assert sorted(n for n in os.listdir(out) if not n.startswith((".", "_"))) == ["AB C.txt", "K=V.txt", "X%Y.txt"]
+    assert _lines(os.path.join(out, "AB C.txt"))[:3] == ["k,v", "AB C,1", "AB C,4"]
