@@ -7,7 +7,8 @@ from aerosonic.functions.source_id import (
     decode_source_id,
     decode_source_id_compat_key,
 )
-from aerosonic.functions.geometry import compass_bearing, horizontal_distance, distance_3d
+from aerosonic.functions.geometry import clip_interval, compass_bearing, horizontal_distance, distance_3d
+from aerosonic.functions.projection import ALASKA_ALBERS, Albers, albers_forward, albers_inverse, reproject
 
 __all__ = [
     "round_half_away",
@@ -20,4 +21,10 @@ __all__ = [
     "compass_bearing",
     "horizontal_distance",
     "distance_3d",
+    "clip_interval",
+    "Albers",
+    "ALASKA_ALBERS",
+    "albers_forward",
+    "albers_inverse",
+    "reproject",
 ]
