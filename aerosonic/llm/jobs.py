@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerosonic.llm.decontamination import find_benchmark_passages
+from aerosonic.llm.exact_duplicates import exact_duplicates
 from aerosonic.llm.near_duplicates import near_duplicate_groups
 
 
@@ -15,3 +18,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents on four-word shingles at 80 per cent."""
     groups = near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=80)
     return groups.withColumnRenamed("id", "doc_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark passages; contaminated from one word in twenty."""
+    found = find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+    ).withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are equal up to blanks, and which of them stays."""
+    return exact_duplicates(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
