@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from aerosonic.llm.decontamination import find_benchmark_passages
 from aerosonic.llm.exact_duplicates import exact_duplicates
+from aerosonic.llm.language_id import fit_language_model, identify_languages
 from aerosonic.llm.near_duplicates import near_duplicate_groups
+from aerosonic.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +38,25 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are equal up to blanks, and which of them stays."""
     return exact_duplicates(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def _id_remainder(divisor: int):
+    """A document's fold: the CRC-32 of its id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labelled documents outside fold 0 of 5."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = fit_language_model(documents.where(_id_remainder(5) != 0))
+    found = identify_languages(documents.select("doc_id", "text"), model)
+    held_out = F.coalesce(_id_remainder(5) == 0, F.lit(False))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels outside fold 1 of 3."""
+    labels = _table(spark, folder, "labels").where(_id_remainder(3) != 1)
+    scored = score_toxicity(_table(spark, folder, "documents"), labels).withColumnRenamed("id", "doc_id")
+    held_out = F.coalesce(_id_remainder(3) == 1, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
