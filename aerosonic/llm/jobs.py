@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerosonic.llm.decontamination import find_benchmark_passages
 from aerosonic.llm.exact_duplicates import exact_duplicates
 from aerosonic.llm.language_id import fit_language_model, identify_languages
+from aerosonic.llm.mixing import mixing_plan
 from aerosonic.llm.near_duplicates import near_duplicate_groups
 from aerosonic.llm.toxicity import score_toxicity
 
@@ -60,3 +61,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(_table(spark, folder, "documents"), labels).withColumnRenamed("id", "doc_id")
     held_out = F.coalesce(_id_remainder(3) == 1, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    plan = mixing_plan(_table(spark, folder, "documents"))
+    each = plan.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+    taken = F.col("size") * F.size("places")
+    return each.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
