@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerosonic.llm.decontamination import find_benchmark_passages
 from aerosonic.llm.exact_duplicates import exact_duplicates
 from aerosonic.llm.language_id import fit_language_model, identify_languages
+from aerosonic.llm.line_duplicates import without_duplicate_lines
 from aerosonic.llm.mixing import mixing_plan
 from aerosonic.llm.near_duplicates import near_duplicate_groups
 from aerosonic.llm.toxicity import score_toxicity
@@ -69,3 +70,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     each = plan.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
     taken = F.col("size") * F.size("places")
     return each.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines that repeat elsewhere cut out of its text."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return without_duplicate_lines(documents).select("doc_id", "lines_removed", "text")
