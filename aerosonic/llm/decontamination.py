@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerosonic.llm.fm_index import FMIndex
 from aerosonic.llm.wordhash import LETTER_WORDS, hash_words, text_slices
@@ -23,10 +24,10 @@ def find_benchmark_passages(
     documents: DataFrame,
     benchmark: DataFrame,
     window: int = 13,
-    id_column: str = "doc_id",
+    carry: tuple[str, ...] = ("doc_id",),
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document row: ``id``, ``n_words``, ``spans`` and ``items``.
+    """One row per document row: its ``carry`` columns, ``n_words``, ``spans`` and ``items``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z as
     a-z.  Every ``window`` consecutive words of an item are searched; an item
@@ -49,27 +50,25 @@ def find_benchmark_passages(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in text_slices(batch, "text", SHARD_BYTES):
-                words, first = hash_words(shard.column("text"), LETTER_WORDS)
+            for shard in text_slices(batch, text_column, SHARD_BYTES):
+                words, first = hash_words(shard.column(text_column), LETTER_WORDS)
                 covered = np.zeros(len(words) + 1, np.int64)
                 found: list[set[str]] = [set() for _ in range(shard.num_rows)]
                 for known in phrases:
                     _search_shard(words, first, known.value, covered, found)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        shard.column("id"),
+                        *(shard.column(c) for c in carry),
                         pa.array(np.diff(first)),
                         _merged_spans(covered, first),
                         pa.array([sorted(x) for x in found], pa.list_(pa.string())),
                     ],
-                    ["id", "n_words", "spans", "items"],
+                    [*carry, "n_words", "spans", "items"],
                 )
 
-    texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(
-        search, f"id {id_type}, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
-    )
+    found_types = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+    schema = StructType(documents.select(*carry).schema.fields + StructType.fromDDL(found_types).fields)
+    return documents.select(*{*carry, text_column}).mapInArrow(search, schema)
 
 
 def _phrases(rows: list, window: int) -> dict:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerosonic.llm.chat import format_conversations, parse_conversations
 from aerosonic.llm.decontamination import find_benchmark_passages
 from aerosonic.llm.exact_duplicates import exact_duplicates
 from aerosonic.llm.language_id import fit_language_model, identify_languages
@@ -12,6 +13,16 @@ from aerosonic.llm.line_duplicates import without_duplicate_lines
 from aerosonic.llm.mixing import mixing_plan
 from aerosonic.llm.near_duplicates import near_duplicate_groups
 from aerosonic.llm.toxicity import score_toxicity
+from aerosonic.llm.url_filter import Rule, filter_urls
+from aerosonic.llm.warc import read_archives, write_archives
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,7 +32,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents on four-word shingles at 80 per cent."""
     groups = near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=80)
-    return groups.withColumnRenamed("id", "doc_id")
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +40,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
-        F.col("id").alias("doc_id"),
+        "doc_id",
         "n_words",
         hit.alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
@@ -76,3 +87,31 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document with the lines that repeat elsewhere cut out of its text."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return without_duplicate_lines(documents).select("doc_id", "lines_removed", "text")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and describe what reading the result back gives."""
+    chats = parse_conversations(format_conversations(turns))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and list the records read back from them."""
+    read = read_archives(write_archives(_table(spark, folder, "pages")))
+    size = F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long")
+    digest = F.coalesce(F.sha2("payload", 256), "payload_digest")
+    return read.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from aerosonic.llm.wordhash import text_bytes, text_slices
 from aerosonic.session import ship_package
@@ -165,33 +165,31 @@ def fit_language_model(
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, model: LanguageModel, carry: tuple[str, ...] = ("doc_id",), text_column: str = "text"
 ) -> DataFrame:
-    """Every column of ``documents`` plus ``lang_pred``, ``score`` and ``phrase_rate``.
+    """One row per document row: its ``carry`` columns, ``lang_pred``, ``score`` and ``phrase_rate``.
 
     ``lang_pred`` is the language that needs fewest phrases per character (ties:
     the first by name), ``und`` for null texts, texts without a letter, or a
     model without languages.  ``score`` (0 to 1) is its weight against the other
     languages; ``phrase_rate`` its phrases per character, high for text in no
-    known language.  Existing columns of these names are replaced.
+    known language.
     """
     spark = documents.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    added = ["lang_pred", "score", "phrase_rate"]
-    kept = documents.drop(*added)
-    new = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("phrase_rate", DoubleType())]
-    schema = StructType(kept.schema.fields + new)
+    added = "lang_pred string, score double, phrase_rate double"
+    schema = StructType(documents.select(*carry).schema.fields + StructType.fromDDL(added).fields)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             for part in text_slices(batch, text_column, SLICE_BYTES):
                 names, score, rate = _judge(model, part.column(text_column))
-                columns = [*part.columns, pa.array(names, pa.string()), pa.array(score), pa.array(rate)]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, *added])
+                columns = [*(part.column(c) for c in carry), pa.array(names, pa.string()), pa.array(score), pa.array(rate)]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return kept.mapInArrow(identify, schema)
+    return documents.select(*{*carry, text_column}).mapInArrow(identify, schema)
 
 
 def _judge(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:

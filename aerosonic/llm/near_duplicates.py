@@ -40,7 +40,7 @@ def near_duplicate_groups(
     registers: int = 128,
     band_rows: int = 4,
 ) -> DataFrame:
-    """One row per document row: ``id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document row: ``id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Two texts are linked when at least ``percent`` per cent of their distinct
     ``words``-word shingles (A-Z as a-z, words split at ASCII blanks) are
@@ -52,25 +52,38 @@ def near_duplicate_groups(
     """
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    hashed = texts.select("id", F.xxhash64("text").alias("text_hash"), "text")
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = materialize(
-        texts.mapInArrow(
+        hashed.mapInArrow(
             _sketcher(words, registers, band_rows),
-            f"id {id_type}, n_shingles long, node binary, bands array<long>",
+            f"id {id_type}, text_hash long, n_shingles long, node binary, bands array<long>",
         ),
         "sketches",
     )
     blocks, pairs = _block_pairs(sketches)
     links = _verified_links(texts, sketches, blocks, pairs, words, percent)
     roots = connected_components(links)
-    worded = sketches.where("n_shingles > 0").select("id", "n_shingles", "node")
-    rooted = worded.join(roots, "node", "left").select("id", "n_shingles", F.coalesce("root", "node").alias("root"))
+    worded = sketches.where("n_shingles > 0").select("id", "text_hash", "n_shingles", "node")
+    rooted = worded.join(roots, "node", "left").select("id", "text_hash", "n_shingles", F.coalesce("root", "node").alias("root"))
     named = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    grouped = rooted.join(named, "root").select("id", "n_shingles", "component_id")
-    alone = sketches.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+    grouped = rooted.join(named, "root").select("id", "text_hash", "n_shingles", "component_id")
+    alone = sketches.where("n_shingles = 0").select("id", "text_hash", "n_shingles", F.col("id").alias("component_id"))
     return grouped.union(alone).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
 
 
+def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``documents`` with one row of every group of near duplicates; rows that repeat an id and a text count as one."""
+    groups = near_duplicate_groups(documents, id_column, text_column).groupBy("id", "text_hash")
+    groups = groups.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    judged = groups.where("not kept or rows > 1").select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "kept")
+    text_hash = F.xxhash64(F.coalesce(documents[text_column], F.lit("")))
+    same = documents[id_column].eqNullSafe(judged["_id"]) & (text_hash == judged["_hash"])
+    single = documents.join(judged, same, "left_anti")
+    repeated = documents.join(judged.where("kept"), same, "left_semi").dropDuplicates([id_column, text_column])
+    return single.union(repeated)
+
+
 def _sketcher(words: int, registers: int, band_rows: int):
     bands = registers // band_rows
     weight = np.random.default_rng(5).integers(1, 2**62, band_rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,11 +99,12 @@ def _sketcher(words: int, registers: int, band_rows: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
+                        part.column("text_hash"),
                         pa.array(np.diff(first)),
                         _nodes(elements, first),
                         pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())),
                     ],
-                    ["id", "n_shingles", "node", "bands"],
+                    ["id", "text_hash", "n_shingles", "node", "bands"],
                 )
 
     return sketch
