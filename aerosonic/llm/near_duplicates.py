@@ -26,7 +26,7 @@ from aerosonic.session import materialize, ship_package
 #: Text handled at once by a task; bounds the arrays behind the signatures.
 SLICE_BYTES = 1 << 20
 #: Shingles of the classes compared together in one task (8 bytes each); a single longer text stands alone.
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 17
 #: Columns of the dense matrices that count common shingles.
 _COLUMNS = 4096
 
@@ -120,16 +120,20 @@ def _nodes(elements: np.ndarray, first: np.ndarray) -> pa.Array:
 def _block_pairs(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each candidate class's block, and the pairs of blocks that meet in a bucket.
 
-    A class lives in its fullest bucket; a bucket with more shingles than a
-    block may hold is split by class hash.
+    A class names its fullest bucket, and lives in the fullest one named by any
+    class it shares a bucket with, so a large group of similar texts fills few
+    blocks.  Classes that hold more shingles than a block may are split by hash.
     """
     classes = sketches.where("n_shingles > 0").select("node", "n_shingles", "bands").dropDuplicates(["node"])
     entries = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("weight"))
     members = materialize(entries.join(shared.where("members > 1"), "bucket"), "buckets")
-    home = members.groupBy("node").agg(F.max(F.struct("weight", "bucket")).alias("home"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.weight") / BLOCK_SHINGLES))
-    blocks = materialize(home.select("node", F.xxhash64("home.bucket", part).alias("block")), "blocks")
+    fullest = members.groupBy("node").agg(F.max(F.struct("weight", "bucket")).alias("home"))
+    drawn = members.join(fullest, "node").groupBy("bucket").agg(F.max("home").alias("home"))
+    homes = members.join(drawn, "bucket").groupBy("node").agg(F.max("home").alias("home"), F.max("n_shingles").alias("own"))
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("own") / BLOCK_SHINGLES).alias("parts"))
+    block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("node"), "parts"))
+    blocks = materialize(homes.join(parts, "home").select("node", block.alias("block")), "blocks")
     met = materialize(members.join(blocks, "node").select("bucket", "block").distinct(), "meetings")
     other = met.select("bucket", F.col("block").alias("other"))
     return blocks, met.join(other, "bucket").where("block <= other").select("block", "other").distinct()
