@@ -15,7 +15,7 @@ from aerosonic.llm.components import connected_components
 from aerosonic.session import bounded_broadcast, materialize
 
 #: A shingle: so many characters from the start of a word, or from an ideograph.
-SHINGLE = r"(?:(?<![^\s])|(?=\p{IsIdeographic}))(?=(\S.{0,11}))"
+SHINGLE = r"(?=(\S.{0,11}))(?:\p{IsIdeographic}|[^\s\p{IsIdeographic}]+)"
 #: Candidate line keys (8 bytes each) that may be sent to every executor; more are joined by a shuffle.
 SENT_KEYS = 2_000_000
 
@@ -63,10 +63,13 @@ def duplicate_lines(
     rooted = members.select("bucket", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     rooted = rooted.select("bucket", "key", F.coalesce("root", "key").alias("root"))
     split = rooted.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.count("*").alias("n"))
-    rest = materialize(rooted.join(split.where("r0 < r1 and n > 2"), "bucket").select("bucket", "key", "root"), "line-rest")
-    other = rest.select("bucket", F.col("key").alias("b"), F.col("root").alias("other"))
-    pairs = rest.withColumnRenamed("key", "a").join(other, "bucket").where("a < b and root != other").select("a", "b")
-    late = _confirmed(pairs, sets, percent)
+    rest = rooted.join(split.where("r0 < r1 and n > 2"), "bucket").select("bucket", "key", "root")
+    rest = materialize(rest.join(sets, "key"), "line-rest")
+    one = rest.select("bucket", F.col("key").alias("a"), "root", F.col("shingles").alias("left"))
+    other = rest.select("bucket", F.col("key").alias("b"), F.col("root").alias("other"), F.col("shingles").alias("right"))
+    # The comparison is part of the join, so only links leave it.
+    apart = (one["bucket"] == other["bucket"]) & (F.col("a") < F.col("b")) & (F.col("root") != F.col("other"))
+    late = one.join(other, apart & _similar(percent)).select("a", "b")
     roots = connected_components(links.union(late))
 
     group = lines.select("id", "text_hash", "line_no", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
@@ -98,9 +101,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of line keys whose full shingle sets are similar enough."""
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
+    return pairs.distinct().join(left, "a").join(right, "b").where(_similar(percent)).select("a", "b")
+
+
+def _similar(percent: int) -> Column:
+    """Whether the sets ``left`` and ``right`` share enough; sizes are compared first, as that is cheap."""
     common = F.size(F.array_intersect("left", "right"))
-    similar: Column = 100 * common >= percent * (F.size("left") + F.size("right") - common)
-    return pairs.distinct().join(left, "a").join(right, "b").where(similar).select("a", "b")
+    sizes = 100 * F.least(F.size("left"), F.size("right")) >= percent * F.greatest(F.size("left"), F.size("right"))
+    return sizes & (100 * common >= percent * (F.size("left") + F.size("right") - common))
 
 
 def without_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
