@@ -31,7 +31,7 @@ def decode_source_id(src_id: Column) -> dict[str, Column]:
     No trimming is applied.
     """
     prefix = F.substring_index(src_id, ".", 1)
-    digits = F.substring(src_id, F.length(prefix) + 2, 1_000_000)
+    digits = F.substr(src_id, F.length(prefix) + 2)
     ok = src_id.contains(".") & prefix.isin("0", "1") & digits.rlike(_DIGITS)
     padded = F.when(F.length(digits) < 3, F.rpad(digits, 3, "0")).otherwise(digits)
     return {

@@ -37,6 +37,16 @@ LOG_COLUMNS = OVERFLIGHT_LOG.fieldNames()
 # ---------------------------------------------------------------- seeding
 
 
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def as_event_log(events: DataFrame) -> DataFrame:
+    """An event table with ``approach_time`` as text, whether it was extracted just now or saved earlier."""
+    if "approach_time" in events.columns or "approach_ts" not in events.columns:
+        return events
+    return events.withColumn("approach_time", F.date_format("approach_ts", "yyyy-MM-dd HH:mm:ss"))
+
+
 def overflight_events(log: DataFrame) -> DataFrame:
     """Distinct (station_id, event_id) of an overflight table with its earliest approach time.
 
@@ -152,8 +162,9 @@ def placeholder_rows(annotations: DataFrame) -> DataFrame:
 
 
 def flag_audible(manual: DataFrame) -> DataFrame:
-    """Add ``audible``: the trimmed source id read as a number exceeds 1."""
-    value = F.trim(F.col("src_id")).try_cast("double")
+    """Add ``audible``: the trimmed source id is a decimal number above 1 (``NaN`` or ``1.5d`` is none)."""
+    text = F.trim(F.col("src_id"))
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     return manual.withColumn("audible", F.coalesce(value > 1, F.lit(False)))
 
 

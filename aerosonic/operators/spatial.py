@@ -391,19 +391,26 @@ def match_fixes(approaches: DataFrame, in_range: DataFrame) -> DataFrame:
     )
 
 
+SALTS = 32
+
+
 def nearest_fixes(approaches: DataFrame, in_range: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` in-range fixes of each (station, flight) nearest (cx, cy, 0) in 3-D.
 
-    Ranks by distance then ``fix_id``.  Spark plans the ``rank <= k`` filter
-    as a per-partition group limit before the window's shuffle completes.
+    Ranks by distance then ``fix_id``.  The fixes of a pair are ranked in
+    SALTS parts first, so a flight name with very many fixes in range is
+    spread over as many tasks and only ``k`` fixes of each part meet.
     """
     ap = approaches.select("station_id", "flight_id", "cx", "cy")
     fx = in_range.select("station_id", "flight_id", "fix_id", "x", "y", "z")
     d = distance_3d(F.col("x"), F.col("y"), F.col("z"), F.col("cx"), F.col("cy"), F.lit(0.0))
     ranked = fx.join(ap, ["station_id", "flight_id"]).withColumn("dist_m", d)
-    w = Window.partitionBy("station_id", "flight_id").orderBy("dist_m", "fix_id")
+    pair, order = ["station_id", "flight_id"], ["dist_m", "fix_id"]
+    salted = ranked.withColumn("_salt", F.pmod(F.xxhash64("fix_id"), F.lit(SALTS)))
+    part = Window.partitionBy(*pair, "_salt").orderBy(*order)
+    best = salted.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= k)
     return (
-        ranked.withColumn("rank", F.row_number().over(w))
+        best.withColumn("rank", F.row_number().over(Window.partitionBy(*pair).orderBy(*order)))
         .where(F.col("rank") <= k)
         .select("station_id", "flight_id", "fix_id", F.col("rank").cast("int"), "dist_m")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aerosonic.operators import annotations as ann
 from aerosonic.operators.overflights import extract_overflights
 from aerosonic.operators.quality import validate_inputs
-from aerosonic.plans.publish import publish
+from aerosonic.plans.publish import origin_of, publish
 from aerosonic.sources import exchange
 
 log = logging.getLogger(__name__)
@@ -38,11 +38,12 @@ def run_extraction(
     The input checks are reported (and logged when any row fails) but do not
     stop the job: failing fixes and stations are left out by the extraction.
     """
-    report = publish(validate_inputs(fixes, lines, stations), out_root, "input_checks")
+    origin = origin_of(fixes, stations, lines, radius=radius)
+    report = publish(validate_inputs(fixes, lines, stations), out_root, "input_checks", origin)
     failing = report.where(F.col("failing_rows") > 0).collect()
     for r in failing:
         log.warning("%s: %d rows fail %s", r.input, r.failing_rows, r.check)
-    overflights = publish(extract_overflights(fixes, stations, radius), out_root, "overflights")
+    overflights = publish(extract_overflights(fixes, stations, radius), out_root, "overflights", origin)
     files = exchange.write_overflights(overflights, _fresh(out_root, "overflight_files"))
     return {"overflights": overflights, "input_checks": report, "files": files}
 
@@ -64,10 +65,12 @@ def run_seeding(
     Also reports, per station, how many events fell in a recorded hour.
     """
     require_event_column(log_table)
+    log_table = ann.as_event_log(log_table)
+    origin = origin_of(log_table, recordings)
     events = ann.overflight_events(log_table)
     placeholders = publish(ann.to_placeholders(ann.with_recording(events, recordings)),
-                           out_root, "placeholders")
-    coverage = publish(ann.coverage_report(events, recordings), out_root, "coverage")
+                           out_root, "placeholders", origin)
+    coverage = publish(ann.coverage_report(events, recordings), out_root, "coverage", origin)
     files = exchange.write_annotations(placeholders, _fresh(out_root, "srcid_files"), unit)
     return {"placeholders": placeholders, "coverage": coverage, "files": files}
 
@@ -84,10 +87,12 @@ def run_reconciliation(
     rejected manual rows (those whose number matches no placeholder).
     """
     require_event_column(log_table)
+    log_table = ann.as_event_log(log_table)
+    origin = origin_of(annotations, log_table)
     decoded = ann.decode_source_ids(annotations)
     checked = ann.valid_annotations(decoded)
-    rejects = publish(checked.where(~F.col("valid")).drop("valid"), out_root, "rejected_annotations")
-    report = publish(ann.reconciliation_report(annotations), out_root, "reconciliation_report")
-    reconciled = publish(ann.reconcile_annotations(annotations, log_table), out_root, "annotated")
+    rejects = publish(checked.where(~F.col("valid")).drop("valid"), out_root, "rejected_annotations", origin)
+    report = publish(ann.reconciliation_report(annotations), out_root, "reconciliation_report", origin)
+    reconciled = publish(ann.reconcile_annotations(annotations, log_table), out_root, "annotated", origin)
     files = exchange.write_annotated(reconciled, _fresh(out_root, "annotated_files"), unit)
     return {"annotated": reconciled, "report": report, "rejects": rejects, "files": files}

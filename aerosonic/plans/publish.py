@@ -1,10 +1,10 @@
-"""Write-once tables: a rerun after a stop returns the same table.
+"""Write-once tables: a rerun over the same inputs and parameters returns the same table.
 
 Each attempt writes into a fresh folder; only when the write has fully
-succeeded does a small pointer file ``<name>.<version>.CURRENT`` name it
+succeeded does a small pointer file ``<name>.<version>.<origin>.CURRENT`` name it
 (written beside it and moved into place).  Versions grow with time and the
-newest pointer wins.  A rerun finds the pointer and reuses the published
-table; an attempt that stopped half-way is never pointed at.  Nothing is
+newest pointer wins.  The origin is a digest of the input files and parameters:
+a rerun reuses a table only where it agrees; an attempt that stopped half-way is never pointed at.  Nothing is
 deleted or overwritten, so an output root given by the caller is only ever
 added to.  File operations go through the Hadoop file system API, so the
 root may be local, HDFS or an object store.
@@ -12,12 +12,13 @@ root may be local, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerosonic.session import latest_small_text, write_small_text
+from aerosonic.session import file_state, latest_small_text, write_small_text
 
 
 def _join(root: str, name: str) -> str:
@@ -32,19 +33,31 @@ def published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(_join(root, folder.strip()))
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-            force: bool = False) -> DataFrame:
-    """Write ``df`` once as table ``name`` under ``root`` and return it read back."""
+def origin_of(*inputs: DataFrame, **parameters: object) -> str:
+    """A digest of the inputs' files (path, size, time of change), their plans and the parameters.
+
+    Inputs that read no file have no lasting identity, so they never agree with an earlier run.
+    """
+    digest = hashlib.sha256(repr(sorted(parameters.items())).encode())
+    for df in inputs:
+        files = sorted(df.inputFiles()) or [uuid.uuid4().hex]
+        digest.update(df._jdf.queryExecution().analyzed().canonicalized().toString().encode())
+        for file in files:
+            digest.update(f"{file} {file_state(df.sparkSession, file)}".encode())
+    return digest.hexdigest()[:16]
+
+
+def publish(df: DataFrame, root: str, name: str, origin: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` under ``root``, unless it was published from the same ``origin``; return it read back."""
     spark = df.sparkSession
-    if not force:
-        done = published(spark, root, name)
-        if done is not None:
-            return done
+    done = latest_small_text(spark, _join(root, f"{name}.*.{origin}.CURRENT"))
+    if done is not None:
+        return spark.read.parquet(_join(root, done.strip()))
     folder = f"{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_join(root, folder))
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    write_small_text(spark, _join(root, f"{name}.{version}.CURRENT"), folder)
+    write_small_text(spark, _join(root, f"{name}.{version}.{origin}.CURRENT"), folder)
     return spark.read.parquet(_join(root, folder))

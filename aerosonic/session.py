@@ -67,6 +67,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def file_state(spark: SparkSession, path: str) -> str:
+    """A file's size and time of last change, or nothing where it does not exist."""
+    fs, hadoop_path = _hadoop(spark, path)
+    if not fs.exists(hadoop_path):
+        return ""
+    status = fs.getFileStatus(hadoop_path)
+    return f"{status.getLen()} {status.getModificationTime()}"
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file (a pointer or marker), or None when it is absent."""
     fs, hadoop_path = _hadoop(spark, path)

@@ -29,6 +29,10 @@ def _station_from(pattern: str) -> F.Column:
     return F.regexp_extract(F.col("file_name"), pattern, 1)
 
 
+#: Stands for an unquoted empty field while reading, so that quoted empty text stays text.
+_NOTHING = "\x00"
+
+
 def _padded_event(c: str) -> F.Column:
     return F.format_string("%03d", F.col(c))
 
@@ -86,6 +90,9 @@ def read_overflights(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         csv = (
             spark.read.option("header", True)
             .option("enforceSchema", False)
+            .option("escape", '"')
+            .option("nullValue", _NOTHING)
+            .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .schema(typed)
@@ -93,7 +100,7 @@ def read_overflights(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         )
         raw = csv.select(
             *[F.col(h).alias(e) for h, e in zip(schemas.OVERFLIGHT_FILE_HEADER, file_schema)]
-        ).withColumn("note", F.coalesce(F.col("note"), F.lit("")))
+        )
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return raw.select(
@@ -193,16 +200,25 @@ def write_annotations(placeholders: DataFrame, path: str, unit: str = DEFAULT_UN
 def read_annotations(spark: SparkSession, path: str, unit: str = DEFAULT_UNIT) -> DataFrame:
     """Read annotation files, skipping banner and header; station from the file name.
 
-    ``src_id`` stays text exactly as written; empty fields read as null.
+    ``src_id`` stays text exactly as written; empty fields read as null and
+    quoted ones as the text inside the quotes.
     """
-    lines = spark.read.text(_local(path)).select(
-        F.col("_metadata.file_name").alias("file_name"), "value"
+    files = (
+        spark.read.option("sep", "\t")
+        .option("escape", '"')
+            .option("nullValue", _NOTHING)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(", ".join(f"{name} string" for name in schemas.ANNOTATION_COLUMNS))
+        .csv(_local(path))
+        .select("*", F.col("_metadata.file_name").alias("file_name"))
     )
-    data = lines.where(~F.col("value").startswith("%%") & ~F.col("value").startswith("nvsplDate\t"))
-    parts = F.split(F.col("value"), "\t", -1)
+    first = F.coalesce(F.col(schemas.ANNOTATION_COLUMNS[0]), F.lit(""))
+    data = files.where(~first.startswith("%%") & (first != schemas.ANNOTATION_FILE_HEADER[0]))
     fields = []
-    for i, name in enumerate(schemas.ANNOTATION_COLUMNS):
-        raw = F.when(parts.getItem(i) != "", parts.getItem(i))
+    for name in schemas.ANNOTATION_COLUMNS:
+        raw = F.col(name)
         dtype = schemas.ANNOTATIONS[name].dataType.simpleString()
         fields.append((raw if dtype == "string" else raw.cast(dtype)).alias(name))
     return data.select(

@@ -35,9 +35,12 @@ def _local(path: str) -> str:
 
 
 def csv_field(c: Column, sep: str) -> Column:
-    """A value as a CSV field: quoted (quotes doubled) only when it holds ``sep``, a quote or a line break."""
+    """A value as a CSV field: null as nothing, empty text as ``""``.
+
+    Other text is quoted (quotes doubled) only when it holds ``sep``, a quote or a line break.
+    """
     text = c.cast("string")
-    needs = text.contains(sep) | text.contains('"') | text.contains("\n") | text.contains("\r")
+    needs = text.contains(sep) | text.contains('"') | text.contains("\n") | text.contains("\r") | (text == "")
     quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
     return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
 
