@@ -10,6 +10,7 @@ of the whole mix.  A shard then draws its own blocks and shuffles their document
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,6 +117,11 @@ def _log_factorial(x: Column) -> Column:
     return F.when(x < 2, 0.0).otherwise(y * F.log(y) - y + F.log(2 * math.pi * y) / 2 + 1 / (12 * y) - 1 / (360 * y * y * y))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column) -> Column:
     """How many of ``drawn`` items out of ``total`` are among the ``marked``, for a uniform number.
 
@@ -126,20 +132,26 @@ def _hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Colum
     spread = F.ceil(8 * F.sqrt(mean * (1 - marked / n) * (total - drawn) / n) + 2)
     low = F.greatest(F.lit(0), drawn + marked - total, F.floor(mean - spread)).cast("long")
     high = F.least(drawn, marked, F.ceil(mean + spread)).cast("long")
+    centre = F.least(F.greatest(F.round(mean).cast("long"), low), high)
 
     def log_weight(x: Column) -> Column:
         return -(_log_factorial(x) + _log_factorial(marked - x) + _log_factorial(drawn - x) + _log_factorial(total - marked - drawn + x))
 
-    centre = F.least(F.greatest(F.round(mean).cast("long"), low), high)
-    weights = F.transform(F.sequence(low, high), lambda x: F.exp(log_weight(x) - log_weight(centre)))
-    level = uniform * F.aggregate(weights, F.lit(0.0), lambda a, w: a + w)
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).cast("long").alias("below"))
+    def chosen(r: Column) -> Column:
+        weights = F.transform(F.sequence(r["low"], r["high"]), lambda x: F.exp(log_weight(x) - r["peak"]))
+        return _bound(weights, lambda w: F.least(r["low"] + below(w), r["high"]))
 
-    def step(a: Column, w: Column) -> Column:
-        passed = a["sum"] + w
-        return F.struct(passed.alias("sum"), (a["below"] + (passed <= level).cast("long")).alias("below"))
+    def below(weights: Column) -> Column:
+        level = uniform * F.aggregate(weights, F.lit(0.0), lambda a, w: a + w)
+        start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).cast("long").alias("below"))
 
-    return F.least(low + F.aggregate(weights, start, step)["below"], high)
+        def step(a: Column, w: Column, limit: Column) -> Column:
+            passed = a["sum"] + w
+            return F.struct(passed.alias("sum"), (a["below"] + (passed <= limit).cast("long")).alias("below"))
+
+        return _bound(level, lambda limit: F.aggregate(weights, start, lambda a, w: step(a, w, limit))["below"])
+
+    return _bound(F.struct(low.alias("low"), high.alias("high"), log_weight(centre).alias("peak")), chosen)
 
 
 def _shard_of_rank(drawn: DataFrame, sources: DataFrame, shard_words: int, seed: int) -> DataFrame:
@@ -150,7 +162,8 @@ def _shard_of_rank(drawn: DataFrame, sources: DataFrame, shard_words: int, seed:
     node = quotas.agg(F.sort_array(F.collect_list(F.struct("source_no", "quota"))).alias("quotas"))
     node = node.select(F.lit(0).alias("first"), F.lit(shards).alias("width"), "quotas")
     for depth in range(math.ceil(math.log2(shards))):
-        node = materialize(node.select(F.explode(_halves(depth, seed)).alias("half")).select("half.*"), "splits")
+        drawn_left = node.withColumn("left_width", F.ceil(F.col("width") / 2).cast("int")).withColumn("left", _left_quotas(depth, seed))
+        node = materialize(drawn_left.select(F.explode(_halves()).alias("half")).select("half.*"), "splits")
     shares = node.select(F.col("first").alias("shard"), F.explode("quotas").alias("q")).select("shard", "q.*")
     order = Window.partitionBy("source_no").orderBy("shard")
     upto = shares.withColumn("upto", F.sum("quota").over(order)).where("quota > 0")
@@ -158,30 +171,37 @@ def _shard_of_rank(drawn: DataFrame, sources: DataFrame, shard_words: int, seed:
     return upto.select("source_no", "shard", ranks.alias("rank"))
 
 
-def _halves(depth: int, seed: int) -> Column:
-    """A node's shards cut in two, each half with its exact quota of every source's blocks."""
-    left_width = F.ceil(F.col("width") / 2).cast("int")
+def _left_quotas(depth: int, seed: int) -> Column:
+    """How many blocks of every source the left half of a node's shards receives."""
     count = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q["quota"])
-    room = F.round(count * left_width / F.col("width")).cast("long")
+    room = F.round(count * F.col("left_width") / F.col("width")).cast("long")
     none = F.array().cast("array<struct<source_no:int,quota:bigint>>")
     start = F.struct(count.alias("total"), room.alias("room"), none.alias("left"))
 
     def step(a: Column, q: Column) -> Column:
         uniform = F.pmod(F.xxhash64(F.lit(seed), F.lit(depth), F.col("first"), q["source_no"]), F.lit(1 << 40)) / float(1 << 40)
-        share = _hypergeometric(a["total"], q["quota"], a["room"], uniform)
-        own = F.struct(q["source_no"].alias("source_no"), share.alias("quota"))
-        return F.struct(
-            (a["total"] - q["quota"]).alias("total"),
-            (a["room"] - share).alias("room"),
-            F.concat(a["left"], F.array(own)).alias("left"),
-        )
-
-    left = F.aggregate("quotas", start, step)["left"]
+
+        def drawn(share: Column) -> Column:
+            own = F.struct(q["source_no"].alias("source_no"), share.alias("quota"))
+            left = F.concat(a["left"], F.array(own))
+            return F.struct((a["total"] - q["quota"]).alias("total"), (a["room"] - share).alias("room"), left.alias("left"))
+
+        return _bound(_hypergeometric(a["total"], q["quota"], a["room"], uniform), drawn)
+
+    return F.aggregate("quotas", start, step)["left"]
+
+
+def _halves() -> Column:
+    """A node's shards cut in two, each half with its exact quota of every source's blocks."""
     right = F.zip_with(
-        "quotas", left, lambda q, x: F.struct(q["source_no"].alias("source_no"), (q["quota"] - x["quota"]).alias("quota"))
+        "quotas", "left", lambda q, x: F.struct(q["source_no"].alias("source_no"), (q["quota"] - x["quota"]).alias("quota"))
+    )
+    one = F.struct("first", F.col("left_width").alias("width"), F.col("left").alias("quotas"))
+    other = F.struct(
+        (F.col("first") + F.col("left_width")).alias("first"),
+        (F.col("width") - F.col("left_width")).alias("width"),
+        right.alias("quotas"),
     )
-    one = F.struct(F.col("first").alias("first"), left_width.alias("width"), left.alias("quotas"))
-    other = F.struct((F.col("first") + left_width).alias("first"), (F.col("width") - left_width).alias("width"), right.alias("quotas"))
     return F.when(F.col("width") > 1, F.array(one, other)).otherwise(F.array(F.struct("first", "width", "quotas")))
 
 
