@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerosonic.session import materialize
+
 LEVELS = ("s1", "s2", "s3", "s4")
 
 
@@ -61,12 +63,13 @@ def filter_urls(
     paths = judged.groupBy("host", *LEVELS).agg(
         F.count("*").alias("pages"), F.count(label).alias("labelled"), F.coalesce(F.sum(label), F.lit(0)).alias("blocked")
     )
-    tree = paths.withColumn("template", F.lit(""))
+    tree = materialize(paths.withColumn("template", F.lit("")), "url-paths")
     for name in LEVELS:
         branches = tree.groupBy("host", "template").agg(F.sum("pages").alias("_pages"), F.approx_count_distinct(name).alias("_values"))
         tree = tree.join(branches, ["host", "template"])
         segment = F.when(F.col(name) == "", "").when(F.col("_pages") < repeats * F.col("_values"), "/*").otherwise(F.concat(F.lit("/"), name))
-        tree = tree.withColumn("template", F.concat("template", segment)).drop("_pages", "_values")
+        # Written per level, as each level reads the one above twice.
+        tree = materialize(tree.withColumn("template", F.concat("template", segment)).drop("_pages", "_values"), "url-tree")
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
     overall = tree.agg(*sums).select((F.coalesce("blocked", F.lit(0)) / F.greatest("labelled", F.lit(1))).alias("all_share")).first()
     hosts = tree.groupBy("host").agg(*sums)
