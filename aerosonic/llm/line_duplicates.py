@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from aerosonic.llm.components import connected_components
 from aerosonic.session import bounded_broadcast, materialize
 
-#: A shingle: so many characters from the start of a word, or from an ideograph.
-SHINGLE = r"(?=(\S.{0,11}))(?:\p{IsIdeographic}|[^\s\p{IsIdeographic}]+)"
+#: A shingle: so many characters from the start of a word, or from an ideograph.  ASCII runs are matched apart, for speed.
+SHINGLE = (
+    r"(?=(\S.{0,11}))"
+    r"(?:[!-~]++(?:(?=[^\x00-\x7F])[^\s\p{IsIdeographic}]++)?+|\p{IsIdeographic}|[^\s\p{IsIdeographic}]++)"
+)
 #: Candidate line keys (8 bytes each) that may be sent to every executor; more are joined by a shuffle.
 SENT_KEYS = 2_000_000
+#: Lines of a bucket that are compared with as many others in one task.
+PART_LINES = 4096
+#: The columns that hold a set's parity bits.
+PARITIES = ["parity0", "parity1", "parity2", "parity3"]
 
 
 def duplicate_lines(
@@ -53,7 +60,8 @@ def duplicate_lines(
     candidates = members.select("key").distinct()
     hashes = F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
     sets = lines.join(bounded_broadcast(candidates, SENT_KEYS), "key").groupBy("key").agg(F.min("line").alias("line"))
-    sets = materialize(sets.select("key", hashes.alias("shingles")), "line-shingles")
+    sets = sets.select("key", hashes.alias("shingles"))
+    sets = materialize(sets.select("key", "shingles", *_parities(F.col("shingles"))), "line-shingles")
 
     # Every member meets both ends of its bucket; the ends differ from band to band.
     ends = members.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
@@ -63,13 +71,8 @@ def duplicate_lines(
     rooted = members.select("bucket", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     rooted = rooted.select("bucket", "key", F.coalesce("root", "key").alias("root"))
     split = rooted.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.count("*").alias("n"))
-    rest = rooted.join(split.where("r0 < r1 and n > 2"), "bucket").select("bucket", "key", "root")
-    rest = materialize(rest.join(sets, "key"), "line-rest")
-    one = rest.select("bucket", F.col("key").alias("a"), "root", F.col("shingles").alias("left"))
-    other = rest.select("bucket", F.col("key").alias("b"), F.col("root").alias("other"), F.col("shingles").alias("right"))
-    # The comparison is part of the join, so only links leave it.
-    apart = (one["bucket"] == other["bucket"]) & (F.col("a") < F.col("b")) & (F.col("root") != F.col("other"))
-    late = one.join(other, apart & _similar(percent)).select("a", "b")
+    rest = rooted.join(split.where("r0 < r1 and n > 2"), "bucket").select("bucket", "key", "root", "n")
+    late = _links_across(materialize(rest.join(sets, "key"), "line-rest"), percent)
     roots = connected_components(links.union(late))
 
     group = lines.select("id", "text_hash", "line_no", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
@@ -101,14 +104,57 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of line keys whose full shingle sets are similar enough."""
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
-    return pairs.distinct().join(left, "a").join(right, "b").where(_similar(percent)).select("a", "b")
+    return pairs.distinct().join(left, "a").join(right, "b").where(_similar("left", "right", percent)).select("a", "b")
 
 
-def _similar(percent: int) -> Column:
-    """Whether the sets ``left`` and ``right`` share enough; sizes are compared first, as that is cheap."""
-    common = F.size(F.array_intersect("left", "right"))
-    sizes = 100 * F.least(F.size("left"), F.size("right")) >= percent * F.greatest(F.size("left"), F.size("right"))
-    return sizes & (100 * common >= percent * (F.size("left") + F.size("right") - common))
+def _links_across(rest: DataFrame, percent: int) -> DataFrame:
+    """Similar lines of one bucket that have different roots.
+
+    A bucket is cut into parts of about ``PART_LINES`` lines and every two parts
+    meet in a join key of their own, so a large bucket is spread over many tasks.
+    The comparison is part of the join: only links leave it.
+    """
+    parts = F.ceil(F.col("n") / PART_LINES).cast("int")
+    dealt = rest.withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int")).withColumn("each", F.sequence(F.lit(0), parts - 1))
+    met = dealt.withColumn("with", F.explode("each"))
+    meeting = F.xxhash64("bucket", F.least("part", "with"), F.greatest("part", "with")).alias("meeting")
+    columns = ["bucket", "part", "key", "root", "shingles", *PARITIES]
+    one = met.where("part <= with").select(meeting, *columns)
+    other = met.where("with <= part").select(meeting, *(F.col(c).alias(f"other_{c}") for c in columns))
+    near = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITIES), F.lit(0))
+    sizes = F.size("shingles") + F.size("other_shingles")
+    apart = (
+        (one["meeting"] == other["meeting"])
+        & (F.col("bucket") == F.col("other_bucket"))
+        & (F.col("root") != F.col("other_root"))
+        & ((F.col("part") != F.col("other_part")) | (F.col("key") < F.col("other_key")))
+        & ((100 + percent) * near <= (100 - percent) * sizes)
+    )
+    return one.join(other, apart & _similar("shingles", "other_shingles", percent)).select(
+        F.col("key").alias("a"), F.col("other_key").alias("b")
+    )
+
+
+def _parities(shingles: Column) -> list[Column]:
+    """256 bits per set: whether an odd number of its elements falls on each.
+
+    Two sets differ in at least as many elements as their bits differ, so most
+    dissimilar pairs are told apart without reading the sets, and no similar one is lost.
+    """
+
+    def lane(number: int) -> Column:
+        own = F.filter(shingles, lambda h: F.shiftright(h, 6).bitwiseAND(3) == number)
+        place = F.transform(own, lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))
+        return F.aggregate(place, F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseXOR(bit))
+
+    return [lane(i).alias(name) for i, name in enumerate(PARITIES)]
+
+
+def _similar(left: str, right: str, percent: int) -> Column:
+    """Whether two sets share enough; sizes are compared first, as that is cheap."""
+    common = F.size(F.array_intersect(left, right))
+    sizes = 100 * F.least(F.size(left), F.size(right)) >= percent * F.greatest(F.size(left), F.size(right))
+    return sizes & (100 * common >= percent * (F.size(left) + F.size(right) - common))
 
 
 def without_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
