@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from aerosonic.functions.geometry import horizontal_distance
 from aerosonic.functions.numeric import round_half_away
 from aerosonic.functions.timeparse import seconds_between
-from aerosonic.operators.fixes import counted_fixes, parse_fix_times
+from aerosonic.operators.fixes import parse_fix_times, reject_reason
 from aerosonic.operators.overflights import number_events, overflight_measures
 from aerosonic.operators.spatial import (
     DEFAULT_RADIUS_M,
@@ -115,7 +115,8 @@ def extract_overflights_compat(
       flights with fewer than two in-range fixes are dropped (numbers keep
       their gaps).
     * Fix 0 and fix 1 are the two in-range fixes nearest (Cx, Cy, 0) in 3-D;
-      d0 and d1 their horizontal distances to C.
+      d0 and d1 their horizontal distances to C.  Re-sent copies of a fix
+      count and pair like any other, which is where most zero steps come from.
     * L = round(d0 + d1), or 100000 with a note when 0; dt = t1 - t0 signed,
       or 10000000 with a note when 0, reported as |dt|; f = d0 / L.
     * Speed = |round(L / dt)| * 3.6; climb = round(-(alt1 - alt0) f / dt, 2);
@@ -133,13 +134,11 @@ def extract_overflights_compat(
     on_first = clipped.join(first_line, ["station_id", "flight_id", "line_id"], "left_semi")
     approaches = number_events(closest_approach(on_first, tie_order=LINE_TIE_ORDER))
 
-    counted = counted_fixes(fixes)
-    in_range = materialize(fixes_within_radius(counted, usable, radius), "compat-in-range")
+    timed = parse_fix_times(fixes).where(reject_reason().isNull())
+    in_range = materialize(fixes_within_radius(timed, usable, radius), "compat-in-range")
     enough = require_min_fixes(in_range, 2).select("station_id", "flight_id")
     approaches = approaches.join(enough, ["station_id", "flight_id"], "left_semi")
-    pair = nearest_fixes(approaches, in_range, k=2)
-    fix_cols = counted.select("fix_id", "ts", "x", "y", "altitude")
-    ranked = pair.join(fix_cols, "fix_id")
+    ranked = nearest_fixes(approaches, in_range, k=2, carry=("ts", "x", "y", "altitude"))
     f0 = ranked.where(F.col("rank") == 1).select(
         "station_id", "flight_id", F.col("ts").alias("t0"), F.col("x").alias("fx0"),
         F.col("y").alias("fy0"), F.col("altitude").alias("alt0"),

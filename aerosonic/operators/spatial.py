@@ -394,15 +394,19 @@ def match_fixes(approaches: DataFrame, in_range: DataFrame) -> DataFrame:
 SALTS = 32
 
 
-def nearest_fixes(approaches: DataFrame, in_range: DataFrame, k: int = 2) -> DataFrame:
+def nearest_fixes(
+    approaches: DataFrame, in_range: DataFrame, k: int = 2, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The ``k`` in-range fixes of each (station, flight) nearest (cx, cy, 0) in 3-D.
 
     Ranks by distance then ``fix_id``.  The fixes of a pair are ranked in
     SALTS parts first, so a flight name with very many fixes in range is
-    spread over as many tasks and only ``k`` fixes of each part meet.
+    spread over as many tasks and only ``k`` fixes of each part meet.  The fix
+    columns named in ``carry`` are returned as well.
     """
     ap = approaches.select("station_id", "flight_id", "cx", "cy")
-    fx = in_range.select("station_id", "flight_id", "fix_id", "x", "y", "z")
+    own = [c for c in carry if c not in ("x", "y", "z")]
+    fx = in_range.select("station_id", "flight_id", "fix_id", "x", "y", "z", *own)
     d = distance_3d(F.col("x"), F.col("y"), F.col("z"), F.col("cx"), F.col("cy"), F.lit(0.0))
     ranked = fx.join(ap, ["station_id", "flight_id"]).withColumn("dist_m", d)
     pair, order = ["station_id", "flight_id"], ["dist_m", "fix_id"]
@@ -412,7 +416,7 @@ def nearest_fixes(approaches: DataFrame, in_range: DataFrame, k: int = 2) -> Dat
     return (
         best.withColumn("rank", F.row_number().over(Window.partitionBy(*pair).orderBy(*order)))
         .where(F.col("rank") <= k)
-        .select("station_id", "flight_id", "fix_id", F.col("rank").cast("int"), "dist_m")
+        .select("station_id", "flight_id", "fix_id", F.col("rank").cast("int"), "dist_m", *carry)
     )
 
 

@@ -440,8 +440,8 @@ numbered AS (
 ),
 in_range AS (
   SELECT st.station_id, c.fix_id, c.flight_id, c.x, c.y, c.z, c.ts, c.altitude
-  FROM counted c CROSS JOIN st
-  WHERE sqrt((st.x - c.x)*(st.x - c.x) + (st.y - c.y)*(st.y - c.y)) <= {radius}
+  FROM parsed c CROSS JOIN st
+  WHERE c.ts IS NOT NULL AND c.altitude IS NOT NULL AND c.z IS NOT NULL AND sqrt((st.x - c.x)*(st.x - c.x) + (st.y - c.y)*(st.y - c.y)) <= {radius}
 ),
 ranked AS (
   SELECT r.*, row_number() OVER (PARTITION BY r.station_id, r.flight_id

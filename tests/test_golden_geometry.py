@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerosonic.operators.line_overflights import extract_overflights_compat
 from aerosonic.operators.overflights import extract_overflights
@@ -112,3 +113,13 @@ def test_compat_mode(inputs):
     rows = extract_overflights_compat(ln, fx, st, 5000.0).collect()
     _check(rows, COMPAT)
     assert {r.flight_id: r.note for r in rows}["G09"] == "Zero time change; "
+
+
+def test_compat_mode_pairs_a_resent_fix_with_its_copy(inputs):
+    fx, ln, st = inputs
+    resent = fx.where("fix_id = 1").withColumn("fix_id", F.lit(900).cast("bigint"))
+    rows = {r.flight_id: r for r in extract_overflights_compat(ln, fx.union(resent), st, 5000.0).collect()}
+    # Both copies lie 1000 m from the closest point, the flight's other fix 2000 m.
+    assert rows["G01"].note == "Zero time change; "
+    assert (rows["G01"].interval_m, rows["G01"].interval_s) == (2000, 10000000)
+    assert rows["G02"].note == ""
