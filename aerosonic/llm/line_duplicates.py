@@ -1,7 +1,7 @@
 """Fuzzy duplicate lines: character-shingle MinHash, banding, exact Jaccard, union-find.
 
 Everything runs as column expressions inside the JVM.  Shingles are runs of
-characters that begin at a word, so an edit touches few of them and their
+characters that begin before a word, so an edit touches few of them and their
 number follows the number of words.  Equal lines meet in the first aggregation;
 only lines that share a band with a different line are compared at all.
 """
@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from aerosonic.llm.components import connected_components
 from aerosonic.session import bounded_broadcast, materialize
 
-#: A shingle: so many characters from the start of a word, or from an ideograph.  ASCII runs are matched apart, for speed.
-SHINGLE = (
-    r"(?=(\S.{0,11}))"
-    r"(?:[!-~]++(?:(?=[^\x00-\x7F])[^\s\p{IsIdeographic}]++)?+|\p{IsIdeographic}|[^\s\p{IsIdeographic}]++)"
-)
-#: Candidate line keys (8 bytes each) that may be sent to every executor; more are joined by a shuffle.
+#: A shingle's length in bytes of UTF-8: a blank and twelve ASCII characters, or four ideographs.
+SHINGLE_BYTES = 13
+#: Line keys or buckets (up to three numbers each) that may be sent to every executor; more are joined by a shuffle.
 SENT_KEYS = 2_000_000
 #: Lines of a bucket that are compared with as many others in one task.
 PART_LINES = 4096
@@ -47,21 +44,19 @@ def duplicate_lines(
     """
     spark = documents.sparkSession
     lines = _lines(documents, id_column, text_column, least_characters)
-    shingles = F.regexp_extract_all("line", F.lit(SHINGLE), 1)
-    exploded = lines.select("key", F.explode(shingles).alias("shingle")).select("key", F.xxhash64("shingle").alias("h"))
     count = bands * band_rows
     minima = [F.min(_permuted(F.col("h"), i)).alias(f"m{i}") for i in range(count)]
     band = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * band_rows + r}" for r in range(band_rows))) for b in range(bands)))
-    signed = materialize(exploded.groupBy("key").agg(*minima).select("key", band.alias("bands")), "line-bands")
+    signed = materialize(_shingles(lines).groupBy("key").agg(*minima).select("key", band.alias("bands")), "line-bands")
 
     entries = signed.select("key", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    shared = bounded_broadcast(materialize(shared, "line-shared"), SENT_KEYS)
     members = materialize(entries.join(shared, "bucket"), "line-buckets")
     candidates = members.select("key").distinct()
-    hashes = F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
     sets = lines.join(bounded_broadcast(candidates, SENT_KEYS), "key").groupBy("key").agg(F.min("line").alias("line"))
-    sets = sets.select("key", hashes.alias("shingles"))
-    sets = materialize(sets.select("key", "shingles", *_parities(F.col("shingles"))), "line-shingles")
+    sets = _shingles(sets).distinct().groupBy("key").agg(F.collect_list("h").alias("shingles"), *_parities(F.col("h")))
+    sets = materialize(sets, "line-shingles")
 
     # Every member meets both ends of its bucket; the ends differ from band to band.
     ends = members.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
@@ -83,6 +78,20 @@ def duplicate_lines(
     return group.join(first, "root").where(~place.eqNullSafe(F.col("first"))).select("id", "text_hash", "line_no").distinct()
 
 
+def _shingles(lines: DataFrame) -> DataFrame:
+    """A row (``key``, ``h``) with the hash of every shingle of every line.
+
+    One begins at the blank before each word and at every character from U+3000
+    on.  Places are bytes, since a byte is found at once and a character is not.
+    """
+    line, at = F.col("line"), F.col("at")
+    places = lines.select("key", F.concat(F.lit(" "), line).cast("binary").alias("line"))
+    places = places.select("key", "line", F.explode(F.sequence(F.lit(1), F.octet_length("line"))).alias("at"))
+    byte = F.substring(line, at, F.lit(1))
+    begins = places.where((byte <= F.lit(b" ")) | (byte >= F.lit(b"\xe3")))
+    return begins.select("key", F.xxhash64(F.substring(line, at, F.lit(SHINGLE_BYTES))).alias("h"))
+
+
 def _permuted(h: Column, number: int) -> Column:
     """A 32-bit rank of a hash under one of many orders: its bits turned, then flipped by a mask."""
     turn = (number * 11) % 63 + 1
@@ -92,8 +101,9 @@ def _permuted(h: Column, number: int) -> Column:
 
 
 def _lines(documents: DataFrame, id_column: str, text_column: str, least_characters: int) -> DataFrame:
-    text = F.col(text_column)
-    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")))
+    # The text is hashed below the explode, once per document and not once per line.
+    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    rows = texts.select("id", "text_hash", F.posexplode(F.split("text", "\n")))
     line = F.lower("col")
     return rows.where(F.length("col") >= least_characters).select(
         "id", "text_hash", F.col("pos").alias("line_no"), line.alias("line"), F.xxhash64(line).alias("key")
@@ -135,19 +145,15 @@ def _links_across(rest: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _parities(shingles: Column) -> list[Column]:
-    """256 bits per set: whether an odd number of its elements falls on each.
+def _parities(h: Column) -> list[Column]:
+    """256 bits per set of distinct hashes: whether an odd number of them falls on each.
 
     Two sets differ in at least as many elements as their bits differ, so most
     dissimilar pairs are told apart without reading the sets, and no similar one is lost.
     """
-
-    def lane(number: int) -> Column:
-        own = F.filter(shingles, lambda h: F.shiftright(h, 6).bitwiseAND(3) == number)
-        place = F.transform(own, lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))
-        return F.aggregate(place, F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseXOR(bit))
-
-    return [lane(i).alias(name) for i, name in enumerate(PARITIES)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+    lane = F.shiftright(h, 6).bitwiseAND(3)
+    return [F.bit_xor(F.when(lane == i, bit).otherwise(F.lit(0).cast("long"))).alias(name) for i, name in enumerate(PARITIES)]
 
 
 def _similar(left: str, right: str, percent: int) -> Column:
