@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerosonic.functions.geometry import clip_interval, distance_3d, horizontal_distance
-from aerosonic.session import BROADCAST_MAX_ROWS, bounded_broadcast
+from aerosonic.session import BROADCAST_MAX_ROWS, bounded_broadcast, materialize
 
 DEFAULT_RADIUS_M = 5000.0
 
@@ -309,65 +309,69 @@ def _nearest_columns(best: str) -> list[F.Column]:
     ]
 
 
-# Up to this many stations, every fix scans the whole (broadcast) list in one
-# pass; beyond it, fixes scan the stations of their own neighbourhood first.
-SMALL_STATION_LIST = 256
+# The station tree splits every square into so many columns and rows.
+TREE_SPLIT = 8
 
 
-def _gathered(stations: DataFrame) -> DataFrame:
-    return stations.select(F.lit(1).alias("_k"), _station_struct().alias("s")).groupBy("_k").agg(
-        F.sort_array(F.collect_list("s")).alias("stations")
-    )
+def _box(prefix: str) -> list[F.Column]:
+    ends = (("lo", F.min), ("hi", F.max))
+    return [end(axis).alias(f"{prefix}_{name}_{axis}") for axis in "xyz" for name, end in ends]
 
 
-def nearest_station(fixes: DataFrame, stations: DataFrame, cell: float = 20000.0) -> DataFrame:
-    """For every fix, the station nearest in 3-D (ties to the smallest station_id).
+def _possible(pairs: DataFrame) -> DataFrame:
+    """Drop, per cell, the boxes ``n_*`` that lie beyond the far end of a nearer one."""
+    near, far = F.lit(0.0), F.lit(0.0)
+    for axis in "xyz":
+        after = F.col(f"n_lo_{axis}") - F.col(f"c_hi_{axis}"), F.col(f"c_lo_{axis}") - F.col(f"n_hi_{axis}")
+        across = F.col(f"n_hi_{axis}") - F.col(f"c_lo_{axis}"), F.col(f"c_hi_{axis}") - F.col(f"n_lo_{axis}")
+        near += F.pow(F.greatest(*after, F.lit(0.0)), 2.0)
+        far += F.pow(F.greatest(*across), 2.0)
+    bound = F.min(far).over(Window.partitionBy("_cx", "_cy", "_cz"))
+    # The margin keeps equally near stations apart from rounding.
+    kept = pairs.withColumn("_near", near).withColumn("_bound", bound).where("_near <= _bound * (1 + 1e-9) + 1e-6")
+    return kept.drop("_near", "_bound")
 
-    A small station list (the usual case: a few dozen sites) is gathered into
-    one sorted array, broadcast, and scanned per fix in one pass.
 
-    For a large network each fix first scans only the stations of the 3 x 3
-    grid cells around its own cell (a broadcast table keyed by cell, at most
-    nine rows per station).  A station outside that block is at least one
-    cell width away horizontally, so a local best strictly nearer than
-    ``cell`` is exact; only the fixes far from every station scan the whole
-    list.  Every broadcast is bounded by the station count, checked first.
-    """
-    n_stations = stations.count()
-    if n_stations > BROADCAST_MAX_ROWS:
-        raise ValueError(
-            f"nearest_station broadcasts the station list; {n_stations} stations exceed "
-            f"the bound of {BROADCAST_MAX_ROWS}"
-        )
-    if n_stations <= SMALL_STATION_LIST:
-        one_pass = fixes.select("fix_id", "x", "y", "z", F.lit(1).alias("_k")).join(
-            F.broadcast(_gathered(stations)), "_k"
-        )
-        return one_pass.withColumn("_b", _nearest_of(F.col("stations"))).select(*_nearest_columns("_b"))
-    shifts = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    around = (
-        stations.select(
-            F.floor(F.col("x") / cell).alias("_bx"), F.floor(F.col("y") / cell).alias("_by"),
-            _station_struct().alias("s"),
-        )
-        .withColumn("_dx", F.explode(shifts))
-        .withColumn("_dy", F.explode(shifts))
-        .groupBy((F.col("_bx") + F.col("_dx")).alias("_cx"), (F.col("_by") + F.col("_dy")).alias("_cy"))
-        .agg(F.sort_array(F.collect_list("s")).alias("near"))
-    )
-    cells = fixes.select(
-        "fix_id", "x", "y", "z",
-        F.floor(F.col("x") / cell).alias("_cx"), F.floor(F.col("y") / cell).alias("_cy"),
-    )
-    local = cells.join(F.broadcast(around), ["_cx", "_cy"], "left").withColumn("_b", _nearest_of(F.col("near")))
-    exact = F.col("_b.d").isNotNull() & (F.col("_b.d") < cell)
-    near_ones = local.where(exact).select(*_nearest_columns("_b"))
+def nearest_station(fixes: DataFrame, stations: DataFrame, cell: float = 5000.0) -> DataFrame:
+    """For every fix, the station nearest in 3-D (ties to the smallest station_id).
 
-    far = local.where(~exact).select("fix_id", "x", "y", "z", F.lit(1).alias("_k"))
-    far_ones = far.join(F.broadcast(_gathered(stations)), "_k").withColumn("_b", _nearest_of(F.col("stations"))).select(
-        *_nearest_columns("_b")
-    )
-    return near_ones.unionByName(far_ones)
+    Fixes are grouped into 3-D cells, and each occupied cell finds the few
+    stations that can be nearest to any fix in it by descending a tree of
+    squares over the stations, in which only squares near enough are opened.
+    Fixes then meet the short list of their own cell.  Fixes without a position
+    and all fixes of an empty station table have no row.
+    """
+    stations = stations.dropna(subset=["x", "y", "z"])
+    low_x, low_y, wide, high, n = stations.agg(
+        F.min("x"), F.min("y"), F.max("x") - F.min("x"), F.max("y") - F.min("y"), F.count("*")
+    ).first()
+    depth = max(1, math.ceil(math.log(max(n, 1), TREE_SPLIT**2)))
+    size = max(wide or 0.0, high or 0.0, 1.0)
+
+    def square(level: int) -> F.Column:
+        parts = TREE_SPLIT**level
+        column, row = (F.floor((F.col(c) - F.lit(low or 0.0)) / (size / parts)) for c, low in (("x", low_x), ("y", low_y)))
+        return column * (2 * parts) + row
+
+    place = [F.floor(F.col(c) / cell).alias(f"_c{c}") for c in "xyz"]
+    cells = fixes.groupBy(*place).agg(*_box("c"))
+    # The top level has at most (TREE_SPLIT + 1) squared squares, whatever the number of stations.
+    squares = stations.groupBy(square(1).alias("node")).agg(*_box("n"))
+    top = [F.struct(*(F.lit(v).alias(c) for c, v in r.asDict().items())) for r in squares.collect()]
+    if not top:
+        none = F.struct(*(F.lit(None).cast(t).alias(c) for c, t in zip(("d", "id", "x", "y", "z"), ("double", "string", *["double"] * 3), strict=True)))
+        return fixes.where(F.lit(False)).withColumn("_b", none).select(*_nearest_columns("_b"))
+    found = _possible(cells.select("*", F.inline(F.array(*top))))
+    boxes = [c for c in found.columns if c.startswith("c_") or c in ("_cx", "_cy", "_cz")]
+    for level in range(2, depth + 1):
+        squares = stations.groupBy(square(level - 1).alias("above"), square(level).alias("below")).agg(*_box("n"))
+        found = _possible(found.select(*boxes, F.col("node").alias("above")).join(squares, "above").withColumnRenamed("below", "node"))
+    own = [F.col(axis).alias(f"n_{end}_{axis}") for axis in "xyz" for end in ("lo", "hi")]
+    leaves = stations.select(square(depth).alias("node"), _station_struct().alias("s"), *own)
+    lists = _possible(found.select(*boxes, "node").join(leaves, "node")).groupBy("_cx", "_cy", "_cz")
+    lists = materialize(lists.agg(F.sort_array(F.collect_list("s")).alias("near")), "nearest-stations")
+    met = fixes.select("fix_id", "x", "y", "z", *place).join(lists, ["_cx", "_cy", "_cz"])
+    return met.withColumn("_b", _nearest_of(F.col("near"))).select(*_nearest_columns("_b"))
 
 
 def match_fixes(approaches: DataFrame, in_range: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def test_partitioning_does_not_change_overflights(spark, sf001):
     assert_same_rows(many, one)
 
 
-def test_nearest_station_paths_agree_on_a_dense_network(spark, monkeypatch):
+def test_nearest_station_of_a_dense_network_equals_brute_force(spark):
     from aerosonic.operators import spatial
 
     # A made-up network of 600 stations and fixes around and far outside it.
@@ -188,8 +188,10 @@ def test_nearest_station_paths_agree_on_a_dense_network(spark, monkeypatch):
     fx = pd.DataFrame({"fix_id": np.arange(4000), "x": rng.uniform(-2e5, 5e5, 4000),
                        "y": rng.uniform(-2e5, 5e5, 4000), "z": rng.uniform(0, 4000, 4000)})
     stations, fixes = spark.createDataFrame(st), spark.createDataFrame(fx)
-    by_cells = spatial.nearest_station(fixes, stations).toPandas()
-    monkeypatch.setattr(spatial, "SMALL_STATION_LIST", 10**9)
-    one_pass = spatial.nearest_station(fixes, stations).toPandas()
-    assert len(by_cells) == 4000
-    assert_same_rows(by_cells, one_pass)
+    found = spatial.nearest_station(fixes, stations).toPandas().sort_values("fix_id")
+    apart = fx[["x", "y", "z"]].to_numpy()[:, None] - st[["x", "y", "z"]].to_numpy()[None]
+    distance = np.sqrt((apart**2).sum(axis=2))
+    assert found["fix_id"].tolist() == fx["fix_id"].tolist()
+    assert found["station_id"].tolist() == st["station_id"].to_numpy()[distance.argmin(axis=1)].tolist()
+    assert np.allclose(found["dist3d_m"], distance.min(axis=1))
+    assert spatial.nearest_station(fixes, stations.limit(0)).count() == 0
