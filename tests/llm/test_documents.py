@@ -69,6 +69,14 @@ def test_repeated_lines(spark):
     assert [rows[i].lines_removed for i in (1, 2, 3, 4, 5)] == [0, 1, 2, 0, 0]
 
 
+def test_repeated_lines_without_blanks_between_words(spark):
+    # Made up: ideographs with one changed, a line of blanks, and a line unlike the others.
+    line = "".join(chr(0x4E00 + 37 * i) for i in range(80))
+    texts = [(1, line), (2, line[:40] + "一" + line[41:]), (3, " " * 40), (4, "".join(chr(0x6E00 + 29 * i) for i in range(80)))]
+    rows = {r.doc_id: r.lines_removed for r in without_duplicate_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert rows == {1: 0, 2: 1, 3: 0, 4: 0}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
