@@ -1,9 +1,9 @@
 """Fuzzy duplicate lines: character-shingle MinHash, banding, exact Jaccard, union-find.
 
-Everything runs as column expressions inside the JVM.  Shingles are runs of
-characters that begin before a word, so an edit touches few of them and their
-number follows the number of words.  Equal lines meet in the first aggregation;
-only lines that share a band with a different line are compared at all.
+Everything runs as column expressions inside the JVM.  A shingle begins at every
+byte of a line, so every part of it counts alike in any script, with or without
+blanks.  Equal lines meet in the first aggregation; only lines that share a band
+with a different line are compared at all.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from aerosonic.llm.components import connected_components
 from aerosonic.session import bounded_broadcast, materialize
 
-#: A shingle's length in bytes of UTF-8: a blank and twelve ASCII characters, or four ideographs.
-SHINGLE_BYTES = 13
+#: A shingle's length in bytes of UTF-8: eight ASCII characters, or between two and three ideographs.
+SHINGLE_BYTES = 8
 #: Line keys or buckets (up to three numbers each) that may be sent to every executor; more are joined by a shuffle.
 SENT_KEYS = 2_000_000
 #: Lines of a bucket that are compared with as many others in one task.
@@ -55,8 +55,7 @@ def duplicate_lines(
     members = materialize(entries.join(shared, "bucket"), "line-buckets")
     candidates = members.select("key").distinct()
     sets = lines.join(bounded_broadcast(candidates, SENT_KEYS), "key").groupBy("key").agg(F.min("line").alias("line"))
-    sets = _shingles(sets).distinct().groupBy("key").agg(F.collect_list("h").alias("shingles"), *_parities(F.col("h")))
-    sets = materialize(sets, "line-shingles")
+    sets = materialize(sets.select("key", _shingle_set("line").alias("shingles")), "line-shingles")
 
     # Every member meets both ends of its bucket; the ends differ from band to band.
     ends = members.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
@@ -67,7 +66,8 @@ def duplicate_lines(
     rooted = rooted.select("bucket", "key", F.coalesce("root", "key").alias("root"))
     split = rooted.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.count("*").alias("n"))
     rest = rooted.join(split.where("r0 < r1 and n > 2"), "bucket").select("bucket", "key", "root", "n")
-    late = _links_across(materialize(rest.join(sets, "key"), "line-rest"), percent)
+    parities = sets.join(rest.select("key").distinct(), "key").select("key", F.explode("shingles").alias("h")).groupBy("key").agg(*_parities(F.col("h")))
+    late = _links_across(materialize(rest.join(sets, "key").join(parities, "key"), "line-rest"), percent)
     roots = connected_components(links.union(late))
 
     group = lines.select("id", "text_hash", "line_no", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
@@ -79,17 +79,23 @@ def duplicate_lines(
 
 
 def _shingles(lines: DataFrame) -> DataFrame:
-    """A row (``key``, ``h``) with the hash of every shingle of every line.
+    """A row (``key``, ``h``) with the hash of every shingle of every line; a line shorter than one is its own.
 
-    One begins at the blank before each word and at every character from U+3000
-    on.  Places are bytes, since a byte is found at once and a character is not.
+    Places are bytes, since a byte is found at once and a character is not.
     """
-    line, at = F.col("line"), F.col("at")
-    places = lines.select("key", F.concat(F.lit(" "), line).cast("binary").alias("line"))
-    places = places.select("key", "line", F.explode(F.sequence(F.lit(1), F.octet_length("line"))).alias("at"))
-    byte = F.substring(line, at, F.lit(1))
-    begins = places.where((byte <= F.lit(b" ")) | (byte >= F.lit(b"\xe3")))
-    return begins.select("key", F.xxhash64(F.substring(line, at, F.lit(SHINGLE_BYTES))).alias("h"))
+    places = lines.select("key", F.col("line").cast("binary").alias("line"), F.explode(_places("line")).alias("at"))
+    return places.select("key", F.xxhash64(F.substring(F.col("line"), F.col("at"), F.lit(SHINGLE_BYTES))).alias("h"))
+
+
+def _places(line: str) -> Column:
+    """Where the shingles of a line begin, in bytes from 1."""
+    return F.sequence(F.lit(1), F.greatest(F.octet_length(line) - (SHINGLE_BYTES - 1), F.lit(1)))
+
+
+def _shingle_set(line: str) -> Column:
+    """The distinct shingles of a line, as 32-bit hashes to keep the written sets small."""
+    data = F.col(line).cast("binary")
+    return F.array_distinct(F.transform(_places(line), lambda at: F.hash(F.substring(data, at, F.lit(SHINGLE_BYTES)))))
 
 
 def _permuted(h: Column, number: int) -> Column:

@@ -77,6 +77,20 @@ def test_repeated_lines_without_blanks_between_words(spark):
     assert rows == {1: 0, 2: 1, 3: 0, 4: 0}
 
 
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ["https://www.harbour.example/tides/monday", "https://www.museum.example/opening-hours", "* https://www.garden.example/roses/red"],
+        ["2024-06-01,1,north,cloudy,seventeen", "2024-06-01,1,south,sunshine,twenty-six", "2024-06-01,1,west,thunderstorm,nine"],
+        ["สวัสดีครับวันนี้อากาศดีมากเราไปเดินเล่น", "สวัสดีเพื่อนบ้านกำลังทำอาหารเย็นอยู่ในครัว"],
+    ],
+)
+def test_unlike_lines_that_begin_alike_stay(spark, lines):
+    # Made up: addresses, table rows and Thai sentences that share only their first characters.
+    texts = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.lines_removed for r in without_duplicate_lines(texts).collect()] == [0] * len(lines)
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
