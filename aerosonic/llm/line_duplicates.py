@@ -21,7 +21,7 @@ SENT_KEYS = 2_000_000
 #: Lines of a bucket that are compared with as many others in one task.
 PART_LINES = 4096
 #: The columns that hold a set's parity bits.
-PARITIES = ["parity0", "parity1", "parity2", "parity3"]
+PARITIES = [f"parity{i}" for i in range(16)]
 
 
 def duplicate_lines(
@@ -29,7 +29,6 @@ def duplicate_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     percent: int = 80,
-    least_characters: int = 32,
     bands: int = 8,
     band_rows: int = 3,
 ) -> DataFrame:
@@ -38,12 +37,12 @@ def duplicate_lines(
     Lines (split at line feeds, A-Z and other capitals lowered) are linked when
     at least ``percent`` per cent of their distinct shingles are common.  Of
     every connected group the first line stays: smallest id (null first), then
-    text hash, then position.  Lines shorter than ``least_characters`` are left alone,
-    since short phrases recur by nature.  Null and empty texts have no lines to
+    text hash, then position.  Lines of any length take part; blank ones are left
+    alone, since they only part paragraphs.  Null and empty texts have no lines to
     drop; rows that repeat an id and a text lose the same lines.
     """
     spark = documents.sparkSession
-    lines = _lines(documents, id_column, text_column, least_characters)
+    lines = _lines(documents, id_column, text_column)
     count = bands * band_rows
     minima = [F.min(_permuted(F.col("h"), i)).alias(f"m{i}") for i in range(count)]
     band = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * band_rows + r}" for r in range(band_rows))) for b in range(bands)))
@@ -106,12 +105,12 @@ def _permuted(h: Column, number: int) -> Column:
     return F.shiftrightunsigned(turned.bitwiseXOR(F.lit(mask)), 32)
 
 
-def _lines(documents: DataFrame, id_column: str, text_column: str, least_characters: int) -> DataFrame:
+def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     # The text is hashed below the explode, once per document and not once per line.
     texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     rows = texts.select("id", "text_hash", F.posexplode(F.split("text", "\n")))
     line = F.lower("col")
-    return rows.where(F.length("col") >= least_characters).select(
+    return rows.where(F.col("col").rlike(r"[^\s\p{Z}]")).select(
         "id", "text_hash", F.col("pos").alias("line_no"), line.alias("line"), F.xxhash64(line).alias("key")
     )
 
@@ -152,13 +151,13 @@ def _links_across(rest: DataFrame, percent: int) -> DataFrame:
 
 
 def _parities(h: Column) -> list[Column]:
-    """256 bits per set of distinct hashes: whether an odd number of them falls on each.
+    """1024 bits per set of distinct hashes: whether an odd number of them falls on each.
 
     Two sets differ in at least as many elements as their bits differ, so most
     dissimilar pairs are told apart without reading the sets, and no similar one is lost.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
-    lane = F.shiftright(h, 6).bitwiseAND(3)
+    lane = F.shiftright(h, 6).bitwiseAND(len(PARITIES) - 1)
     return [F.bit_xor(F.when(lane == i, bit).otherwise(F.lit(0).cast("long"))).alias(name) for i, name in enumerate(PARITIES)]
 
 

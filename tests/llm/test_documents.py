@@ -65,8 +65,15 @@ def test_repeated_lines(spark):
     edited = line.replace("two", "six")
     texts = [(1, f"{line}\nshort"), (2, f"intro\n{edited}\nshort"), (3, line + "\n" + line), (4, None), (5, "")]
     rows = {r.doc_id: r for r in without_duplicate_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
-    assert [rows[i].text for i in (1, 2, 3, 4, 5)] == [f"{line}\nshort", "intro\nshort", "", None, ""]
-    assert [rows[i].lines_removed for i in (1, 2, 3, 4, 5)] == [0, 1, 2, 0, 0]
+    assert [rows[i].text for i in (1, 2, 3, 4, 5)] == [f"{line}\nshort", "intro", "", None, ""]
+    assert [rows[i].lines_removed for i in (1, 2, 3, 4, 5)] == [0, 2, 2, 0, 0]
+
+
+def test_repeated_short_lines(spark):
+    # Made up: short lines in two scripts, and blank lines between paragraphs.
+    texts = [(1, "Read more\n\n今天天气很好。\n\nok"), (2, "read more\n\n明天会下雨。\n\n今天天气很好。\nok\nno")]
+    rows = {r.doc_id: r.text for r in without_duplicate_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert rows == {1: texts[0][1], 2: "\n明天会下雨。\n\nno"}
 
 
 def test_repeated_lines_without_blanks_between_words(spark):
