@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosonic.llm.chat import format_conversations, parse_conversations
+from aerosonic.llm.compression import judge_quality
 from aerosonic.llm.decontamination import find_benchmark_passages
 from aerosonic.llm.exact_duplicates import exact_duplicates
 from aerosonic.llm.language_id import fit_language_model, identify_languages
 from aerosonic.llm.line_duplicates import without_duplicate_lines
 from aerosonic.llm.mixing import mixing_plan
 from aerosonic.llm.near_duplicates import near_duplicate_groups
+from aerosonic.llm.prefix_trie import conversation_trie, ended_conversations
 from aerosonic.llm.toxicity import score_toxicity
 from aerosonic.llm.url_filter import Rule, filter_urls
 from aerosonic.llm.warc import read_archives, write_archives
@@ -115,3 +117,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     size = F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long")
     digest = F.coalesce(F.sha2("payload", 256), "payload_digest")
     return read.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every prefix that conversations begin with, and what caching it would save."""
+    trie, ends = conversation_trie(turns, conversations)
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return trie.join(ended_conversations(ends), ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", nobody).alias("ends_sha256"),
+    )
+
+
+def documents_of_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like prose: enough words, little repetition, and compressible as prose is."""
+    return judge_quality(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerosonic.llm.wordhash import text_bytes, text_slices
+from aerosonic.llm.wordhash import cut_words, text_bytes, text_slices
 from aerosonic.session import materialize, ship_package
 
 #: ASCII letters among all bytes, and every byte with A-Z lowered.
@@ -51,15 +51,8 @@ def _letter_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             accented = data == ACCENTED
             letters = ASCII_LETTERS[data] | accented
             letters[1:] |= accented[:-1]
-            begins = letters.copy()
-            begins[1:] &= ~letters[:-1]
-            texts = starts[starts < len(data)]
-            begins[texts] = letters[texts]
-            at = np.flatnonzero(begins)
-            kept = LOWERED[data[letters]]
-            offsets = np.append(np.cumsum(letters, dtype=np.int32)[at] - 1, len(kept)).astype(np.int32)
-            words = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(kept))
-            ids = part.column("id").take(pa.array(np.searchsorted(starts, at, side="right") - 1))
+            words, first = cut_words(LOWERED[data], starts, letters)
+            ids = part.column("id").take(pa.array(np.repeat(np.arange(part.num_rows), np.diff(first))))
             yield pa.RecordBatch.from_arrays([ids, words], ["id", "word"])
 
 

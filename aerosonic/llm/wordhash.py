@@ -92,6 +92,19 @@ def word_spans(data: np.ndarray, starts: np.ndarray, in_word: np.ndarray) -> tup
     return bounds[0::2], bounds[1::2]
 
 
+def cut_words(data: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """The words themselves, and each row's first index in them; ``inside`` marks the bytes that belong to words."""
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    texts = starts[starts < len(data)]
+    begins[texts] = inside[texts]
+    at = np.flatnonzero(begins)
+    kept = data[inside]
+    offsets = np.append(np.cumsum(inside, dtype=np.int32)[at] - 1, len(kept)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(kept))
+    return words, np.searchsorted(at, starts)
+
+
 def hash_words(column: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in row order, and each row's first index in them (A-Z as a-z)."""
     data, starts = text_bytes(column)
