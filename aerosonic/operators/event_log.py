@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from aerosonic.operators.numbering import number_within_groups
 from aerosonic.schemas import OVERFLIGHT_LOG
+from aerosonic.session import materialize
 
 LOG_COLUMNS = OVERFLIGHT_LOG.fieldNames()
 _PAIR = ["station_id", "flight_id"]
@@ -57,3 +58,25 @@ def merge_overflight_log(saved: DataFrame, extracted: DataFrame) -> DataFrame:
         "event_id", (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_n")).cast("int")
     ).select(*LOG_COLUMNS, F.lit("added").alias("status"))
     return updated.unionByName(kept).unionByName(added)
+
+
+def keep_event_numbers(overflights: DataFrame, saved: DataFrame) -> DataFrame:
+    """Extracted overflights numbered as in the saved table, new flights after the station's highest number.
+
+    A (station, flight) saved under several numbers keeps the lowest.  New flights
+    follow in flight-id order, so adding the result to the saved table and
+    extracting again changes no number.
+    """
+    known = saved.groupBy(*_PAIR).agg(F.min("event_id").alias("_known"))
+    highest = saved.groupBy("station_id").agg(F.max("event_id").alias("_base"))
+    found = materialize(overflights.drop("event_id").join(known, _PAIR, "left"), "known-numbers")
+    new = found.where("_known IS NULL").withColumn("_order", F.col("flight_id").cast("binary"))
+    new = number_within_groups(new, "station_id", ["_order"], "_n").join(highest, "station_id", "left")
+    new = new.withColumn("event_id", (F.coalesce("_base", F.lit(0)) + F.col("_n")).cast("int"))
+    old = found.where("_known IS NOT NULL").withColumn("event_id", F.col("_known"))
+    return old.select(*overflights.columns).unionByName(new.select(*overflights.columns))
+
+
+def lost_events(saved: DataFrame, overflights: DataFrame) -> DataFrame:
+    """The saved events (distinct) whose station and flight an extraction no longer has."""
+    return saved.select(*_PAIR, "event_id").distinct().join(overflights.select(*_PAIR), _PAIR, "left_anti")

@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosonic.functions.projection import reproject as reproject_table
+from aerosonic.operators import annotation_checks as checks
 from aerosonic.operators import annotations as ann
-from aerosonic.operators import event_log
+from aerosonic.operators import audibility, event_log
 from aerosonic.operators import fixes as fx
 from aerosonic.operators import line_overflights
 from aerosonic.operators import overflights as ov
 from aerosonic.operators import quality as qa
 from aerosonic.operators import segments as sg
+from aerosonic.operators import sound, trips
 from aerosonic.operators import spatial as sp
-from aerosonic.plans import ingest, pipelines
+from aerosonic.plans import ingest, pipelines, season
 from aerosonic.session import scratch_path
 from aerosonic.sources import exchange
 from aerosonic.sources import tables as tb
+from aerosonic.streaming import annotation_returns as stream_returns
 from aerosonic.streaming import fixes as stream_fixes
 from aerosonic.streaming import overflights as stream_overflights
 
@@ -461,3 +464,58 @@ def stream_extract_overflights(spark: SparkSession, d: str) -> DataFrame:
         uploads, store, _stations(spark, d), store.path("_checkpoint"), RADIUS_M
     ).awaitTermination()
     return stream_overflights.current_overflights(spark, store)
+
+
+def stream_annotation_returns(spark: SparkSession, d: str) -> DataFrame:
+    """The current annotations, kept by a checkpointed stream over the analysts' returned files."""
+    store = scratch_path(spark, "annotation-returns")
+    returns = stream_returns.read_returns(spark, tb.stream_path(d, "annotation_returns"))
+    stream_returns.start_returns_stream(returns, f"{store}/returns", f"{store}/checkpoint").awaitTermination()
+    return stream_returns.current_annotations(spark, f"{store}/returns")
+
+
+# ----------------------------------------------------------------- sound and audibility
+
+
+def measure_overflights(spark: SparkSession, d: str) -> DataFrame:
+    """How loud every saved overflight was at its station, in the minute around its approach."""
+    return sound.measure_overflights(tb.overflight_log(spark, d), tb.sound_levels(spark, d))
+
+
+def fit_level_by_distance(spark: SparkSession, d: str) -> DataFrame:
+    """Per station, how the peak level of overflights falls with their distance."""
+    return sound.fit_level_by_distance(tb.overflight_log(spark, d), tb.sound_levels(spark, d))
+
+
+def natural_ambient(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and hour of day, the median sound level with and without audible aircraft."""
+    return sound.natural_ambient(tb.sound_levels(spark, d), tb.srcid_annotations(spark, d))
+
+
+def audible_time(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and date, how long aircraft were audible and the longest stretch without them."""
+    return audibility.audible_time(tb.srcid_annotations(spark, d), tb.recording_hours(spark, d))
+
+
+# ----------------------------------------------------------------- checks and the whole season
+
+
+def split_trips(spark: SparkSession, d: str) -> DataFrame:
+    """Every counted fix with the id of its trip, since one flight name may cover many."""
+    return trips.split_trips(tb.gps_fixes(spark, d))
+
+
+def repair_event_numbers(spark: SparkSession, d: str) -> DataFrame:
+    """Annotations whose event number does not fit the time of their box, with a suggestion."""
+    return checks.repair_event_numbers(tb.srcid_annotations(spark, d), tb.overflight_log(spark, d))
+
+
+def annotation_turnaround(spark: SparkSession, d: str) -> DataFrame:
+    """Per station, the share of seeded events that are annotated and how long that took."""
+    return checks.annotation_turnaround(tb.seeding_log(spark, d), tb.srcid_annotations(spark, d))
+
+
+def run_season(spark: SparkSession, d: str) -> DataFrame:
+    """The whole workflow: every overflight with its lasting number, whether it was seeded, and its annotations."""
+    tables = (tb.gps_fixes, tb.stations, tb.overflight_log, tb.recording_hours, tb.srcid_annotations)
+    return season.run_season(*(table(spark, d) for table in tables), scratch_path(spark, "season"), RADIUS_M)["season"]

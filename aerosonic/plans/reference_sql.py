@@ -513,7 +513,162 @@ def _inverse_albers_sql(steps: int = 6) -> str:
 GEOGRAPHIC_FIXES_SQL = _inverse_albers_sql()
 
 # Job name -> reference SQL.
+_DECODED = """
+  CASE WHEN regexp_full_match(src_id, '[01]\\.[0-9]+')
+       THEN TRY_CAST(rpad(split_part(src_id, '.', 2), greatest(3, length(split_part(src_id, '.', 2))), '0') AS INTEGER) END AS event_id,
+  CASE WHEN regexp_full_match(src_id, '[01]\\.[0-9]+') THEN src_id[1] = '1' END AS audible"""
+_MANUAL = f"manual AS (SELECT *, {_DECODED} FROM srcid_annotations WHERE user_name IS DISTINCT FROM 'EXTRACTOR')"
+_EVENTS = """
+events AS (
+  SELECT station_id, event_id, min(CAST(approach_time AS TIMESTAMP)) AS at FROM overflight_log GROUP BY ALL
+)"""
+_SECONDS = """
+items AS (
+  SELECT station_id, rec_date + to_seconds(hr * 3600 + unnest(generate_series(0, len(spl) - 1))) AS at, level_id, unnest(spl) AS level
+  FROM sound_levels
+),
+seconds AS (
+  SELECT station_id, at, arg_max(level, level_id) AS level FROM items WHERE level IS NOT NULL AND NOT isnan(level) GROUP BY ALL
+)"""
+_MARKED = """
+marked AS (
+  SELECT DISTINCT station_id, rec_date + to_seconds(hr * 3600 + secs + unnest(generate_series(0, len_s - 1))) AS at
+  FROM manual WHERE audible AND len_s > 0
+)"""
+_LOWER_MEDIAN = "list_sort(list({0}) FILTER ({0} IS NOT NULL))[(count({0}) + 1) // 2]"
+
+_MEASURED = f"""{_EVENTS}, {_SECONDS},
+hours AS (SELECT station_id, date_trunc('hour', at) AS hour, {_LOWER_MEDIAN.format("level")} AS hour_db FROM seconds GROUP BY ALL),
+measured AS (
+  SELECT e.station_id, event_id, count(*) AS measured_s, max(level) AS max_spl,
+    arg_min(s.at, (-level, s.at)) AS max_ts, 10 * log10(sum(pow(10, level / 10))) AS sel
+  FROM events e JOIN seconds s ON s.station_id = e.station_id AND s.at >= e.at - INTERVAL 30 SECOND AND s.at < e.at + INTERVAL 30 SECOND
+  GROUP BY ALL
+),
+overflights_measured AS (
+  SELECT m.*, hour_db, max_spl - hour_db AS rise_db
+  FROM measured m JOIN events e USING (station_id, event_id)
+  LEFT JOIN hours h ON h.station_id = e.station_id AND h.hour = date_trunc('hour', e.at)
+)"""
+
+MEASURED_OVERFLIGHTS_SQL = f"WITH {_MEASURED} SELECT * FROM overflights_measured"
+
+LEVEL_BY_DISTANCE_SQL = f"""WITH {_MEASURED},
+slants AS (
+  SELECT station_id, event_id, arg_min(slant_m, (CAST(approach_time AS TIMESTAMP), slant_m)) AS slant_m FROM overflight_log GROUP BY ALL
+)
+SELECT station_id, count(*) AS events, regr_slope(max_spl, log10(slant_m)) AS slope_db,
+  regr_intercept(max_spl, log10(slant_m)) AS intercept_db,
+  CASE WHEN min(max_spl) < max(max_spl) THEN pow(corr(max_spl, log10(slant_m)), 2) END AS r2
+FROM overflights_measured JOIN slants USING (station_id, event_id) WHERE slant_m > 0
+GROUP BY station_id HAVING count(*) >= 3 AND count(DISTINCT slant_m) >= 2"""
+
+NATURAL_AMBIENT_SQL = f"""WITH {_MANUAL}, {_SECONDS}, {_MARKED},
+heard AS (
+  SELECT s.station_id, CAST(hour(s.at) AS INTEGER) AS hr, level, CASE WHEN m.at IS NULL THEN level END AS free
+  FROM seconds s LEFT JOIN marked m ON m.station_id = s.station_id AND m.at = s.at
+)
+SELECT station_id, hr, count(*) AS measured_s, count(free) AS free_s,
+  {_LOWER_MEDIAN.format("level")} AS all_db, {_LOWER_MEDIAN.format("free")} AS free_db
+FROM heard GROUP BY station_id, hr"""
+
+AUDIBLE_TIME_SQL = f"""WITH {_MANUAL}, {_MARKED},
+recorded AS (
+  SELECT station_id, rec_date, rec_date + to_seconds(hr * 3600 + unnest(generate_series(0, 3599))) AS at
+  FROM (SELECT DISTINCT station_id, rec_date, hr FROM recording_hours)
+),
+flagged AS (SELECT r.*, m.at IS NOT NULL AS mark FROM recorded r LEFT JOIN marked m ON m.station_id = r.station_id AND m.at = r.at),
+runs AS (
+  SELECT station_id, rec_date, count(*) AS n FROM (
+    SELECT *, epoch(at) - row_number() OVER (PARTITION BY station_id, rec_date ORDER BY at) AS run FROM flagged WHERE NOT mark
+  ) GROUP BY station_id, rec_date, run
+)
+SELECT f.station_id, f.rec_date, count(*) AS recorded_s, count(*) FILTER (mark) AS audible_s,
+  100.0 * count(*) FILTER (mark) / count(*) AS audible_pct,
+  coalesce((SELECT max(n) FROM runs r WHERE r.station_id = f.station_id AND r.rec_date = f.rec_date), 0) AS longest_free_s
+FROM flagged f GROUP BY f.station_id, f.rec_date"""
+
+TRIPS_OF_FIXES_SQL = f"""WITH {COUNTED_FIXES_SQL},
+steps AS (
+  SELECT *, coalesce(date_diff('second', lag(ts) OVER w, ts) > 3600, true) AS begins
+  FROM counted WINDOW w AS (PARTITION BY flight_id, operator_code ORDER BY ts, fix_id)
+),
+trips AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY flight_id, operator_code ORDER BY ts, fix_id) AS trip FROM steps
+),
+numbers AS (
+  SELECT flight_id, operator_code, trip, row_number() OVER (PARTITION BY flight_id ORDER BY min(ts), operator_code) AS trip_no
+  FROM trips GROUP BY flight_id, operator_code, trip
+)
+SELECT fix_id, flight_id, operator_code, ts, CAST(trip_no AS INTEGER) AS trip_no, flight_id || '#' || trip_no AS trip_id
+FROM trips JOIN numbers USING (flight_id, operator_code, trip)"""
+
+MISNUMBERED_ANNOTATIONS_SQL = f"""WITH {_MANUAL}, {_EVENTS},
+boxes AS (SELECT row_number() OVER () AS box, *, rec_date + to_seconds(hr * 3600 + secs) AS begins FROM manual),
+met AS (
+  SELECT box, e.event_id AS passed, abs(2 * date_diff('second', begins, e.at) - len_s) AS away
+  FROM boxes b JOIN events e ON e.station_id = b.station_id
+    AND e.at BETWEEN begins - INTERVAL 60 SECOND AND begins + to_seconds(len_s + 60)
+)
+SELECT station_id, rec_date, hr, secs, len_s, src_id, user_name, event_id,
+  (SELECT count(*) FROM met m WHERE m.box = b.box) AS candidates,
+  (SELECT arg_min(passed, (away, passed)) FROM met m WHERE m.box = b.box) AS suggested_event
+FROM boxes b
+WHERE event_id IS NULL OR event_id NOT IN (SELECT passed FROM met m WHERE m.box = b.box)"""
+
+ANNOTATION_BACKLOG_SQL = f"""WITH {_MANUAL},
+seeded AS (
+  SELECT station_id, event_id, min(seeded_at) AS seeded_at
+  FROM (SELECT *, {_DECODED} FROM seeding_log) WHERE event_id IS NOT NULL GROUP BY ALL
+),
+tags AS (SELECT station_id, event_id, try_strptime(tag_date, '%Y-%m-%d %H:%M:%S') AS tagged_at FROM manual),
+waits AS (
+  SELECT s.station_id, s.event_id, seeded_at, count(t.station_id) > 0 AS done,
+    date_diff('second', seeded_at, min(tagged_at) FILTER (tagged_at >= seeded_at)) / 86400.0 AS days
+  FROM seeded s LEFT JOIN tags t ON t.station_id = s.station_id AND t.event_id = s.event_id GROUP BY ALL
+)
+SELECT station_id, count(*) AS events, count(*) FILTER (done) AS annotated, count(*) FILTER (done) / count(*) AS share,
+  {_LOWER_MEDIAN.format("days")} AS median_days, max(days) AS max_days, min(seeded_at) FILTER (NOT done) AS oldest_open
+FROM waits GROUP BY station_id"""
+
+CURRENT_ANNOTATIONS_SQL = f"""
+WITH latest AS (SELECT * FROM annotation_returns QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY returned_at DESC, return_id DESC) = 1),
+boxes AS (
+  SELECT return_id, CAST(unnest(generate_series(0, len(boxes) - 1)) AS INTEGER) AS box_no, batch_id, station_id, unnest(boxes) AS box FROM latest
+)
+SELECT *, {_DECODED} FROM (SELECT return_id, box_no, batch_id, station_id, unnest(box) FROM boxes)"""
+
+SEASON_SQL = f"""WITH extracted AS ({extract_overflights_sql(RADIUS_M)}),
+known AS (SELECT station_id, flight_id, min(event_id) AS known FROM overflight_log GROUP BY ALL),
+highest AS (SELECT station_id, max(event_id) AS base FROM overflight_log GROUP BY ALL),
+numbered AS (
+  SELECT e.station_id, e.flight_id, approach_ts, slant_m, CAST(coalesce(known, coalesce(base, 0)
+    + row_number() OVER (PARTITION BY e.station_id, known IS NULL ORDER BY e.flight_id)) AS INTEGER) AS event_id
+  FROM extracted e LEFT JOIN known k ON k.station_id = e.station_id AND k.flight_id = e.flight_id
+  LEFT JOIN highest h ON h.station_id = e.station_id
+),
+decoded AS (SELECT *, {_DECODED} FROM srcid_annotations),
+valid AS (
+  SELECT * FROM decoded m WHERE user_name IS DISTINCT FROM 'EXTRACTOR'
+    AND EXISTS (FROM decoded p WHERE p.user_name = 'EXTRACTOR' AND p.station_id = m.station_id AND p.event_id = m.event_id)
+)
+SELECT station_id, flight_id, event_id, approach_ts, slant_m,
+  EXISTS (FROM recording_hours r WHERE r.station_id = n.station_id AND r.rec_date = CAST(approach_ts AS DATE) AND r.hr = hour(approach_ts)) AS seeded,
+  (SELECT count(*) FROM valid v WHERE v.station_id = n.station_id AND v.event_id = n.event_id) AS annotations,
+  (SELECT count(*) FROM valid v WHERE v.station_id = n.station_id AND v.event_id = n.event_id AND audible) AS audible
+FROM numbered n"""
+
+
 REFERENCE_SQL = {
+    "measure_overflights": MEASURED_OVERFLIGHTS_SQL,
+    "fit_level_by_distance": LEVEL_BY_DISTANCE_SQL,
+    "natural_ambient": NATURAL_AMBIENT_SQL,
+    "audible_time": AUDIBLE_TIME_SQL,
+    "split_trips": TRIPS_OF_FIXES_SQL,
+    "repair_event_numbers": MISNUMBERED_ANNOTATIONS_SQL,
+    "annotation_turnaround": ANNOTATION_BACKLOG_SQL,
+    "stream_annotation_returns": CURRENT_ANNOTATIONS_SQL,
+    "run_season": SEASON_SQL,
     "select_stations": STATION_SELECTION_SQL,
     "require_min_fixes": FLIGHTS_WITH_TWO_FIXES_IN_RADIUS_SQL,
     "flag_degenerate": DEGENERATE_SEGMENTS_SQL,

@@ -109,3 +109,22 @@ ANNOTATION_FILE_HEADER = [
 ]
 # First line of every annotation file.
 ANNOTATION_FILE_BANNER = "%% SRCID file v20111005"
+
+# Placeholders as handed to the analysts, one row per placeholder and seeding.
+SEEDING_LOG = _struct(
+    ("seed_id", _L), ("batch_id", _L), ("station_id", _S), ("src_id", _S), ("seeded_at", T.TimestampNTZType())
+)
+
+# Annotation files as the analysts returned them, each a full copy of its batch.
+ANNOTATION_RETURNS = _struct(
+    ("return_id", _L),
+    ("batch_id", _L),
+    ("station_id", _S),
+    ("returned_at", T.TimestampNTZType()),
+    ("boxes", T.ArrayType(T.StructType(ANNOTATIONS.fields[1:]))),
+)
+
+# Hourly sound levels: item i of ``spl`` is the level in dB of second i of the hour.
+SOUND_LEVELS = _struct(
+    ("level_id", _L), ("station_id", _S), ("rec_date", T.DateType()), ("hr", _I), ("spl", T.ArrayType(_D))
+)

@@ -15,6 +15,9 @@ TABLE_SCHEMAS = {
     "overflight_log": schemas.OVERFLIGHT_LOG,
     "recording_hours": schemas.RECORDINGS,
     "srcid_annotations": schemas.ANNOTATIONS,
+    "seeding_log": schemas.SEEDING_LOG,
+    "annotation_returns": schemas.ANNOTATION_RETURNS,
+    "sound_levels": schemas.SOUND_LEVELS,
 }
 
 
@@ -47,6 +50,14 @@ def srcid_annotations(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "srcid_annotations")
 
 
+def seeding_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "seeding_log")
+
+
+def sound_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "sound_levels")
+
+
 def stream_path(base_dir: str, name: str) -> str:
     """A path the streaming file source can watch for table ``name``.
 

@@ -15,7 +15,10 @@ from aerosonic.plans import jobs
 from aerosonic.plans.reference_sql import REFERENCE_SQL
 from compare import assert_same_tuples
 
-TABLES = ["sound_stations", "gps_fixes", "flight_lines", "overflight_log", "recording_hours", "srcid_annotations"]
+TABLES = [
+    "sound_stations", "gps_fixes", "flight_lines", "overflight_log", "recording_hours", "srcid_annotations",
+    "seeding_log", "annotation_returns", "sound_levels",
+]
 DATA_SETS = ["sf0.01", "odd"]
 
 
