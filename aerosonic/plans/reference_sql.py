@@ -515,40 +515,40 @@ GEOGRAPHIC_FIXES_SQL = _inverse_albers_sql()
 # Job name -> reference SQL.
 _DECODED = """
   CASE WHEN regexp_full_match(src_id, '[01]\\.[0-9]+')
-       THEN TRY_CAST(rpad(split_part(src_id, '.', 2), greatest(3, length(split_part(src_id, '.', 2))), '0') AS INTEGER) END AS event_id,
+       THEN TRY_CAST(rpad(split_part(src_id, '.', 2), CAST(greatest(3, length(split_part(src_id, '.', 2))) AS INTEGER), '0') AS INTEGER) END AS event_id,
   CASE WHEN regexp_full_match(src_id, '[01]\\.[0-9]+') THEN src_id[1] = '1' END AS audible"""
 _MANUAL = f"manual AS (SELECT *, {_DECODED} FROM srcid_annotations WHERE user_name IS DISTINCT FROM 'EXTRACTOR')"
 _EVENTS = """
 events AS (
-  SELECT station_id, event_id, min(CAST(approach_time AS TIMESTAMP)) AS at FROM overflight_log GROUP BY ALL
+  SELECT station_id, event_id, min(CAST(approach_time AS TIMESTAMP)) AS moment FROM overflight_log GROUP BY ALL
 )"""
 _SECONDS = """
 items AS (
-  SELECT station_id, rec_date + to_seconds(hr * 3600 + unnest(generate_series(0, len(spl) - 1))) AS at, level_id, unnest(spl) AS level
+  SELECT station_id, rec_date + to_seconds(hr * 3600 + unnest(generate_series(0, len(spl) - 1))) AS moment, level_id, unnest(spl) AS level
   FROM sound_levels
 ),
 seconds AS (
-  SELECT station_id, at, arg_max(level, level_id) AS level FROM items WHERE level IS NOT NULL AND NOT isnan(level) GROUP BY ALL
+  SELECT station_id, moment, arg_max(level, level_id) AS level FROM items WHERE level IS NOT NULL AND NOT isnan(level) GROUP BY ALL
 )"""
 _MARKED = """
 marked AS (
-  SELECT DISTINCT station_id, rec_date + to_seconds(hr * 3600 + secs + unnest(generate_series(0, len_s - 1))) AS at
+  SELECT DISTINCT station_id, rec_date + to_seconds(hr * 3600 + secs + unnest(generate_series(0, len_s - 1))) AS moment
   FROM manual WHERE audible AND len_s > 0
 )"""
 _LOWER_MEDIAN = "list_sort(list({0}) FILTER ({0} IS NOT NULL))[(count({0}) + 1) // 2]"
 
 _MEASURED = f"""{_EVENTS}, {_SECONDS},
-hours AS (SELECT station_id, date_trunc('hour', at) AS hour, {_LOWER_MEDIAN.format("level")} AS hour_db FROM seconds GROUP BY ALL),
+hours AS (SELECT station_id, date_trunc('hour', moment) AS hour, {_LOWER_MEDIAN.format("level")} AS hour_db FROM seconds GROUP BY ALL),
 measured AS (
   SELECT e.station_id, event_id, count(*) AS measured_s, max(level) AS max_spl,
-    arg_min(s.at, (-level, s.at)) AS max_ts, 10 * log10(sum(pow(10, level / 10))) AS sel
-  FROM events e JOIN seconds s ON s.station_id = e.station_id AND s.at >= e.at - INTERVAL 30 SECOND AND s.at < e.at + INTERVAL 30 SECOND
+    arg_min(s.moment, (-level, s.moment)) AS max_ts, 10 * log10(sum(pow(10, level / 10))) AS sel
+  FROM events e JOIN seconds s ON s.station_id = e.station_id AND s.moment >= e.moment - INTERVAL 30 SECOND AND s.moment < e.moment + INTERVAL 30 SECOND
   GROUP BY ALL
 ),
 overflights_measured AS (
   SELECT m.*, hour_db, max_spl - hour_db AS rise_db
   FROM measured m JOIN events e USING (station_id, event_id)
-  LEFT JOIN hours h ON h.station_id = e.station_id AND h.hour = date_trunc('hour', e.at)
+  LEFT JOIN hours h ON h.station_id = e.station_id AND h.hour = date_trunc('hour', e.moment)
 )"""
 
 MEASURED_OVERFLIGHTS_SQL = f"WITH {_MEASURED} SELECT * FROM overflights_measured"
@@ -565,8 +565,8 @@ GROUP BY station_id HAVING count(*) >= 3 AND count(DISTINCT slant_m) >= 2"""
 
 NATURAL_AMBIENT_SQL = f"""WITH {_MANUAL}, {_SECONDS}, {_MARKED},
 heard AS (
-  SELECT s.station_id, CAST(hour(s.at) AS INTEGER) AS hr, level, CASE WHEN m.at IS NULL THEN level END AS free
-  FROM seconds s LEFT JOIN marked m ON m.station_id = s.station_id AND m.at = s.at
+  SELECT s.station_id, CAST(hour(s.moment) AS INTEGER) AS hr, level, CASE WHEN m.moment IS NULL THEN level END AS free
+  FROM seconds s LEFT JOIN marked m ON m.station_id = s.station_id AND m.moment = s.moment
 )
 SELECT station_id, hr, count(*) AS measured_s, count(free) AS free_s,
   {_LOWER_MEDIAN.format("level")} AS all_db, {_LOWER_MEDIAN.format("free")} AS free_db
@@ -574,13 +574,13 @@ FROM heard GROUP BY station_id, hr"""
 
 AUDIBLE_TIME_SQL = f"""WITH {_MANUAL}, {_MARKED},
 recorded AS (
-  SELECT station_id, rec_date, rec_date + to_seconds(hr * 3600 + unnest(generate_series(0, 3599))) AS at
+  SELECT station_id, rec_date, rec_date + to_seconds(hr * 3600 + unnest(generate_series(0, 3599))) AS moment
   FROM (SELECT DISTINCT station_id, rec_date, hr FROM recording_hours)
 ),
-flagged AS (SELECT r.*, m.at IS NOT NULL AS mark FROM recorded r LEFT JOIN marked m ON m.station_id = r.station_id AND m.at = r.at),
+flagged AS (SELECT r.*, m.moment IS NOT NULL AS mark FROM recorded r LEFT JOIN marked m ON m.station_id = r.station_id AND m.moment = r.moment),
 runs AS (
   SELECT station_id, rec_date, count(*) AS n FROM (
-    SELECT *, epoch(at) - row_number() OVER (PARTITION BY station_id, rec_date ORDER BY at) AS run FROM flagged WHERE NOT mark
+    SELECT *, epoch(moment) - row_number() OVER (PARTITION BY station_id, rec_date ORDER BY moment) AS run FROM flagged WHERE NOT mark
   ) GROUP BY station_id, rec_date, run
 )
 SELECT f.station_id, f.rec_date, count(*) AS recorded_s, count(*) FILTER (mark) AS audible_s,
@@ -606,9 +606,9 @@ FROM trips JOIN numbers USING (flight_id, operator_code, trip)"""
 MISNUMBERED_ANNOTATIONS_SQL = f"""WITH {_MANUAL}, {_EVENTS},
 boxes AS (SELECT row_number() OVER () AS box, *, rec_date + to_seconds(hr * 3600 + secs) AS begins FROM manual),
 met AS (
-  SELECT box, e.event_id AS passed, abs(2 * date_diff('second', begins, e.at) - len_s) AS away
+  SELECT box, e.event_id AS passed, abs(2 * date_diff('second', begins, e.moment) - len_s) AS away
   FROM boxes b JOIN events e ON e.station_id = b.station_id
-    AND e.at BETWEEN begins - INTERVAL 60 SECOND AND begins + to_seconds(len_s + 60)
+    AND e.moment BETWEEN begins - INTERVAL 60 SECOND AND begins + to_seconds(len_s + 60)
 )
 SELECT station_id, rec_date, hr, secs, len_s, src_id, user_name, event_id,
   (SELECT count(*) FROM met m WHERE m.box = b.box) AS candidates,
@@ -625,7 +625,8 @@ tags AS (SELECT station_id, event_id, try_strptime(tag_date, '%Y-%m-%d %H:%M:%S'
 waits AS (
   SELECT s.station_id, s.event_id, seeded_at, count(t.station_id) > 0 AS done,
     date_diff('second', seeded_at, min(tagged_at) FILTER (tagged_at >= seeded_at)) / 86400.0 AS days
-  FROM seeded s LEFT JOIN tags t ON t.station_id = s.station_id AND t.event_id = s.event_id GROUP BY ALL
+  FROM seeded s LEFT JOIN tags t ON t.station_id = s.station_id AND t.event_id = s.event_id
+  GROUP BY s.station_id, s.event_id, seeded_at
 )
 SELECT station_id, count(*) AS events, count(*) FILTER (done) AS annotated, count(*) FILTER (done) / count(*) AS share,
   {_LOWER_MEDIAN.format("days")} AS median_days, max(days) AS max_days, min(seeded_at) FILTER (NOT done) AS oldest_open
