@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosonic.session import materialize
 
-LEVELS = ("s1", "s2", "s3", "s4")
+#: Parts into which the paths of one host are dealt when they meet what is known of the host.
+SPREAD = 16
 
 
 class Rule(NamedTuple):
@@ -46,45 +47,102 @@ def filter_urls(
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``blocked_share``.
 
-    The longest rule that fits decides (ties: the later by name).  Pages under rules are also the labels
-    of a path-template tree: below each host, a path segment whose values recur
-    less than ``repeats`` times on average becomes a wildcard, and branches whose
-    blocked share lies within ``similar`` standard errors of their host's are merged.  Pages
-    without a rule are blocked when their template's blocked share exceeds
-    ``reject``; shares are smoothed by ``prior`` pages at the host's share, and
-    that by as many at the overall share.  Null urls have an empty host and path
-    and are judged the same way.  Existing columns of the added names are replaced.
+    The longest rule that fits decides (ties: the later by name).  Pages under rules
+    are also the labels of a path-template tree (see :func:`path_templates`).  Pages
+    without a rule are blocked when the blocked share of their branch exceeds
+    ``reject``.  Null urls have an empty host and path and are judged the same way.
+    Existing columns of the added names are replaced, all others are kept.
     """
     added = ("host", "path", "rule", "verdict", "template", "blocked_share")
-    judged = with_host_and_path(pages.drop(*added)).withColumn("_match", _matched(rules))
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    judged = judged.withColumns({name: F.coalesce(F.get(parts, F.lit(i)), F.lit("")) for i, name in enumerate(LEVELS)})
-    label = F.when(F.col("_match.verdict") == "block", 1).when(F.col("_match").isNotNull(), 0)
-    paths = judged.groupBy("host", *LEVELS).agg(
+    kept = pages.drop(*added)
+    page = F.struct(*(kept[c] for c in kept.columns)).alias("page")
+    judged = with_host_and_path(kept.select(page, kept["url"])).withColumn("match", _matched(rules))
+    label = F.when(F.col("match.verdict") == "block", 1).when(F.col("match").isNotNull(), 0)
+    paths = judged.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.count(label).alias("labelled"), F.coalesce(F.sum(label), F.lit(0)).alias("blocked")
     )
-    tree = materialize(paths.withColumn("template", F.lit("")), "url-paths")
-    for name in LEVELS:
-        branches = tree.groupBy("host", "template").agg(F.sum("pages").alias("_pages"), F.approx_count_distinct(name).alias("_values"))
-        tree = tree.join(branches, ["host", "template"])
-        segment = F.when(F.col(name) == "", "").when(F.col("_pages") < repeats * F.col("_values"), "/*").otherwise(F.concat(F.lit("/"), name))
-        # Written per level, as each level reads the one above twice.
-        tree = materialize(tree.withColumn("template", F.concat("template", segment)).drop("_pages", "_values"), "url-tree")
-    sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    overall = tree.agg(*sums).select((F.coalesce("blocked", F.lit(0)) / F.greatest("labelled", F.lit(1))).alias("all_share")).first()
-    hosts = tree.groupBy("host").agg(*sums)
-    hosts = hosts.select("host", ((F.col("blocked") + prior * overall.all_share) / (F.col("labelled") + prior)).alias("host_share"))
-    leaves = tree.groupBy("host", "template").agg(*sums).join(hosts, "host")
-    share = F.col("blocked") / F.greatest("labelled", F.lit(1))
-    error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / F.greatest("labelled", F.lit(1)))
-    alike = F.abs(share - F.col("host_share")) <= similar * error
-    leaves = leaves.withColumn("merged", F.when(alike | (F.col("labelled") == 0), "/**").otherwise(F.col("template")))
-    purity = leaves.groupBy("host", "merged", "host_share").agg(*sums)
-    purity = purity.select("host", "merged", ((F.col("blocked") + prior * F.col("host_share")) / (F.col("labelled") + prior)).alias("blocked_share"))
-    known = tree.select("host", *LEVELS, "template").join(leaves.select("host", "template", "merged"), ["host", "template"])
-    known = known.join(purity, ["host", "merged"]).select("host", *LEVELS, F.col("merged").alias("template"), "blocked_share")
-    verdict = F.coalesce("_match.verdict", F.when(F.col("blocked_share") > reject, "block").otherwise("allow"))
-    kept = [c for c in pages.columns if c not in added]
-    return judged.join(known, ["host", *LEVELS]).select(
-        *kept, "host", "path", F.col("_match.rule").alias("rule"), verdict.alias("verdict"), "template", "blocked_share"
+    known = path_templates(materialize(paths, "url-paths"), repeats, similar, prior)
+    verdict = F.coalesce("match.verdict", F.when(F.col("blocked_share") > reject, "block").otherwise("allow"))
+    return judged.join(known, ["host", "path"]).select(
+        "page.*", "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"), "template", "blocked_share"
     )
+
+
+def path_templates(paths: DataFrame, repeats: float, similar: float, prior: float) -> DataFrame:
+    """The template and blocked share of every path: ``host``, ``path``, ``template``, ``blocked_share``.
+
+    ``paths`` are distinct, with their ``pages``, ``labelled`` and ``blocked`` counts.
+    Each host's tree grows segment by segment, as deep as its paths differ.  Below
+    a branch, segments that recur less than ``repeats`` times on average become a
+    wildcard.  Branches side by side whose blocked shares lie within ``similar``
+    standard errors of each other are merged.  A branch's share is smoothed by
+    ``prior`` pages at the share of the branch above, so one without labels takes
+    that of the nearest labelled branch.
+    """
+    sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
+    overall = paths.agg(*sums).select((F.coalesce("blocked", F.lit(0)) / F.greatest("labelled", F.lit(1))).alias("share")).first().share
+    hosts = paths.groupBy("host").agg(*sums)
+    hosts = hosts.select("host", _smoothed(F.lit(overall), prior).alias("share"))
+    parts = F.filter(F.split("path", "/"), lambda s: s != "")
+    tree = _met(paths.withColumn("parts", parts), hosts, ["host"]).withColumn("template", F.lit(""))
+    done, depth = [], 0
+    while True:
+        segment = F.get("parts", F.lit(depth))
+        nodes = tree.groupBy("host", "template").agg(
+            F.sum("pages").alias("all_pages"), F.approx_count_distinct(segment).alias("values"), (F.min("path") < F.max("path")).alias("parted")
+        )
+        tree = _met(tree, nodes, ["host", "template"])
+        wild = F.col("all_pages") < repeats * F.col("values")
+        branch = F.when(segment.isNull(), "").when(wild, "/*").otherwise(F.concat(F.lit("/"), segment))
+        # Written per level, as each level reads the one above several times.
+        tree = materialize(tree.withColumn("branch", branch).drop("all_pages", "values"), "url-tree")
+        # A branch that holds a single path, or a path that ends here, is told apart no further.
+        ended = ~F.col("parted") | (F.col("branch") == "")
+        left = F.when(F.col("branch") == "", F.col("template")).otherwise(F.concat("template", F.lit("/**")))
+        done.append(tree.where(ended).select("host", "path", left.alias("template"), F.col("share").alias("blocked_share")))
+        tree = tree.where(~ended)
+        if tree.isEmpty():
+            break
+        shares = _branch_shares(tree, similar, prior)
+        tree = _met(tree.drop("share"), shares, ["host", "template", "branch"])
+        tree = tree.withColumn("template", F.concat("template", "branch")).drop("branch", "parted")
+        depth += 1
+    out = done[0]
+    for level in done[1:]:
+        out = out.union(level)
+    return out
+
+
+def _branch_shares(tree: DataFrame, similar: float, prior: float) -> DataFrame:
+    """The blocked share of every branch (``host``, ``template``, ``branch``), branches with like shares taken together.
+
+    Shares are rounded to hundredths first, so that no more than 101 meet per
+    node; ordered, they part where neighbours differ by more than chance.
+    """
+    sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
+    node = ["host", "template"]
+    branches = tree.groupBy(*node, "branch", "share").agg(*sums)
+    branches = branches.withColumn("step", F.when(F.col("labelled") > 0, F.round(100 * F.col("blocked") / F.col("labelled"))))
+    steps = branches.where("labelled > 0").groupBy(*node, "step", "share").agg(*sums)
+    order = Window.partitionBy(*node).orderBy("step")
+    n, before = F.col("labelled"), F.lag("labelled").over(order)
+    pooled = (F.col("blocked") + F.lag("blocked").over(order) + 1) / (n + before + 2)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / before))
+    apart = (F.col("step") - F.lag("step").over(order)) / 100 > similar * error
+    steps = steps.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("cluster", F.sum("apart").over(order))
+    cluster = Window.partitionBy(*node, "cluster")
+    steps = steps.withColumns({c: F.sum(c).over(cluster) for c in ("labelled", "blocked")})
+    steps = steps.select(*node, "step", _smoothed(F.col("share"), prior).alias("own"))
+    return branches.join(steps, [*node, "step"], "left").select(*node, "branch", F.coalesce("own", "share").alias("share"))
+
+
+def _smoothed(share: Column, prior: float) -> Column:
+    """The blocked share with ``prior`` more pages at a given share."""
+    return (F.col("blocked") + prior * share) / (F.col("labelled") + prior)
+
+
+def _met(paths: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
+    """Join paths with their node; the paths of one node are dealt to ``SPREAD`` join keys, as a host may hold most of them."""
+    dealt = paths.withColumn("deal", F.pmod(F.xxhash64("path"), F.lit(SPREAD)))
+    each = nodes.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return dealt.join(each, [*keys, "deal"]).drop("deal")

@@ -38,13 +38,17 @@ def test_archives_round_trip(spark):
 
 
 def test_ranges_own_each_record_once(spark):
-    pages = spark.createDataFrame([(i, "u", f"page {i} " * i) for i in range(60)], "page_id long, url string, html string").coalesce(1)
-    path = write_archives(pages).first().path
-    with open(path, "rb") as f:
-        data = f.read()
+    pages = spark.createDataFrame([(i, "u", f"page {i} " * i) for i in range(60)], "page_id long, url string, html string")
+    archives = []
+    for row in write_archives(pages).select("path").distinct().collect():
+        with open(row.path, "rb") as f:
+            archives.append(f.read())
     for step in (50, 333, 4096):
-        found = [r["page_id"] for a in range(0, len(data), step) for r in records(pa.BufferReader(data), a, min(a + step, len(data)))]
-        assert found == list(range(60))
+        found = [
+            r["page_id"] for data in archives for a in range(0, len(data), step)
+            for r in records(pa.BufferReader(data), a, min(a + step, len(data)))
+        ]
+        assert sorted(found) == list(range(60))
 
 
 def test_url_rules_and_templates(spark):
@@ -58,3 +62,19 @@ def test_url_rules_and_templates(spark):
     ]
     assert {r.verdict for r in rows[5:35]} == {"block"} and rows[-1].rule is None
     assert filter_urls(spark.createDataFrame([], "page_id long, url string"), rules).select(F.count("*")).first()[0] == 0
+
+
+def test_branches_decide_where_no_rule_does(spark):
+    # Made up: one host, whose shop is blocked and whose archive is allowed, four segments down.
+    host = "http://www.mixed.net/a/b/c"
+    rules = (Rule("block", "mixed.net", "/a/b/c/shop/buy/"), Rule("allow", "mixed.net", "/a/b/c/archive/day/"))
+    urls = [f"{host}/shop/buy/{i}" for i in range(40)] + [f"{host}/archive/day/{i}" for i in range(40)]
+    urls += [f"{host}/shop/gift/{i}" for i in range(9)] + [f"{host}/archive/month/{i}" for i in range(9)]
+    urls += ["http://deep.net" + "/x" * 300]
+    pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls)], "page_id long, url string, share string")
+    found = filter_urls(pages, rules)
+    assert found.columns[:3] == pages.columns
+    rows = {r.page_id: r for r in found.collect()}
+    assert len(rows) == len(urls) and {r.share for r in rows.values()} == {"kept"}
+    assert {rows[i].verdict for i in range(80, 89)} == {"block"} and {rows[i].verdict for i in range(89, 98)} == {"allow"}
+    assert all(rows[i].rule is None for i in range(80, 99)) and rows[80].template == "/a/b/c/shop/gift/*"
