@@ -226,8 +226,12 @@ def distinct_overflights(log: DataFrame) -> DataFrame:
 
 def reconcile_annotations(annotations: DataFrame, log: DataFrame) -> DataFrame:
     """Valid manual annotations joined to the saved overflight rows of their event."""
-    valid = valid_annotations(decode_source_ids(annotations)).where(F.col("valid"))
-    joined = valid.join(distinct_overflights(log).drop("approach_ts"), ["station_id", "event_id"])
+    return with_overflights(valid_annotations(decode_source_ids(annotations)), log)
+
+
+def with_overflights(checked: DataFrame, log: DataFrame) -> DataFrame:
+    """The valid rows of :func:`valid_annotations` joined to the saved overflight rows of their event."""
+    joined = checked.where(F.col("valid")).join(distinct_overflights(log).drop("approach_ts"), ["station_id", "event_id"])
     return joined.select(
         "station_id",
         "event_id",
@@ -252,8 +256,12 @@ def reconcile_annotations_compat(annotations: DataFrame, log: DataFrame) -> Data
 
 def reconciliation_report(annotations: DataFrame) -> DataFrame:
     """Per station with manual rows: how many match a placeholder and how many do not."""
-    valid = valid_annotations(decode_source_ids(annotations))
-    return valid.groupBy("station_id").agg(
+    return matching_counts(valid_annotations(decode_source_ids(annotations)))
+
+
+def matching_counts(checked: DataFrame) -> DataFrame:
+    """Per station, how many rows of :func:`valid_annotations` are valid and how many are not."""
+    return checked.groupBy("station_id").agg(
         F.count_if(F.col("valid")).cast("long").alias("matching"),
         F.count_if(~F.col("valid")).cast("long").alias("non_matching"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosonic.operators.fixes import DEFAULT_BUCKET_S, tag_fixes
-from aerosonic.plans.publish import origin_of, publish
+from aerosonic.session import write_table
 
 CLEAN_FIX_COLUMNS = [
     "fix_id", "flight_id", "ts", "altitude", "x", "y", "z", "operator_code", "received_at",
@@ -28,20 +28,19 @@ def ingest_gps_fixes(fixes: DataFrame, out_root: str, bucket_s: int = DEFAULT_BU
     The tagged fixes are written once (with their reason) and both outputs
     are split from that table, so the input is parsed and shuffled once.
     The clean table is partitioned by local day for time-pruned reads.
-    Returns the published tables; a rerun after a stop returns the same ones.
+    ``out_root`` is a new folder for this run.
     """
-    origin = origin_of(fixes, bucket_s=bucket_s)
-    tagged = publish(tag_fixes(fixes, bucket_s).drop("bucket"), out_root, "fixes_tagged", origin)
-    clean = publish(
+    tagged = write_table(tag_fixes(fixes, bucket_s).drop("bucket"), out_root, "fixes_tagged")
+    clean = write_table(
         tagged.where(F.col("reason").isNull())
         .select(*CLEAN_FIX_COLUMNS)
         .withColumn("day", F.to_date("ts"))
         .hint("rebalance", "day"),  # files follow the data's size, not tasks times days
-        out_root, "fixes_clean", origin, partition_by=["day"],
+        out_root, "fixes_clean", partition_by=("day",),
     ).select(*CLEAN_FIX_COLUMNS)
-    quarantine = publish(
+    quarantine = write_table(
         tagged.where(F.col("reason").isNotNull()).select(*fixes.columns, "ts", "reason"),
-        out_root, "fixes_quarantine", origin,
+        out_root, "fixes_quarantine",
     )
     counts = quarantine.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("failing_rows"))
     return {"clean": clean, "quarantine": quarantine, "counts": counts}
@@ -82,11 +81,10 @@ def ingest_flight_lines(lines: DataFrame, out_root: str) -> dict[str, DataFrame]
     Segments with a null coordinate stay in the segment table (values are
     kept as stored) and are also listed in the quarantine.
     """
-    origin = origin_of(lines)
-    segments = publish(line_segments(lines), out_root, "line_segments", origin)
-    quarantine = publish(
+    segments = write_table(line_segments(lines), out_root, "line_segments")
+    quarantine = write_table(
         segments.where(has_null_coordinate()).withColumn("reason", F.lit("null_coordinate")),
-        out_root, "line_segments_quarantine", origin,
+        out_root, "line_segments_quarantine",
     )
     return {"segments": segments.select(*SEGMENT_COLUMNS), "quarantine": quarantine}
 
@@ -104,9 +102,8 @@ def station_rejects(stations: DataFrame) -> DataFrame:
 
 def ingest_sound_stations(stations: DataFrame, out_root: str) -> dict[str, DataFrame]:
     """Write the usable stations and the rejected rows with their reason."""
-    origin = origin_of(stations)
     tagged = station_rejects(stations)
     cols = ["station_id", "x", "y", "z", "elevation", "site_name"]
-    usable = publish(tagged.where(F.col("reason").isNull()).select(*cols), out_root, "stations", origin)
-    rejects = publish(tagged.where(F.col("reason").isNotNull()).select(*cols, "reason"), out_root, "stations_rejected", origin)
+    usable = write_table(tagged.where(F.col("reason").isNull()).select(*cols), out_root, "stations")
+    rejects = write_table(tagged.where(F.col("reason").isNotNull()).select(*cols, "reason"), out_root, "stations_rejected")
     return {"stations": usable, "rejects": rejects}

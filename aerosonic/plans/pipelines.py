@@ -1,14 +1,13 @@
 """The three workflow jobs: extract overflights, seed placeholders, reconcile annotations.
 
-Each job reads its inputs, writes its tables once under an output root (see
-:mod:`aerosonic.plans.publish`), writes the per-station exchange files the
-annotation tool uses, and returns its main table.
+Each job reads its inputs, writes its tables and the per-station exchange files
+that the annotation tool uses to a new folder that the caller names, and returns
+the tables.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +15,12 @@ from pyspark.sql import functions as F
 from aerosonic.operators import annotations as ann
 from aerosonic.operators.overflights import extract_overflights
 from aerosonic.operators.quality import validate_inputs
-from aerosonic.plans.publish import origin_of, publish
+from aerosonic.session import write_table
 from aerosonic.sources import exchange
 
 log = logging.getLogger(__name__)
 
 
-def _fresh(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def run_extraction(
     fixes: DataFrame,
     stations: DataFrame,
@@ -38,13 +33,12 @@ def run_extraction(
     The input checks are reported (and logged when any row fails) but do not
     stop the job: failing fixes and stations are left out by the extraction.
     """
-    origin = origin_of(fixes, stations, lines, radius=radius)
-    report = publish(validate_inputs(fixes, lines, stations), out_root, "input_checks", origin)
+    report = write_table(validate_inputs(fixes, lines, stations), out_root, "input_checks")
     failing = report.where(F.col("failing_rows") > 0).collect()
     for r in failing:
         log.warning("%s: %d rows fail %s", r.input, r.failing_rows, r.check)
-    overflights = publish(extract_overflights(fixes, stations, radius), out_root, "overflights", origin)
-    files = exchange.write_overflights(overflights, _fresh(out_root, "overflight_files"))
+    overflights = write_table(extract_overflights(fixes, stations, radius), out_root, "overflights")
+    files = exchange.write_overflights(overflights, f"{out_root.rstrip('/')}/overflight_files")
     return {"overflights": overflights, "input_checks": report, "files": files}
 
 
@@ -66,12 +60,11 @@ def run_seeding(
     """
     require_event_column(log_table)
     log_table = ann.as_event_log(log_table)
-    origin = origin_of(log_table, recordings)
     events = ann.overflight_events(log_table)
-    placeholders = publish(ann.to_placeholders(ann.with_recording(events, recordings)),
-                           out_root, "placeholders", origin)
-    coverage = publish(ann.coverage_report(events, recordings), out_root, "coverage", origin)
-    files = exchange.write_annotations(placeholders, _fresh(out_root, "srcid_files"), unit)
+    placeholders = ann.to_placeholders(ann.with_recording(events, recordings))
+    placeholders = write_table(placeholders, out_root, "placeholders")
+    coverage = write_table(ann.coverage_report(events, recordings), out_root, "coverage")
+    files = exchange.write_annotations(placeholders, f"{out_root.rstrip('/')}/srcid_files", unit)
     return {"placeholders": placeholders, "coverage": coverage, "files": files}
 
 
@@ -88,11 +81,10 @@ def run_reconciliation(
     """
     require_event_column(log_table)
     log_table = ann.as_event_log(log_table)
-    origin = origin_of(annotations, log_table)
-    decoded = ann.decode_source_ids(annotations)
-    checked = ann.valid_annotations(decoded)
-    rejects = publish(checked.where(~F.col("valid")).drop("valid"), out_root, "rejected_annotations", origin)
-    report = publish(ann.reconciliation_report(annotations), out_root, "reconciliation_report", origin)
-    reconciled = publish(ann.reconcile_annotations(annotations, log_table), out_root, "annotated", origin)
-    files = exchange.write_annotated(reconciled, _fresh(out_root, "annotated_files"), unit)
+    checked = ann.valid_annotations(ann.decode_source_ids(annotations))
+    checked = write_table(checked, out_root, "checked_annotations")
+    rejects = write_table(checked.where(~F.col("valid")).drop("valid"), out_root, "rejected_annotations")
+    report = write_table(ann.matching_counts(checked), out_root, "reconciliation_report")
+    reconciled = write_table(ann.with_overflights(checked, log_table), out_root, "annotated")
+    files = exchange.write_annotated(reconciled, f"{out_root.rstrip('/')}/annotated_files", unit)
     return {"annotated": reconciled, "report": report, "rejects": rejects, "files": files}

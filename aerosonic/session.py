@@ -67,53 +67,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def file_state(spark: SparkSession, path: str) -> str:
-    """A file's size and time of last change, or nothing where it does not exist."""
-    fs, hadoop_path = _hadoop(spark, path)
-    if not fs.exists(hadoop_path):
-        return ""
-    status = fs.getFileStatus(hadoop_path)
-    return f"{status.getLen()} {status.getModificationTime()}"
-
-
-def read_small_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file (a pointer or marker), or None when it is absent."""
-    fs, hadoop_path = _hadoop(spark, path)
-    if not fs.exists(hadoop_path):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hadoop_path)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as parquet table ``name`` of a run's folder and return it read back.
 
-
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small text file: written beside ``path``, then moved into place.
-
-    Readers therefore never see a half-written file.  Fails if ``path`` exists.
+    Every run names a new folder: a table that exists already is an error, never
+    overwritten and never taken for this run's result.
     """
-    fs, hadoop_path = _hadoop(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(tmp, hadoop_path):
-        raise OSError(f"could not move {tmp} to {path}")
-
-
-def latest_small_text(spark: SparkSession, pattern: str) -> str | None:
-    """The content of the last (by name) file matching the glob ``pattern``, or None."""
-    fs, hadoop_path = _hadoop(spark, pattern)
-    found = fs.globStatus(hadoop_path)
-    if not found:
-        return None
-    last = max((st.getPath().toString() for st in found), default=None)
-    return read_small_text(spark, last) if last else None
+    path = f"{root.rstrip('/')}/{name}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

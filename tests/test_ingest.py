@@ -1,17 +1,19 @@
-"""Ingest jobs: every row is either clean or quarantined with a reason, and reruns reuse the output."""
+"""Ingest jobs: every row is either clean or quarantined with a reason, and every run writes its own tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aerosonic.plans import ingest
 from aerosonic.sources import tables as tb
 
 
-def test_fix_ingest_accounts_for_every_row_and_reruns_idempotently(spark, data_root):
+def test_fix_ingest_accounts_for_every_row_and_reruns_elsewhere(spark, data_root):
     folder = os.path.join(data_root, "odd")
     raw = tb.gps_fixes(spark, folder)
     out = tempfile.mkdtemp(prefix="run-")
@@ -23,8 +25,10 @@ def test_fix_ingest_accounts_for_every_row_and_reruns_idempotently(spark, data_r
     assert "repeated" in reasons and "bad_time" in reasons
     ids = {r.fix_id for r in clean.select("fix_id").collect()}
     assert not ids & {r.fix_id for r in quarantine.select("fix_id").collect()}
-    # A rerun into the same output root (as after a stop) returns the published tables.
-    again = ingest.ingest_gps_fixes(raw, out)
+    # Another run names another folder; an existing table is neither overwritten nor taken for its result.
+    with pytest.raises(AnalysisException, match="already exists"):
+        ingest.ingest_gps_fixes(raw, out)
+    again = ingest.ingest_gps_fixes(raw, tempfile.mkdtemp(prefix="run-"))
     assert {r.fix_id for r in again["clean"].select("fix_id").collect()} == ids
     counts = {r.reason: r.failing_rows for r in first["counts"].collect()}
     assert sum(counts.values()) == quarantine.count()

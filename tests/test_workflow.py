@@ -1,4 +1,4 @@
-"""The three workflow stages chained, republishing, and text that needs quoting.  All rows are made up."""
+"""The three workflow stages chained, runs kept apart, and text that needs quoting.  All rows are made up."""
 
 from __future__ import annotations
 
@@ -27,10 +27,16 @@ def test_extraction_feeds_seeding_and_reconciliation(spark, sf001, out_dir):
     assert done.select("station_id", "event_id").distinct().count() == seeded.select("station_id", "src_id").distinct().count()
 
 
-def test_other_parameters_are_published_anew(spark, sf001, out_dir):
-    near, far = _extract(spark, sf001, out_dir, 2000.0).count(), _extract(spark, sf001, out_dir, 20000.0).count()
+def test_each_run_computes_its_own_tables(spark, sf001, out_dir):
+    near, far = (_extract(spark, sf001, f"{out_dir}/{r}", r).count() for r in (2000.0, 20000.0))
     assert near < far
-    assert _extract(spark, sf001, out_dir, 2000.0).count() == near
+    assert _extract(spark, sf001, f"{out_dir}/again", 2000.0).count() == near
+    log = tables.overflight_log(spark, sf001)
+    late = F.udf(lambda s: None if s is None else "X" + s)
+    for number, change in enumerate((F.udf(lambda s: s), late)):
+        changed = log.withColumn("station_id", change("station_id"))
+        seeded = run_seeding(changed, tables.recording_hours(spark, sf001), f"{out_dir}/function-{number}")["placeholders"]
+        assert (seeded.count() > 0) == (number == 0)
 
 
 def test_overflight_files_keep_quotes_separators_and_empty_text(spark, out_dir):
