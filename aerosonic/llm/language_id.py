@@ -73,7 +73,9 @@ class LanguageModel:
     """Suffix automata of one text sample per language.
 
     A transition stores the next state's row and, in the lowest bit, whether
-    the phrase had to end before this character.
+    the phrase had to end before this character.  The ``alphabet`` commonest letters
+    of all samples have codes of their own and all others share one, which blurs
+    scripts of many signs.
     """
 
     def __init__(self, samples: dict[str, str], alphabet: int = 250) -> None:

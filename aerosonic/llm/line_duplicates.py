@@ -1,27 +1,37 @@
 """Fuzzy duplicate lines: character-shingle MinHash, banding, exact Jaccard, union-find.
 
-Everything runs as column expressions inside the JVM.  A shingle begins at every
-byte of a line, so every part of it counts alike in any script, with or without
-blanks.  Equal lines meet in the first aggregation; only lines that share a band
-with a different line are compared at all.
+A shingle is eight bytes of a line and one begins at every byte, so every part of a
+line counts alike in any script, with or without blanks.  Lines that share a band
+are gathered into blocks and compared there on their whole shingle sets; only the
+links that join separate groups leave a block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosonic.llm.components import connected_components
-from aerosonic.session import bounded_broadcast, materialize
+from aerosonic.llm.near_duplicates import _block_pairs
+from aerosonic.llm.wordhash import mix, text_bytes, text_slices
+from aerosonic.session import bounded_broadcast, materialize, ship_package
 
 #: A shingle's length in bytes of UTF-8: eight ASCII characters, or between two and three ideographs.
 SHINGLE_BYTES = 8
-#: Line keys or buckets (up to three numbers each) that may be sent to every executor; more are joined by a shuffle.
+#: Text handled at once by a task.
+SLICE_BYTES = 1 << 19
+#: Bucket keys that may be sent to every executor; more are joined by a shuffle.
 SENT_KEYS = 2_000_000
-#: Lines of a bucket that are compared with as many others in one task.
-PART_LINES = 4096
-#: The columns that hold a set's parity bits.
-PARITIES = [f"parity{i}" for i in range(16)]
+#: What a line weighs in a block beside its shingles; bounds the lines of a block.
+LINE_WEIGHT = 64
+#: Text (and weight of lines) that small blocks hold when put together.
+PACKED_BYTES = 1 << 16
+#: Shingles of more lines than this are counted by a matrix product, the others pair by pair.
+FEW_LINES = 32
 
 
 def duplicate_lines(
@@ -41,68 +51,50 @@ def duplicate_lines(
     alone, since they only part paragraphs.  Null and empty texts have no lines to
     drop; rows that repeat an id and a text lose the same lines.
     """
-    spark = documents.sparkSession
+    ship_package(documents.sparkSession)
     lines = _lines(documents, id_column, text_column)
-    count = bands * band_rows
-    minima = [F.min(_permuted(F.col("h"), i)).alias(f"m{i}") for i in range(count)]
-    band = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * band_rows + r}" for r in range(band_rows))) for b in range(bands)))
-    signed = materialize(_shingles(lines).groupBy("key").agg(*minima).select("key", band.alias("bands")), "line-bands")
-
-    entries = signed.select("key", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    shared = bounded_broadcast(materialize(shared, "line-shared"), SENT_KEYS)
-    members = materialize(entries.join(shared, "bucket"), "line-buckets")
-    candidates = members.select("key").distinct()
-    sets = lines.join(bounded_broadcast(candidates, SENT_KEYS), "key").groupBy("key").agg(F.min("line").alias("line"))
-    sets = materialize(sets.select("key", _shingle_set("line").alias("shingles")), "line-shingles")
-
-    # Every member meets both ends of its bucket; the ends differ from band to band.
-    ends = members.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
-    links = materialize(_confirmed(ends.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")), sets, percent), "line-links")
-    roots = connected_components(links)
-    # Members that the ends left in different groups are compared among themselves.
-    rooted = members.select("bucket", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
-    rooted = rooted.select("bucket", "key", F.coalesce("root", "key").alias("root"))
-    split = rooted.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.count("*").alias("n"))
-    rest = rooted.join(split.where("r0 < r1 and n > 2"), "bucket").select("bucket", "key", "root", "n")
-    parities = sets.join(rest.select("key").distinct(), "key").select("key", F.explode("shingles").alias("h")).groupBy("key").agg(*_parities(F.col("h")))
-    late = _links_across(materialize(rest.join(sets, "key").join(parities, "key"), "line-rest"), percent)
-    roots = connected_components(links.union(late))
-
-    group = lines.select("id", "text_hash", "line_no", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
-    group = group.select("id", "text_hash", "line_no", F.coalesce("root", "key").alias("root"))
-    group = materialize(group, "line-groups")
+    id_type = lines.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, text_hash long, line_no int, node long, n_shingles long, bands array<long>"
+    signed = materialize(lines.mapInArrow(_signer(bands, band_rows), schema), "line-bands")
+    entries = signed.select("node", F.explode("bands").alias("bucket"))
+    # Most lines share no bucket with a different one and go no further.
+    shared = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = bounded_broadcast(materialize(shared.where("low < high").select("bucket"), "line-shared"), SENT_KEYS)
+    candidates = materialize(entries.join(shared, "bucket").select("node").distinct(), "line-candidates")
+    met = signed.select("node", "n_shingles", "bands").join(candidates, "node", "left_semi")
+    blocks, pairs = _block_pairs(met)
+    texts = lines.select(F.col("key").alias("node"), "line").join(blocks, "node")
+    texts = materialize(texts.groupBy("node", "block").agg(F.min("line").alias("line")), "line-texts")
+    texts, pairs = _packed(texts, pairs)
+    sides = pairs.select("block", "other", F.explode(F.array_distinct(F.array("block", "other"))).alias("side"))
+    gathered = sides.join(texts.withColumnRenamed("block", "side"), "side")
+
+    def compare(table: pa.Table) -> pa.Table:
+        left = table.column("side").to_numpy() == table.column("block").to_numpy()
+        nodes = table.column("node").to_numpy()
+        a, b = _spanning_links(table.column("line").combine_chunks(), left, percent)
+        return pa.table({"a": nodes[a], "b": nodes[b]})
+
+    roots = connected_components(gathered.groupBy("block", "other").applyInArrow(compare, "a long, b long"))
+    group = signed.select("id", "text_hash", "line_no", "node").join(roots, "node", "left")
+    group = materialize(group.select("id", "text_hash", "line_no", F.coalesce("root", "node").alias("root")), "line-groups")
     place = F.struct("id", "text_hash", "line_no")
     first = group.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return group.join(first, "root").where(~place.eqNullSafe(F.col("first"))).select("id", "text_hash", "line_no").distinct()
 
 
-def _shingles(lines: DataFrame) -> DataFrame:
-    """A row (``key``, ``h``) with the hash of every shingle of every line; a line shorter than one is its own.
-
-    Places are bytes, since a byte is found at once and a character is not.
-    """
-    places = lines.select("key", F.col("line").cast("binary").alias("line"), F.explode(_places("line")).alias("at"))
-    return places.select("key", F.xxhash64(F.substring(F.col("line"), F.col("at"), F.lit(SHINGLE_BYTES))).alias("h"))
-
-
-def _places(line: str) -> Column:
-    """Where the shingles of a line begin, in bytes from 1."""
-    return F.sequence(F.lit(1), F.greatest(F.octet_length(line) - (SHINGLE_BYTES - 1), F.lit(1)))
-
-
-def _shingle_set(line: str) -> Column:
-    """The distinct shingles of a line, as 32-bit hashes to keep the written sets small."""
-    data = F.col(line).cast("binary")
-    return F.array_distinct(F.transform(_places(line), lambda at: F.hash(F.substring(data, at, F.lit(SHINGLE_BYTES)))))
-
-
-def _permuted(h: Column, number: int) -> Column:
-    """A 32-bit rank of a hash under one of many orders: its bits turned, then flipped by a mask."""
-    turn = (number * 11) % 63 + 1
-    turned = F.shiftleft(h, turn).bitwiseOR(F.shiftrightunsigned(h, 64 - turn))
-    mask = (number + 1) * 0x9E3779B97F4A7C15 % 2**63
-    return F.shiftrightunsigned(turned.bitwiseXOR(F.lit(mask)), 32)
+def _packed(texts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put small blocks together, as most hold a few lines and every comparison has its price."""
+    weight = F.sum(F.octet_length("line") + LINE_WEIGHT).alias("weight")
+    sizes = texts.groupBy("block").agg(weight)
+    small = F.col("weight") < PACKED_BYTES // 8
+    packs = -(-(sizes.where(small).agg(F.sum("weight")).first()[0] or 1) // PACKED_BYTES)
+    pack = F.when(small, F.xxhash64(F.lit("pack"), F.pmod("block", F.lit(packs)))).otherwise(F.col("block"))
+    packs = materialize(sizes.select("block", pack.alias("pack")), "line-packs")
+    texts = texts.join(packs, "block").select("node", F.col("pack").alias("block"), "line")
+    ends = pairs.join(packs, "block").join(packs.toDF("other", "other_pack"), "other")
+    ends = ends.select(F.least("pack", "other_pack").alias("block"), F.greatest("pack", "other_pack").alias("other"))
+    return texts, ends.distinct()
 
 
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -115,57 +107,99 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of line keys whose full shingle sets are similar enough."""
-    left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
-    return pairs.distinct().join(left, "a").join(right, "b").where(_similar("left", "right", percent)).select("a", "b")
-
+def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of every line as numbers, in order, and each line's first index.
 
-def _links_across(rest: DataFrame, percent: int) -> DataFrame:
-    """Similar lines of one bucket that have different roots.
-
-    A bucket is cut into parts of about ``PART_LINES`` lines and every two parts
-    meet in a join key of their own, so a large bucket is spread over many tasks.
-    The comparison is part of the join: only links leave it.
+    A line shorter than a shingle is its own only one.
     """
-    parts = F.ceil(F.col("n") / PART_LINES).cast("int")
-    dealt = rest.withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int")).withColumn("each", F.sequence(F.lit(0), parts - 1))
-    met = dealt.withColumn("with", F.explode("each"))
-    meeting = F.xxhash64("bucket", F.least("part", "with"), F.greatest("part", "with")).alias("meeting")
-    columns = ["bucket", "part", "key", "root", "shingles", *PARITIES]
-    one = met.where("part <= with").select(meeting, *columns)
-    other = met.where("with <= part").select(meeting, *(F.col(c).alias(f"other_{c}") for c in columns))
-    near = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITIES), F.lit(0))
-    sizes = F.size("shingles") + F.size("other_shingles")
-    apart = (
-        (one["meeting"] == other["meeting"])
-        & (F.col("bucket") == F.col("other_bucket"))
-        & (F.col("root") != F.col("other_root"))
-        & ((F.col("part") != F.col("other_part")) | (F.col("key") < F.col("other_key")))
-        & ((100 + percent) * near <= (100 - percent) * sizes)
-    )
-    return one.join(other, apart & _similar("shingles", "other_shingles", percent)).select(
-        F.col("key").alias("a"), F.col("other_key").alias("b")
-    )
-
-
-def _parities(h: Column) -> list[Column]:
-    """1024 bits per set of distinct hashes: whether an odd number of them falls on each.
-
-    Two sets differ in at least as many elements as their bits differ, so most
-    dissimilar pairs are told apart without reading the sets, and no similar one is lost.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
-    lane = F.shiftright(h, 6).bitwiseAND(len(PARITIES) - 1)
-    return [F.bit_xor(F.when(lane == i, bit).otherwise(F.lit(0).cast("long"))).alias(name) for i, name in enumerate(PARITIES)]
-
-
-def _similar(left: str, right: str, percent: int) -> Column:
-    """Whether two sets share enough; sizes are compared first, as that is cheap."""
-    common = F.size(F.array_intersect(left, right))
-    sizes = 100 * F.least(F.size(left), F.size(right)) >= percent * F.greatest(F.size(left), F.size(right))
-    return sizes & (100 * common >= percent * (F.size(left) + F.size(right) - common))
+    data, starts = text_bytes(lines)
+    padded = np.concatenate([data, np.zeros(2 * SHINGLE_BYTES, np.uint8)])
+    every = np.empty(len(data), np.uint64)
+    for shift in range(min(SHINGLE_BYTES, len(data))):
+        wanted = len(every[shift::SHINGLE_BYTES])
+        every[shift::SHINGLE_BYTES] = padded[shift : shift + wanted * SHINGLE_BYTES].view(np.uint64)
+    sizes = np.diff(starts)
+    counts = np.maximum(sizes - (SHINGLE_BYTES - 1), 1)
+    first = np.concatenate([[0], np.cumsum(counts)])
+    short = np.flatnonzero(sizes < SHINGLE_BYTES)
+    every[starts[short]] &= (np.uint64(1) << (8 * sizes[short]).astype(np.uint64)) - np.uint64(1)
+    return every[np.arange(first[-1]) + np.repeat(starts[:-1] - first[:-1], counts)], first
+
+
+def _signer(bands: int, band_rows: int):
+    draw = np.random.default_rng(41)
+    orders = draw.integers(0, 2**31, bands * band_rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    weight = draw.integers(0, 2**62, band_rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    number = mix(np.arange(1, bands + 1, dtype=np.uint64))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "line", SLICE_BYTES):
+                shingles, first = _shingles(part.column("line"))
+                ranks = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
+                least = [np.minimum.reduceat(ranks * order, first[:-1]) for order in orders]
+                signature = mix(np.stack(least, axis=1).astype(np.uint64)).reshape(-1, bands, band_rows)
+                keys = mix((signature * weight).sum(axis=2) + number).view(np.int64)
+                offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * bands)
+                own = [part.column(c) for c in ("id", "text_hash", "line_no", "key")]
+                size = pa.array(np.diff(first) + LINE_WEIGHT)
+                yield pa.RecordBatch.from_arrays(
+                    [*own, size, pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
+                    ["id", "text_hash", "line_no", "node", "n_shingles", "bands"],
+                )
+
+    return sign
+
+
+def _spanning_links(lines: pa.Array, left: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
+    """Index pairs of a spanning forest of the similar pairs between ``left`` lines and the others, or among all if all are left."""
+    shingles, first = _shingles(lines)
+    owner = np.repeat(np.arange(len(lines)), np.diff(first))
+    order = np.lexsort((owner, shingles))
+    shingles, owner = shingles[order], owner[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
+    shingles, owner = shingles[new], owner[new]
+    sizes = np.bincount(owner, minlength=len(lines))
+    common = _common_counts(shingles, owner, len(lines))
+    near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    if not left.all():
+        near &= left[:, None] != left[None, :]
+    fresh = np.ones(len(lines), dtype=bool)
+    a: list[int] = []
+    b: list[int] = []
+    for seed in range(len(lines)):
+        reached = [seed] if fresh[seed] else []
+        fresh[seed] = False
+        while reached:
+            node = reached.pop()
+            found = np.flatnonzero(near[node] & fresh)
+            fresh[found] = False
+            a += [node] * len(found)
+            b += found.tolist()
+            reached += found.tolist()
+    return a, b
+
+
+def _common_counts(shingles: np.ndarray, owner: np.ndarray, lines: int) -> np.ndarray:
+    """How many distinct shingles every two lines share; the input is sorted by shingle."""
+    number = np.cumsum(np.concatenate([[0], shingles[1:] != shingles[:-1]])) if len(shingles) else np.zeros(0, np.int64)
+    held = np.bincount(number)[number] if len(number) else number
+    many = held > FEW_LINES
+    column = np.unique(number[many], return_inverse=True)[1]
+    matrix = np.zeros((lines, int(column.max(initial=-1)) + 1), np.float32)
+    matrix[owner[many], column] = 1
+    common = (matrix @ matrix.T).astype(np.int32)
+    few = (held > 1) & ~many
+    number, owner = number[few], owner[few]
+    pairs = [np.zeros(0, np.int64)]
+    for apart in range(1, FEW_LINES):
+        same = number[apart:] == number[:-apart]
+        if not same.any():
+            break
+        pairs.append(owner[:-apart][same] * lines + owner[apart:][same])
+    counted = np.bincount(np.concatenate(pairs), minlength=lines * lines).reshape(lines, lines)
+    return common + counted + counted.T
 
 
 def without_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -46,7 +46,8 @@ def learn_lexicon(labelled: DataFrame, smallest_share: float = 0.004, odds: floa
     counts = counts.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     ratio = ((F.col("t") + 0.5) / (toxic + 1)) / ((F.col("c") + 0.5) / (clean + 1))
     taken = counts.where((F.col("t") >= max(5, smallest_share * toxic)) & (ratio >= odds))
-    return sorted({r.word for r in taken.orderBy(F.desc("t"), "word").limit(2000).collect()} | set(INSULTS))
+    # The share bounds how many words there can be: a text holds few of them.
+    return sorted({r.word for r in taken.select("word").collect()} | set(INSULTS))
 
 
 def toxicity_features(texts: DataFrame, lexicon: list[str]) -> DataFrame:
@@ -121,7 +122,8 @@ def score_toxicity(
     ``labels`` holds the rows to learn from (``id_column``, ``toxic`` 0 or 1);
     others are ignored, and an id labelled twice with different values is toxic.
     The lexicon is learnt from at most ``sample_rows`` texts of each class, chosen by a hash of the id;
-    four fifths of all labelled rows fit the trees and the rest calibrate them.
+    four fifths of all labelled rows fit the trees and the rest calibrate them; where these are too
+    few to hold both classes, all rows do both.
     Null and empty texts have all features 0.  With no label of one class every score is 0.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
@@ -136,11 +138,14 @@ def score_toxicity(
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     labelled = materialize(assembled.join(known, "id").select("id", "features", "toxic"), "toxicity-training")
     fold = F.pmod(F.xxhash64(F.lit(11), "id"), F.lit(5))
+    training, held_back = labelled.where(fold > 0), labelled.where(fold == 0)
+    if min(part.select("toxic").distinct().count() for part in (training, held_back)) < 2:
+        training = held_back = labelled
     trees = GBTClassifier(
         labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=7, predictionCol="tree_class"
-    ).fit(labelled.where(fold > 0))
+    ).fit(training)
     calibrated = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="toxic", predictionCol="score").fit(
-        trees.transform(labelled.where(fold == 0)).select("probability", F.col("toxic").cast("double"))
+        trees.transform(held_back).select("probability", F.col("toxic").cast("double"))
     )
     scored = calibrated.transform(trees.transform(assembled))
     return scored.select("id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
