@@ -374,6 +374,21 @@ def nearest_station(fixes: DataFrame, stations: DataFrame, cell: float = 5000.0)
     return met.withColumn("_b", _nearest_of(F.col("near"))).select(*_nearest_columns("_b"))
 
 
+#: Join keys over which the fixes of one (station, flight) are spread.
+SALTS = 32
+
+
+def _beside_closest(approaches: DataFrame, in_range: DataFrame) -> DataFrame:
+    """In-range fixes with their flight's closest point, dealt to ``SALTS`` tasks per (station, flight).
+
+    The one row of each pair is repeated per salt, so that a flight name with very
+    many fixes in range never meets it in a single task.
+    """
+    dealt = in_range.withColumn("_salt", F.pmod(F.xxhash64("fix_id"), F.lit(SALTS)).cast("int"))
+    each = approaches.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(each, ["station_id", "flight_id", "_salt"])
+
+
 def match_fixes(approaches: DataFrame, in_range: DataFrame) -> DataFrame:
     """Pair each closest point with its flight's in-range fixes.
 
@@ -383,7 +398,7 @@ def match_fixes(approaches: DataFrame, in_range: DataFrame) -> DataFrame:
     """
     ap = approaches.select("station_id", "flight_id", "cx", "cy", "cz")
     fx = in_range.select("station_id", "flight_id", "fix_id", "x", "y", "z")
-    joined = fx.join(ap, ["station_id", "flight_id"])
+    joined = _beside_closest(ap, fx)
     h = horizontal_distance(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
     return joined.select(
         "station_id",
@@ -395,9 +410,6 @@ def match_fixes(approaches: DataFrame, in_range: DataFrame) -> DataFrame:
     )
 
 
-SALTS = 32
-
-
 def nearest_fixes(
     approaches: DataFrame, in_range: DataFrame, k: int = 2, carry: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -412,9 +424,8 @@ def nearest_fixes(
     own = [c for c in carry if c not in ("x", "y", "z")]
     fx = in_range.select("station_id", "flight_id", "fix_id", "x", "y", "z", *own)
     d = distance_3d(F.col("x"), F.col("y"), F.col("z"), F.col("cx"), F.col("cy"), F.lit(0.0))
-    ranked = fx.join(ap, ["station_id", "flight_id"]).withColumn("dist_m", d)
+    salted = _beside_closest(ap, fx).withColumn("dist_m", d)
     pair, order = ["station_id", "flight_id"], ["dist_m", "fix_id"]
-    salted = ranked.withColumn("_salt", F.pmod(F.xxhash64("fix_id"), F.lit(SALTS)))
     part = Window.partitionBy(*pair, "_salt").orderBy(*order)
     best = salted.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= k)
     return (

@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerosonic.operators import annotations as ann
 from aerosonic.operators.fixes import counted_fixes
 from aerosonic.operators.overflights import extract_overflights, radius_sweep
 from aerosonic.operators.segments import build_segments
-from aerosonic.operators.spatial import clip_segments, closest_approach, usable_stations
+from aerosonic.operators.spatial import clip_segments, closest_approach, match_fixes, nearest_fixes, usable_stations
 from aerosonic.sources import tables as tb
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -66,3 +67,19 @@ def test_fix_scan_reads_only_needed_columns(approach_plan):
     assert fix_scans
     for s in fix_scans:
         assert "tracker_file" not in s and "operator_code" not in s and "received_at" not in s
+
+
+def test_a_hot_flight_meets_its_closest_point_in_many_tasks(spark):
+    # Made up: every fix in range belongs to one station and one flight.
+    near = spark.range(5000).selectExpr("'S' AS station_id", "'TRK' AS flight_id", "id AS fix_id", "double(id) AS x", "0d AS y", "0d AS z")
+    closest = spark.createDataFrame([("S", "TRK", 7.2, 0.0, 0.0)], "station_id string, flight_id string, cx double, cy double, cz double")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        tasks = match_fixes(closest, near).groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 4 and max(t["count"] for t in tasks) < 2500
+        assert [r.fix_id for r in nearest_fixes(closest, near).orderBy("rank").collect()] == [7, 8]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
