@@ -63,7 +63,7 @@ def duplicate_lines(
     candidates = materialize(entries.join(shared, "bucket").select("node").distinct(), "line-candidates")
     met = signed.select("node", "n_shingles", "bands").join(candidates, "node", "left_semi")
     blocks, pairs = _block_pairs(met)
-    texts = lines.select(F.col("key").alias("node"), "line").join(blocks, "node")
+    texts = lines.select(F.col("key").alias("node"), "line").join(bounded_broadcast(blocks, SENT_KEYS), "node")
     texts = materialize(texts.groupBy("node", "block").agg(F.min("line").alias("line")), "line-texts")
     texts, pairs = _packed(texts, pairs)
     sides = pairs.select("block", "other", F.explode(F.array_distinct(F.array("block", "other"))).alias("side"))
@@ -84,10 +84,12 @@ def duplicate_lines(
 
 
 def _packed(texts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Put small blocks together, as most hold a few lines and every comparison has its price."""
+    """Put small blocks that meet no other together, as most hold a few lines and every comparison has its price."""
+    pairs = materialize(pairs, "line-pairs")
+    apart = pairs.where("block != other").select(F.explode(F.array("block", "other")).alias("block"), F.lit(True).alias("meets")).distinct()
     weight = F.sum(F.octet_length("line") + LINE_WEIGHT).alias("weight")
-    sizes = texts.groupBy("block").agg(weight)
-    small = F.col("weight") < PACKED_BYTES // 8
+    sizes = texts.groupBy("block").agg(weight).join(apart, "block", "left")
+    small = (F.col("weight") < PACKED_BYTES // 8) & F.col("meets").isNull()
     packs = -(-(sizes.where(small).agg(F.sum("weight")).first()[0] or 1) // PACKED_BYTES)
     pack = F.when(small, F.xxhash64(F.lit("pack"), F.pmod("block", F.lit(packs)))).otherwise(F.col("block"))
     packs = materialize(sizes.select("block", pack.alias("pack")), "line-packs")
