@@ -19,6 +19,12 @@ BOX_S = 60
 _HOUR = ["station_id", "hour_no"]
 
 
+def hour_median() -> Column:
+    """The lower median of an hour's measured seconds in ``spl``, null where none was."""
+    measured = F.array_sort(F.array_compact("spl"))
+    return F.try_element_at(measured, F.greatest(F.floor((F.size(measured) + 1) / 2).cast("int"), F.lit(1)))
+
+
 def latest_levels(levels: DataFrame) -> DataFrame:
     """One row per measured station hour (``station_id``, ``hour_no``, ``spl``), the newest reading of each second.
 
@@ -54,9 +60,7 @@ def measure_overflights(log: DataFrame, levels: DataFrame, box_s: int = BOX_S) -
         F.least(F.col("begin") + box_s - first, F.lit(HOUR_S)).cast("int").alias("end"),
     )
     needed = levels.withColumn("hour_no", hour_number()).join(pieces.select(*_HOUR).distinct(), _HOUR, "left_semi")
-    measured = F.array_sort(F.array_compact("spl"))
-    median = F.try_element_at(measured, F.greatest(F.floor((F.size(measured) + 1) / 2).cast("int"), F.lit(1)))
-    met = pieces.join(latest_levels(needed).withColumn("hour_db", median), _HOUR)
+    met = pieces.join(latest_levels(needed).withColumn("hour_db", hour_median()), _HOUR)
 
     def second(level: Column, place: Column) -> Column:
         return F.when(level.isNotNull(), F.struct(level.alias("level"), (-(first + F.col("start") + place)).alias("before")))

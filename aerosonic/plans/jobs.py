@@ -19,7 +19,7 @@ from aerosonic.operators import line_overflights
 from aerosonic.operators import overflights as ov
 from aerosonic.operators import quality as qa
 from aerosonic.operators import segments as sg
-from aerosonic.operators import sound, trips
+from aerosonic.operators import noise, sound, tracks, trips
 from aerosonic.operators import spatial as sp
 from aerosonic.plans import ingest, pipelines, season
 from aerosonic.session import scratch_path
@@ -497,6 +497,35 @@ def audible_time(spark: SparkSession, d: str) -> DataFrame:
     return audibility.audible_time(tb.srcid_annotations(spark, d), tb.recording_hours(spark, d))
 
 
+def trace_noise_events(spark: SparkSession, d: str) -> DataFrame:
+    """Every loud period at a station and the saved overflight behind it, if any."""
+    return noise.trace_noise_events(tb.sound_levels(spark, d), tb.overflight_log(spark, d), tb.srcid_annotations(spark, d))
+
+
+def check_station_clocks(spark: SparkSession, d: str) -> DataFrame:
+    """Per station, the seconds by which its recorder's clock is off the GPS clock."""
+    return noise.check_station_clocks(tb.overflight_log(spark, d), tb.sound_levels(spark, d))
+
+
+# ----------------------------------------------------------------- tracks
+
+
+def remove_gps_glitches(spark: SparkSession, d: str) -> DataFrame:
+    """The fixes without those at places the aircraft could not have reached; the removed ones are written beside them."""
+    clean = tracks.remove_glitches(tb.gps_fixes(spark, d), scratch_path(spark, "clean-tracks"))["fixes"]
+    return clean.select("fix_id", "flight_id", "ts", "altitude", "x", "y", "z", "operator_code", "tracker_file", "received_at")
+
+
+def map_air_traffic(spark: SparkSession, d: str) -> DataFrame:
+    """Trips, distance and time flown in every square kilometre."""
+    return tracks.map_air_traffic(tracks.trip_segments(tb.gps_fixes(spark, d)))
+
+
+def list_visits(spark: SparkSession, d: str) -> DataFrame:
+    """Every separate stay of an aircraft within reach of a station."""
+    return tracks.list_visits(tracks.trip_segments(tb.gps_fixes(spark, d)), tb.stations(spark, d), RADIUS_M)
+
+
 # ----------------------------------------------------------------- checks and the whole season
 
 

@@ -660,7 +660,110 @@ SELECT station_id, flight_id, event_id, approach_ts, slant_m,
 FROM numbered n"""
 
 
+NOISE_EVENTS_SQL = f"""WITH {_MANUAL}, {_MARKED}, {_MEASURED},
+loud AS (
+  SELECT s.station_id, s.moment, level, m.moment IS NOT NULL AS mark
+  FROM seconds s JOIN hours h ON h.station_id = s.station_id AND h.hour = date_trunc('hour', s.moment)
+  LEFT JOIN marked m ON m.station_id = s.station_id AND m.moment = s.moment
+  WHERE {_round("(level - hour_db)", 3)} >= 6
+),
+steps AS (
+  SELECT *, coalesce(date_diff('second', lag(moment) OVER w, moment) > 10, true) AS begins
+  FROM loud WINDOW w AS (PARTITION BY station_id ORDER BY moment)
+),
+noise AS (
+  SELECT station_id, min(moment) AS start_ts, max(moment) AS end_ts, count(*) AS loud_s, max(level) AS max_spl,
+    arg_min(moment, (-level, moment)) AS max_ts, bool_or(mark) AS marked
+  FROM (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY station_id ORDER BY moment) AS n FROM steps)
+  GROUP BY station_id, n
+)
+SELECT *, (
+  SELECT arg_min(e.event_id, (abs(date_diff('second', max_ts, e.moment)), e.event_id)) FROM events e
+  WHERE e.station_id = n.station_id AND e.moment BETWEEN start_ts - INTERVAL 60 SECOND AND end_ts + INTERVAL 60 SECOND
+) AS event_id
+FROM noise n"""
+
+CLOCK_SHIFTS_SQL = f"""WITH {_EVENTS}, {_SECONDS},
+totals AS (SELECT station_id, count(*) AS events FROM events GROUP BY station_id),
+scores AS (
+  SELECT e.station_id, CAST(date_diff('second', e.moment, s.moment) AS INTEGER) AS shift_s, count(*) AS measured, avg(level) AS score_db
+  FROM events e JOIN seconds s ON s.station_id = e.station_id
+    AND s.moment BETWEEN e.moment - INTERVAL 3900 SECOND AND e.moment + INTERVAL 3900 SECOND
+  GROUP BY ALL
+),
+counting AS (SELECT s.* FROM scores s JOIN totals t USING (station_id) WHERE 2 * measured >= events),
+best AS (
+  SELECT * FROM counting c WHERE score_db > (SELECT max(score_db) FROM counting o WHERE o.station_id = c.station_id) - 0.000001
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY abs(shift_s), shift_s) = 1
+)
+SELECT t.station_id, events, b.shift_s, coalesce(b.measured, 0) AS measured, b.score_db, z.score_db AS unshifted_db
+FROM totals t LEFT JOIN best b USING (station_id) LEFT JOIN counting z ON z.station_id = t.station_id AND z.shift_s = 0"""
+
+_WITHOUT_GLITCHES = f"""{COUNTED_FIXES_SQL},
+around AS (
+  SELECT *, lag(ts) OVER w AS ta, lag(x) OVER w AS xa, lag(y) OVER w AS ya, lead(ts) OVER w AS tb, lead(x) OVER w AS xb, lead(y) OVER w AS yb
+  FROM counted WINDOW w AS (PARTITION BY flight_id, tracker_file ORDER BY ts, fix_id)
+),
+clean AS (
+  SELECT * FROM around WHERE NOT coalesce(
+    sqrt((x-xa)*(x-xa) + (y-ya)*(y-ya)) > 340 * date_diff('second', ta, ts)
+    AND sqrt((xb-x)*(xb-x) + (yb-y)*(yb-y)) > 340 * date_diff('second', ts, tb)
+    AND NOT sqrt((xb-xa)*(xb-xa) + (yb-ya)*(yb-ya)) > 340 * date_diff('second', ta, tb), false)
+)"""
+
+FIXES_WITHOUT_GLITCHES_SQL = f"""WITH {_WITHOUT_GLITCHES}
+SELECT fix_id, flight_id, ts, altitude, x, y, z, operator_code, tracker_file, received_at FROM clean"""
+
+_TRIP_SEGMENTS = f"""trip_ids AS ({TRIPS_OF_FIXES_SQL}),
+{_WITHOUT_GLITCHES.replace("counted AS (", "counted_raw AS (").replace("FROM counted WINDOW", "FROM counted_raw WINDOW")},
+counted AS (SELECT c.* REPLACE (t.trip_id AS flight_id) FROM clean c JOIN trip_ids t USING (fix_id)),
+{SEGMENTS_SQL}"""
+
+# Cuts every segment wherever it crosses a grid line and places each part by its middle.
+AIR_TRAFFIC_SQL = f"""WITH {_TRIP_SEGMENTS}, {SEGMENT_KINEMATICS_SQL},
+cuts AS (
+  SELECT fix_id0, 0.0 AS u FROM kin UNION SELECT fix_id0, 1.0 FROM kin
+  UNION SELECT fix_id0, (1000.0 * k - x0) / (x1 - x0) FROM (
+    SELECT *, unnest(generate_series(CAST(ceil(least(x0, x1) / 1000) AS BIGINT), CAST(floor(greatest(x0, x1) / 1000) AS BIGINT))) AS k FROM kin WHERE x0 <> x1)
+  UNION SELECT fix_id0, (1000.0 * k - y0) / (y1 - y0) FROM (
+    SELECT *, unnest(generate_series(CAST(ceil(least(y0, y1) / 1000) AS BIGINT), CAST(floor(greatest(y0, y1) / 1000) AS BIGINT))) AS k FROM kin WHERE y0 <> y1)
+),
+parts AS (SELECT fix_id0, u AS ua, lead(u) OVER (PARTITION BY fix_id0 ORDER BY u) AS ub FROM cuts),
+placed AS (
+  SELECT flight_id, x0 + (x1 - x0) * (ua + ub) / 2 AS px, y0 + (y1 - y0) * (ua + ub) / 2 AS py, (ub - ua) * length_m AS m, (ub - ua) * dt_s AS s
+  FROM kin JOIN parts USING (fix_id0) WHERE length_m > 0.001 AND (ub - ua) * length_m > 0.001
+  UNION ALL SELECT flight_id, x0, y0, length_m, dt_s FROM kin WHERE length_m <= 0.001
+)
+SELECT CAST(floor(px / 1000) AS BIGINT) AS cell_x, CAST(floor(py / 1000) AS BIGINT) AS cell_y,
+  count(DISTINCT flight_id) AS trips, sum(m) AS flown_m, sum(s) AS flown_s
+FROM placed GROUP BY ALL"""
+
+VISITS_SQL = f"""WITH {_TRIP_SEGMENTS}, {USABLE_STATIONS_SQL}, {clipped_sql(RADIUS_M)},
+stretches AS (
+  SELECT *, date_diff('second', t0, t1) AS dt,
+    coalesce(lag(fix_id1) OVER w = fix_id0 AND lag(hi) OVER w = 1 AND lo = 0, false) AS goes_on,
+    sqrt((cx-sx)*(cx-sx) + (cy-sy)*(cy-sy) + (cz-sz)*(cz-sz)) AS away,
+    sqrt((cx-sx)*(cx-sx) + (cy-sy)*(cy-sy) + pow(alt0 + (alt1 - alt0) * u - elevation, 2)) AS slant
+  FROM near WINDOW w AS (PARTITION BY station_id, flight_id ORDER BY t0, fix_id0)
+),
+numbered AS (SELECT *, sum(CAST(NOT goes_on AS INTEGER)) OVER (PARTITION BY station_id, flight_id ORDER BY t0, fix_id0) AS visit_no FROM stretches),
+ends AS (
+  SELECT station_id, flight_id AS trip_id, CAST(visit_no AS INTEGER) AS visit_no,
+    arg_min(struct_pack(t := t0, s := lo * dt), (t0, fix_id0)) AS a, arg_max(struct_pack(t := t0, s := hi * dt), (t0, fix_id0)) AS b,
+    arg_min(struct_pack(t := t0, s := u * dt, slant := slant), (away, t0, fix_id0)) AS c
+  FROM numbered GROUP BY ALL
+)
+SELECT station_id, trip_id, visit_no, a.t + to_seconds(CAST(floor(a.s) AS BIGINT)) AS enter_ts, b.t + to_seconds(CAST(floor(b.s) AS BIGINT)) AS exit_ts,
+  date_diff('second', a.t, b.t) + b.s - a.s AS stay_s, c.t + to_seconds(CAST(floor(c.s) AS BIGINT)) AS approach_ts, {_round("c.slant")} AS slant_m
+FROM ends"""
+
+
 REFERENCE_SQL = {
+    "trace_noise_events": NOISE_EVENTS_SQL,
+    "check_station_clocks": CLOCK_SHIFTS_SQL,
+    "remove_gps_glitches": FIXES_WITHOUT_GLITCHES_SQL,
+    "map_air_traffic": AIR_TRAFFIC_SQL,
+    "list_visits": VISITS_SQL,
     "measure_overflights": MEASURED_OVERFLIGHTS_SQL,
     "fit_level_by_distance": LEVEL_BY_DISTANCE_SQL,
     "natural_ambient": NATURAL_AMBIENT_SQL,
