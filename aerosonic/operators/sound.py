@@ -6,14 +6,16 @@ join; only the medians over a season count single seconds, combined on the map s
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosonic.functions.timeparse import epoch_seconds, parse_iso_local_time
-from aerosonic.operators.annotations import overflight_events
+from aerosonic.operators.annotations import overflight_events, reconcile_annotations
 from aerosonic.operators.audibility import HOUR_S, free_spans, hour_number, whole_hour
 from aerosonic.operators.overflights import lower_median
-from aerosonic.session import materialize
+from aerosonic.session import materialize, ship_package
 
 BOX_S = 60
 _HOUR = ["station_id", "hour_no"]
@@ -91,6 +93,12 @@ def unmeasured_events(log: DataFrame, measured: DataFrame) -> DataFrame:
     return overflight_events(log).join(measured.select("station_id", "event_id"), ["station_id", "event_id"], "left_anti")
 
 
+def _event_slants(log: DataFrame) -> DataFrame:
+    first = F.min(F.struct(parse_iso_local_time(F.col("approach_time")).alias("at"), "slant_m"))
+    slants = log.where(F.col("approach_time").isNotNull()).groupBy("station_id", "event_id").agg(first.alias("first"))
+    return slants.select("station_id", "event_id", F.col("first.slant_m").alias("slant_m"))
+
+
 def fit_level_by_distance(log: DataFrame, levels: DataFrame) -> DataFrame:
     """Per station, the least-squares line of peak level over the logarithm of slant distance.
 
@@ -98,10 +106,7 @@ def fit_level_by_distance(log: DataFrame, levels: DataFrame) -> DataFrame:
     tie; distances of 0 or less are left out.  Stations need three events at two
     distances.  ``r2`` is null where every event was equally loud.
     """
-    first = F.min(F.struct(parse_iso_local_time(F.col("approach_time")).alias("at"), "slant_m"))
-    slants = log.where(F.col("approach_time").isNotNull()).groupBy("station_id", "event_id").agg(first.alias("first"))
-    slants = slants.select("station_id", "event_id", F.col("first.slant_m").alias("slant_m")).where("slant_m > 0")
-    events = measure_overflights(log, levels).join(slants, ["station_id", "event_id"])
+    events = measure_overflights(log, levels).join(_event_slants(log).where("slant_m > 0"), ["station_id", "event_id"])
     x, y = F.log10("slant_m"), F.col("max_spl")
     fits = events.groupBy("station_id").agg(
         F.count("*").alias("events"),
@@ -113,6 +118,59 @@ def fit_level_by_distance(log: DataFrame, levels: DataFrame) -> DataFrame:
     return fits.where((F.col("events") >= 3) & F.col("spread")).drop("spread")
 
 
+def _logistic_fit(x: np.ndarray, events: np.ndarray, heard: np.ndarray) -> tuple[float, float]:
+    """Intercept and slope of greatest likelihood, by Newton steps halved while they lose more than rounding."""
+    middle, spread = np.average(x, weights=events), np.ptp(x)
+    basis = np.stack([np.ones_like(x), (x - middle) / spread])
+
+    def likelihood(beta: np.ndarray) -> float:
+        return float(heard @ (beta @ basis) - events @ np.logaddexp(0, beta @ basis))
+
+    beta = np.zeros(2)
+    for _ in range(200):
+        chance = np.exp(-np.logaddexp(0, -(beta @ basis)))
+        step = np.linalg.solve((basis * (events * chance * (1 - chance))) @ basis.T, basis @ (heard - events * chance))
+        while likelihood(beta + step) < likelihood(beta) - 1e-9:
+            step /= 2
+        beta = beta + step
+        if np.abs(step).max() <= 1e-12 * (1 + np.abs(beta).max()):
+            break
+    slope = beta[1] / spread
+    return float(beta[0] - slope * middle), float(slope)
+
+
+def fit_audibility(annotations: DataFrame, log: DataFrame) -> DataFrame:
+    """How the chance of hearing an aircraft falls with its distance, per station and for all (``*``).
+
+    Fits p = 1 / (1 + exp(-(intercept + slope_km * km))) to the events that analysts
+    annotated; an event counts as audible if any of its annotations does.  Groups
+    whose audible and inaudible events lie wholly apart in distance have no finite fit and
+    are left out.  ``half_m`` is the distance at which every second aircraft is heard.
+
+    Events are counted per distance before they are fitted.  Saved distances are whole
+    metres within reach of a station, so a fit reads some thousand rows at most,
+    however many events there are.
+    """
+    annotated = reconcile_annotations(annotations, log).groupBy("station_id", "event_id").agg(F.max("audible").alias("heard"))
+    events = annotated.join(_event_slants(log), ["station_id", "event_id"]).where(F.col("slant_m").isNotNull())
+    groups = events.select(F.explode(F.array("station_id", F.lit("*"))).alias("station_id"), "slant_m", F.col("heard").cast("int"))
+    counts = groups.groupBy("station_id", "slant_m").agg(F.count("*").alias("events"), F.sum("heard").alias("audible"))
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("slant_m")
+        heard, missed = rows.slant_m[rows.audible > 0], rows.slant_m[rows.audible < rows.events]
+        if heard.empty or missed.empty or heard.max() <= missed.min() or heard.min() >= missed.max():
+            return pd.DataFrame(columns=["station_id", "events", "audible", "intercept", "slope_km"])
+        columns = (rows.slant_m / 1000, rows.events, rows.audible)
+        line = _logistic_fit(*(c.to_numpy(dtype=float) for c in columns))
+        return pd.DataFrame([(key[0], rows.events.sum(), rows.audible.sum(), *line)], columns=["station_id", "events", "audible", "intercept", "slope_km"])
+
+    ship_package(log.sparkSession)
+    fits = counts.groupBy("station_id").applyInPandas(fit, "station_id string, events long, audible long, intercept double, slope_km double")
+    falls = (F.col("slope_km") < 0) & (F.col("intercept") > 0)
+    return fits.withColumn("half_m", F.when(falls, -1000 * F.col("intercept") / F.col("slope_km")))
+
+
 def natural_ambient(levels: DataFrame, annotations: DataFrame) -> DataFrame:
     """Per station and hour of day, the median level with and without the seconds in which aircraft were audible."""
     hours = latest_levels(levels).join(free_spans(annotations), _HOUR, "left")

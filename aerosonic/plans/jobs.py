@@ -487,6 +487,11 @@ def fit_level_by_distance(spark: SparkSession, d: str) -> DataFrame:
     return sound.fit_level_by_distance(tb.overflight_log(spark, d), tb.sound_levels(spark, d))
 
 
+def fit_audibility(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and over all, how the chance of hearing an aircraft falls with its distance."""
+    return sound.fit_audibility(tb.srcid_annotations(spark, d), tb.overflight_log(spark, d))
+
+
 def natural_ambient(spark: SparkSession, d: str) -> DataFrame:
     """Per station and hour of day, the median sound level with and without audible aircraft."""
     return sound.natural_ambient(tb.sound_levels(spark, d), tb.srcid_annotations(spark, d))
