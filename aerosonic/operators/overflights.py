@@ -17,6 +17,7 @@ from aerosonic.operators.spatial import (
     clip_segments,
     closest_approach,
     clipped_sql,
+    search_extent,
     usable_stations,
 )
 from aerosonic.schemas import OVERFLIGHT_COLUMNS
@@ -68,8 +69,9 @@ def approaches_from_fixes(
     bucket_s: int = DEFAULT_BUCKET_S,
 ) -> DataFrame:
     """Closest approach per (station, flight) from raw fixes and raw stations."""
-    segments = build_segments(counted_fixes(fixes, bucket_s))
-    clipped = clip_segments(segments, usable_stations(stations), radius)
+    usable = usable_stations(stations)
+    segments = build_segments(counted_fixes(fixes, bucket_s), extent=search_extent(usable, radius))
+    clipped = clip_segments(segments, usable, radius)
     return closest_approach(clipped)
 
 
@@ -150,7 +152,7 @@ def radius_sweep(
     aggregate per (station, flight, radius) finds every closest approach.
     """
     usable = usable_stations(stations)
-    segments = build_segments(counted_fixes(fixes, bucket_s))
+    segments = build_segments(counted_fixes(fixes, bucket_s), extent=search_extent(usable, max(radii)))
     widest = clip_segments(segments, usable, max(radii)).drop("lo", "hi")
     per_radius = widest.withColumn("radius_m", F.explode(F.array(*[F.lit(float(r)) for r in radii])))
     lo, hi = clip_interval(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosonic.functions.geometry import compass_bearing, horizontal_distance
@@ -36,7 +36,18 @@ def _flatten(df: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def build_segments(counted: DataFrame, keep_walk: bool = True) -> DataFrame:
+def _meets(extent: tuple[float, float, float, float]) -> Column:
+    """Whether the box around a step from ``p`` to ``n`` touches (xmin, xmax, ymin, ymax)."""
+    inside = [
+        (F.least(f"p.{axis}", f"n.{axis}") <= high) & (F.greatest(f"p.{axis}", f"n.{axis}") >= low)
+        for axis, low, high in (("x", *extent[:2]), ("y", *extent[2:]))
+    ]
+    return inside[0] & inside[1]
+
+
+def build_segments(
+    counted: DataFrame, keep_walk: bool = True, extent: tuple[float, float, float, float] | None = None
+) -> DataFrame:
     """Join each flight's consecutive counted fixes, ordered by (time, fix_id).
 
     ``counted`` comes from :func:`aerosonic.operators.fixes.counted_fixes` and
@@ -48,6 +59,9 @@ def build_segments(counted: DataFrame, keep_walk: bool = True) -> DataFrame:
     With ``keep_walk`` the per-bucket walk is written once under the
     checkpoint root, so its three consumers scan it instead of re-sorting the
     fixes, and a lost executor does not repeat the shuffle.
+
+    ``extent`` (xmin, xmax, ymin, ymax) leaves out segments that stay outside it before
+    anything is written.  Steps at the ends of a bucket may remain, as they stitch it.
     """
     walk = Window.partitionBy("flight_id", "bucket").orderBy("ts", "fix_id")
     point = F.struct(*_POINT)
@@ -58,6 +72,8 @@ def build_segments(counted: DataFrame, keep_walk: bool = True) -> DataFrame:
         F.lead(point).over(walk).alias("n"),
         (F.row_number().over(walk) == 1).alias("is_head"),
     )
+    if extent:
+        walked = walked.where(F.col("is_head") | F.col("n").isNull() | _meets(extent))
     if keep_walk:
         walked = materialize(walked, "fix-walk")
     inner = walked.where(F.col("n").isNotNull()).select("flight_id", "p", "n")

@@ -88,6 +88,11 @@ def station_extent(stations: DataFrame, margin: float) -> tuple[float, float, fl
     return (row[0] - margin, row[1] + margin, row[2] - margin, row[3] + margin)
 
 
+def search_extent(stations: DataFrame, radius: float) -> tuple[float, float, float, float]:
+    """The box outside which no track can reach a station's disc."""
+    return station_extent(stations, radius + 1.0)
+
+
 def _axis_range(a: F.Column, d: F.Column, lo: float, hi: float) -> tuple[F.Column, F.Column]:
     """The u range for which a + u*d lies in [lo, hi] (Liang-Barsky, one axis)."""
     t1 = F.try_divide(F.lit(lo) - a, d)
@@ -117,7 +122,7 @@ def clip_segments(
     segment into an unbounded number of grid pieces.
     """
     cell = float(cell or 2 * radius)
-    xmin, xmax, ymin, ymax = station_extent(stations, radius + 1.0)
+    xmin, xmax, ymin, ymax = search_extent(stations, radius)
     dx = F.col("x1") - F.col("x0")
     dy = F.col("y1") - F.col("y0")
     ux_lo, ux_hi = _axis_range(F.col("x0"), dx, xmin, xmax)

@@ -68,14 +68,15 @@ def remove_glitches(fixes: DataFrame, out_root: str) -> dict[str, DataFrame]:
     }
 
 
-def trip_segments(fixes: DataFrame) -> DataFrame:
+def trip_segments(fixes: DataFrame, extent: tuple[float, float, float, float] | None = None) -> DataFrame:
     """Segments between the consecutive fixes of each trip, glitches left out; ``flight_id`` is the trip's id.
 
     Trips are told apart before glitches go, so removals never join or part them.
+    Segments outside ``extent`` may be left out, see :func:`aerosonic.operators.segments.build_segments`.
     """
     trips = split_trips(fixes).select("fix_id", "trip_id")
     kept = flag_glitches(fixes).where("NOT glitch").join(trips, "fix_id")
-    return build_segments(kept.withColumn("flight_id", F.col("trip_id")))
+    return build_segments(kept.withColumn("flight_id", F.col("trip_id")), extent=extent)
 
 
 def _crossing(start: Column, step: Column, cell: Column, size: float) -> tuple[Column, Column]:

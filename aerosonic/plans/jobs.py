@@ -48,7 +48,8 @@ def _segments(spark, d):
 
 
 def _clipped(spark, d, radius=RADIUS_M):
-    return sp.clip_segments(_segments(spark, d), _stations(spark, d), radius)
+    stations = _stations(spark, d)
+    return sp.clip_segments(sg.build_segments(_counted(spark, d), extent=sp.search_extent(stations, radius)), stations, radius)
 
 
 def _approaches(spark, d, radius=RADIUS_M):
@@ -528,7 +529,8 @@ def map_air_traffic(spark: SparkSession, d: str) -> DataFrame:
 
 def list_visits(spark: SparkSession, d: str) -> DataFrame:
     """Every separate stay of an aircraft within reach of a station."""
-    return tracks.list_visits(tracks.trip_segments(tb.gps_fixes(spark, d)), tb.stations(spark, d), RADIUS_M)
+    near = sp.search_extent(_stations(spark, d), RADIUS_M)
+    return tracks.list_visits(tracks.trip_segments(tb.gps_fixes(spark, d), near), tb.stations(spark, d), RADIUS_M)
 
 
 # ----------------------------------------------------------------- checks and the whole season

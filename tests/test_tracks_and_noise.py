@@ -12,6 +12,9 @@ from collections import defaultdict
 
 from aerosonic import schemas
 from aerosonic.operators import noise, sound, tracks
+from aerosonic.operators.fixes import counted_fixes
+from aerosonic.operators.segments import build_segments
+from aerosonic.operators.spatial import clip_segments, search_extent
 from aerosonic.plans import jobs
 from aerosonic.sources import tables
 
@@ -69,6 +72,17 @@ def test_a_trip_that_starts_inside_leaves_and_returns_makes_two_visits(spark):
     assert seconds == [[0, 25, 0], [75, 130, 100]] and visits[1].slant_m == 0
 
 
+def test_segments_far_from_every_station_are_not_written(spark):
+    # One fix a second in a single bucket, passing the station from far west to far east.
+    fixes = counted_fixes(_fixes(spark, [(s, 1000 * (s - 25), 0) for s in range(50)]))
+    near = search_extent(_station(spark, 0, 0), 5000.0)
+    starts = sorted(r.x0 for r in build_segments(fixes, extent=near).collect())
+    # The first step remains, as it would stitch this bucket to the one before.
+    assert starts == [-25000.0, *(1000.0 * k for k in range(-6, 6))]
+    whole, cut = (clip_segments(build_segments(fixes, extent=e), _station(spark, 0, 0), 5000.0) for e in (None, near))
+    assert sorted(whole.collect()) == sorted(cut.collect())
+
+
 def _log(spark, *events):
     rows = [("S", f"F{e}", e, slant, str(at), *([0.0] * 5), None, 0.0, 0.0, 0.0) for e, at, slant in events]
     return spark.createDataFrame(rows, schemas.OVERFLIGHT_LOG)
