@@ -47,6 +47,11 @@ def test_every_window_is_partitioned(plans, job):
         assert spec.strip(), plans[job]
 
 
+def test_the_sweep_finds_its_approaches_once(plans):
+    # Counts and medians read the written approaches; neither joins the segments again.
+    assert "fix-walk" not in plans["sweep"] and "cx#" not in plans["sweep"]
+
+
 @pytest.fixture(scope="module")
 def approach_plan(spark, sf001):
     # The same operators as the extraction, without writing the fix walk, so
