@@ -17,7 +17,7 @@ from aerosonic.operators.fixes import DEFAULT_BUCKET_S, counted_fixes
 from aerosonic.operators.segments import build_segments, with_interval
 from aerosonic.operators.spatial import DEFAULT_RADIUS_M, clip_segments, usable_stations, with_closest_point
 from aerosonic.operators.trips import split_trips
-from aerosonic.session import materialize, write_table
+from aerosonic.session import materialize, spread, write_table
 
 MAX_SPEED_MPS = 340.0
 CELL_M = 1000.0
@@ -40,11 +40,15 @@ def flag_glitches(fixes: DataFrame, max_speed_mps: float = MAX_SPEED_MPS) -> Dat
     buckets = Window.partitionBy(*keys).orderBy("bucket")
     edges = edges.select(*keys, "bucket", F.lag("last").over(buckets).alias("_past"), F.lead("first").over(buckets).alias("_coming"))
     order = Window.partitionBy(*keys, "bucket").orderBy("ts", "fix_id")
-    near = counted.join(edges, [*keys, "bucket"]).select(
+    # Neighbours are found first, as the join can then use their order and sorts nothing again.
+    beside = spread(counted, *keys, "bucket").select(
+        "*", place.alias("_here"), F.lag(place).over(order).alias("_lag"), F.lead(place).over(order).alias("_lead")
+    )
+    near = beside.join(edges, [*keys, "bucket"]).select(
         *counted.columns,
-        place.alias("_here"),
-        F.coalesce(F.lag(place).over(order), "_past").alias("_before"),
-        F.coalesce(F.lead(place).over(order), "_coming").alias("_after"),
+        "_here",
+        F.coalesce("_lag", "_past").alias("_before"),
+        F.coalesce("_lead", "_coming").alias("_after"),
     )
 
     def impossible(a: str, b: str) -> Column:
