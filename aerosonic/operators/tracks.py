@@ -17,7 +17,7 @@ from aerosonic.operators.fixes import DEFAULT_BUCKET_S, counted_fixes
 from aerosonic.operators.segments import build_segments, with_interval
 from aerosonic.operators.spatial import DEFAULT_RADIUS_M, clip_segments, usable_stations, with_closest_point
 from aerosonic.operators.trips import split_trips
-from aerosonic.session import materialize, spread, write_table
+from aerosonic.session import materialize, spread, task_count, write_table
 
 MAX_SPEED_MPS = 340.0
 CELL_M = 1000.0
@@ -36,12 +36,13 @@ def flag_glitches(fixes: DataFrame, max_speed_mps: float = MAX_SPEED_MPS) -> Dat
     counted = materialize(counted_fixes(fixes), "counted-fixes")
     keys = ["flight_id", "tracker_file"]
     place = F.struct("ts", "fix_id", "x", "y")
-    edges = counted.groupBy(*keys, "bucket").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    dealt = spread(counted, *keys, "bucket")
+    edges = dealt.groupBy(*keys, "bucket").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     buckets = Window.partitionBy(*keys).orderBy("bucket")
     edges = edges.select(*keys, "bucket", F.lag("last").over(buckets).alias("_past"), F.lead("first").over(buckets).alias("_coming"))
     order = Window.partitionBy(*keys, "bucket").orderBy("ts", "fix_id")
     # Neighbours are found first, as the join can then use their order and sorts nothing again.
-    beside = spread(counted, *keys, "bucket").select(
+    beside = dealt.select(
         "*", place.alias("_here"), F.lag(place).over(order).alias("_lag"), F.lead(place).over(order).alias("_lead")
     )
     near = beside.join(edges, [*keys, "bucket"]).select(
@@ -78,9 +79,12 @@ def trip_segments(fixes: DataFrame, extent: tuple[float, float, float, float] |
     Trips are told apart before glitches go, so removals never join or part them.
     Segments outside ``extent`` may be left out, see :func:`aerosonic.operators.segments.build_segments`.
     """
+    # Both shuffles hold every fix, so their tasks grow in number with the fixes and not in size.
+    tasks = task_count(fixes)
     trips = split_trips(fixes).select("fix_id", "trip_id")
-    kept = flag_glitches(fixes).where("NOT glitch").join(trips, "fix_id")
-    return build_segments(kept.withColumn("flight_id", F.col("trip_id")), extent=extent)
+    kept = flag_glitches(fixes).where("NOT glitch").repartition(tasks, "fix_id").join(trips, "fix_id")
+    by_trip = kept.withColumn("flight_id", F.col("trip_id")).repartition(tasks, "flight_id", "bucket")
+    return build_segments(by_trip, extent=extent)
 
 
 def _crossing(start: Column, step: Column, cell: Column, size: float) -> tuple[Column, Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerosonic.functions.timeparse import seconds_between
 from aerosonic.operators.fixes import counted_fixes
-from aerosonic.session import materialize
+from aerosonic.session import materialize, spread
 
 TRIP_GAP_S = 3600
 
@@ -35,7 +35,7 @@ def split_trips(fixes: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
     trips = spans.where("begins = 1").select(*keys, "trip", "first")
     trips = trips.withColumn("trip_no", F.row_number().over(Window.partitionBy("flight_id").orderBy("first", "operator_code")))
     known = spans.select(*keys, "bucket", "trip").join(trips.drop("first"), [*keys, "trip"])
-    numbered = counted.join(known.drop("trip"), [*keys, "bucket"])
+    numbered = spread(counted, *keys, "bucket").join(known.drop("trip"), [*keys, "bucket"])
     return numbered.select(
         "fix_id", "flight_id", "operator_code", "ts", "trip_no", F.concat("flight_id", F.lit("#"), "trip_no").alias("trip_id")
     )

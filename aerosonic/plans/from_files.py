@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerosonic.operators.overflights import extract_overflights
 from aerosonic.operators.quality import select_stations
 from aerosonic.operators.spatial import DEFAULT_RADIUS_M
+from aerosonic.session import materialize
 from aerosonic.sources.shapefile import PLACE, point_file_problems, read_points
 
 #: The files' fields for the columns that extraction reads.
@@ -50,4 +51,6 @@ def extract_from_files(
         raise ValueError(f"codes that do not match exactly one station with a height: {named}")
     fixes = read_points(spark, fix_files, _FIX_SCHEMA, fix_fields)
     fixes = fixes.withColumnRenamed(PLACE, "fix_id").withColumn("flight_id", F.coalesce("flight_id", F.lit("")))
+    # Extraction counts the fixes before it deals them out; a table spares reading the files twice.
+    fixes = materialize(fixes, "file-fixes")
     return extract_overflights(fixes, stations.join(chosen, "station_id", "left_semi"), radius)

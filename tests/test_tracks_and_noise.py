@@ -83,6 +83,19 @@ def test_segments_far_from_every_station_are_not_written(spark):
     assert sorted(whole.collect()) == sorted(cut.collect())
 
 
+def test_fixes_go_to_many_tasks_whatever_the_session_says(spark):
+    # 40 ten-minute stretches of one flight name.
+    fixes = _fixes(spark, [(300 * k, 100 * k, 0) for k in range(80)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert counted_fixes(fixes).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        segments = tracks.trip_segments(fixes)
+        assert len(set(segments.inputFiles())) > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _log(spark, *events):
     rows = [("S", f"F{e}", e, slant, str(at), *([0.0] * 5), None, 0.0, 0.0, 0.0) for e, at, slant in events]
     return spark.createDataFrame(rows, schemas.OVERFLIGHT_LOG)
