@@ -145,7 +145,7 @@ def list_visits(segments: DataFrame, stations: DataFrame, radius: float = DEFAUL
     )
     # A track that starts inside the disc begins its first visit without entering.
     earlier = F.sum("n").over(buckets) - F.col("n") + 1 - F.first("first.enters").over(buckets)
-    visits = clipped.join(totals.select(*keys, "bucket", earlier.alias("earlier")), [*keys, "bucket"])
+    visits = spread(clipped, *keys, "bucket").join(totals.select(*keys, "bucket", earlier.alias("earlier")), [*keys, "bucket"])
     visits = visits.withColumn("visit_no", (F.sum("enters").over(order) + F.col("earlier")).cast("int"))
 
     dt = seconds_between(F.col("t0"), F.col("t1"))

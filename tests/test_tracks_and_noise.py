@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import defaultdict
 
 from aerosonic import schemas
@@ -83,7 +84,7 @@ def test_segments_far_from_every_station_are_not_written(spark):
     assert sorted(whole.collect()) == sorted(cut.collect())
 
 
-def test_fixes_go_to_many_tasks_whatever_the_session_says(spark):
+def test_fixes_and_visits_go_to_many_tasks_whatever_the_session_says(spark):
     # 40 ten-minute stretches of one flight name.
     fixes = _fixes(spark, [(300 * k, 100 * k, 0) for k in range(80)])
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -92,6 +93,9 @@ def test_fixes_go_to_many_tasks_whatever_the_session_says(spark):
         assert counted_fixes(fixes).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
         segments = tracks.trip_segments(fixes)
         assert len(set(segments.inputFiles())) > 1
+        visits = tracks.list_visits(segments, _station(spark, 0, 0), 5000.0)
+        plan = visits._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(station_id#\d+, flight_id#\d+, bucket#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
